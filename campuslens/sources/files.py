@@ -54,14 +54,19 @@ def read_declared(
     """
     found = spark.read.option("mergeSchema", "true").parquet(path).schema
     check_schema(found, declared, where=path)
-    df = spark.read.schema(declared).parquet(path)
-    if not non_null:
-        return df
+    return enforce_declared(spark.read.schema(declared).parquet(path), declared, non_null=non_null, where=path)
+
+
+def enforce_declared(df: DataFrame, declared: T.StructType, *, non_null: tuple[str, ...] = (), where: str = "") -> DataFrame:
+    """Select the declared columns by name, failing on a null in any ``non_null`` column.
+
+    Works on batch and streaming DataFrames alike.
+    """
     cols = []
     for field in declared.fields:
         c = F.col(field.name)
         if field.name in non_null:
-            c = F.when(c.isNull(), F.raise_error(F.lit(f"{path}: null in column {field.name}"))).otherwise(c)
+            c = F.when(c.isNull(), F.raise_error(F.lit(f"{where}: null in column {field.name}"))).otherwise(c)
         cols.append(c.cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
