@@ -95,23 +95,27 @@ def reduce_by_key(
 
 @dataclass(frozen=True)
 class KeyedAggregate:
-    """An aggregate given by a start value, a vectorised add, a merge and a finish.
+    """An aggregate given by a start value, an add step, a merge and a finish.
 
-    ``add(acc, values)`` receives a pandas Series of one key's values from one batch.
+    ``add`` is either the name of a pandas grouped reduction (``"sum"``, ``"min"``, ``"max"``,
+    ``"count"``...), applied to a whole batch at once and merged into the running accumulator
+    with ``merge``, or a callable ``add(acc, values)`` that receives one key's values from one
+    batch as a pandas Series.
     """
 
     zero: Callable[[], Any]
-    add: Callable[[Any, pd.Series], Any]
+    add: str | Callable[[Any, pd.Series], Any]
     merge: Callable[[Any, Any], Any]
     finish: Callable[[Any], Any]
     result_type: T.DataType = T.LongType()
 
 
 def aggregate_by_key(df: DataFrame, key: str, value: str, agg: KeyedAggregate, *, first_of: str = "id") -> DataFrame:
-    """Per ``key``: ``first_of`` of the smallest such value, the key and the finished aggregate.
+    """Per ``key``: the smallest ``first_of``, the key and the finished aggregate.
 
-    Partial accumulators are built per task and merged per key after one shuffle; the order
-    in which partials merge does not matter when ``merge`` is associative and commutative.
+    Each task builds one accumulator per key it holds; the accumulators are shuffled by key
+    and merged per partition. A key meets at most one accumulator per map task in the merge,
+    and the order of merging does not matter when ``merge`` is associative and commutative.
     """
     key_type = df.schema[key].dataType
     first_type = df.schema[first_of].dataType
@@ -122,17 +126,35 @@ def aggregate_by_key(df: DataFrame, key: str, value: str, agg: KeyedAggregate, *
             T.StructField("_acc", T.BinaryType(), True),
         ]
     )
+    out_schema = T.StructType(
+        [
+            T.StructField(first_of, first_type, True),
+            T.StructField(key, key_type, True),
+            T.StructField(value, agg.result_type, True),
+        ]
+    )
+
+    # Arrow hands nullable integers to pandas as float64; sums stay exact in nullable Int64.
+    integral = isinstance(df.schema[value].dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
+
     def partial(batches):
         accs: dict = {}
         firsts: dict = {}
         for pdf in batches:
-            for k, part in _groups(pdf, key):
-                acc = accs.get(k)
-                if acc is None:
-                    acc = agg.zero()
-                accs[k] = agg.add(acc, part[value])
-                lo = part[first_of].min()
+            if integral:
+                pdf[value] = pdf[value].astype("Int64")
+            grouped = pdf.groupby(key, dropna=False, sort=False)
+            for k, lo in grouped[first_of].min().items():
+                k = _key_value(k)
                 firsts[k] = lo if k not in firsts else min(firsts[k], lo)
+            if isinstance(agg.add, str):
+                for k, part_acc in grouped[value].agg(agg.add).items():
+                    k = _key_value(k)
+                    accs[k] = agg.merge(accs[k] if k in accs else agg.zero(), part_acc)
+            else:
+                for k, part in grouped:
+                    k = _key_value(k)
+                    accs[k] = agg.add(accs[k] if k in accs else agg.zero(), part[value])
         if accs:
             yield pd.DataFrame(
                 {
@@ -142,24 +164,26 @@ def aggregate_by_key(df: DataFrame, key: str, value: str, agg: KeyedAggregate, *
                 }
             )
 
-    partials = df.select(key, value, first_of).mapInPandas(partial, partial_schema)
-    out_schema = T.StructType(
-        [
-            T.StructField(first_of, first_type, True),
-            T.StructField(key, key_type, True),
-            T.StructField(value, agg.result_type, True),
-        ]
-    )
-
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = agg.zero()
-        for blob in pdf["_acc"]:
-            acc = agg.merge(acc, pickle.loads(blob))
-        return pd.DataFrame(
-            {first_of: [pdf["_first"].min()], key: [_key_value(pdf[key].iloc[0])], value: [agg.finish(acc)]}
-        )
+    def final(batches):
+        accs: dict = {}
+        firsts: dict = {}
+        for pdf in batches:
+            for k, lo, blob in zip(pdf[key], pdf["_first"], pdf["_acc"]):
+                k = _key_value(k)
+                acc = pickle.loads(blob)
+                accs[k] = acc if k not in accs else agg.merge(accs[k], acc)
+                firsts[k] = lo if k not in firsts else min(firsts[k], lo)
+        if accs:
+            yield pd.DataFrame(
+                {
+                    first_of: [firsts[k] for k in accs],
+                    key: list(accs.keys()),
+                    value: [agg.finish(accs[k]) for k in accs],
+                }
+            )
 
-    return partials.groupBy(key).applyInPandas(final, out_schema)
+    partials = df.select(key, value, first_of).mapInPandas(partial, partial_schema)
+    return partials.repartition(key).mapInPandas(final, out_schema)
 
 
 def _truncate_half(total: int) -> int:
@@ -171,7 +195,7 @@ def _truncate_half(total: int) -> int:
 # dividing by 2 truncated toward zero. A group of only nulls gives 0.
 HALVED_SUM = KeyedAggregate(
     zero=lambda: 0,
-    add=lambda acc, values: acc + int(values.dropna().astype("int64").sum()),
-    merge=lambda a, b: a + b,
+    add="sum",
+    merge=lambda a, b: int(a) + int(b),
     finish=_truncate_half,
 )

@@ -106,20 +106,25 @@ def running_totals(
         F.col(value).cast("bigint").alias("_v"),
         F.when(F.col(value).isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("_n"),
     )
+    # When the order is the carried column itself, the key's first row is a plain numeric
+    # minimum, which keeps the aggregate hash-based; otherwise compare (order..., value) structs.
+    simple_first = order == [first_of]
+    first_agg = F.min(first_of) if simple_first else F.min(F.struct(*order_cols, F.col(first_of).alias("_fv")))
     part = rows.groupBy("_bucket", "_k").agg(
         F.sum("_v").alias("_s"),
         F.sum("_n").alias("_c"),
-        F.min(F.struct(*order_cols, F.col(first_of).alias("_fv"))).alias("_f"),
+        first_agg.alias("_f"),
     )
     by_key = Window.partitionBy("_k").orderBy("_bucket")
     earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    key_first = F.min("_f").over(Window.partitionBy("_k"))
     markers = part.select(
         "_bucket",
         "_k",
         F.lit(True).alias("_marker"),
         F.sum("_s").over(earlier).alias("_v"),
         F.coalesce(F.sum("_c").over(earlier), F.lit(0)).cast("bigint").alias("_n"),
-        F.min("_f").over(Window.partitionBy("_k")).getField("_fv").alias("_first"),
+        (key_first if simple_first else key_first.getField("_fv")).alias("_first"),
     )
     both = rows.unionByName(markers, allowMissingColumns=True).repartition("_bucket")
     w = Window.partitionBy("_bucket", "_k").orderBy(F.col("_marker").desc(), *order_cols)
