@@ -1,7 +1,8 @@
-"""Ship a module's Python functions to executors by value.
+"""Ship the package's Python functions to executors by value.
 
 Jobs that run Python on executors (grouped pandas functions, stateful stream functions)
-must work whether or not this package is installed on the executors' Python path.
+must work whether or not this package is installed on the executors' Python path, so
+functions and classes of the whole package are pickled with their code.
 """
 
 from __future__ import annotations
@@ -12,4 +13,5 @@ from pyspark import cloudpickle
 
 
 def ship_by_value(module_name: str) -> None:
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+    package = module_name.split(".")[0]
+    cloudpickle.register_pickle_by_value(sys.modules[package])

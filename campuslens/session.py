@@ -1,13 +1,17 @@
 """A SparkSession configured for the campus jobs.
 
 Adaptive execution re-plans joins and coalesces small shuffle partitions at run time, and its
-skew handling splits oversized join partitions. Times are UTC so event times print as stored.
+skew handling splits oversized join partitions. Streaming state lives in RocksDB, on local
+disk with checkpointed snapshots, so state larger than memory does not fail a query. Times
+are UTC so event times print as stored.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str | None = None, app_name: str = "campuslens", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -20,6 +24,7 @@ def build_session(master: str | None = None, app_name: str = "campuslens", shuff
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:

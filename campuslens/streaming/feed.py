@@ -119,6 +119,15 @@ class LeaderSink:
         return rows[0] if rows else None
 
     def __call__(self, sums: DataFrame, batch_id: int) -> None:
+        # The batch is read three times below; keeping it avoids running the stateful step
+        # again for each read. A lost cached block is recomputed from the same state version.
+        sums = sums.persist()
+        try:
+            self._write(sums, batch_id)
+        finally:
+            sums.unpersist()
+
+    def _write(self, sums: DataFrame, batch_id: int) -> None:
         spark = sums.sparkSession
         seed = self.seed(spark, batch_id)
         led = leaders_for_batch(sums, seed)
@@ -203,10 +212,23 @@ def run_sessions(feed: DataFrame, target: str, checkpoint: str, gap_seconds: flo
     query.awaitTermination()
 
 
-def run_dedup(feed: DataFrame, sink: str, checkpoint: str) -> None:
+def dedup_stream(feed: DataFrame, *, within: str | None = None) -> DataFrame:
+    """Each reading id once.
+
+    By default every delivered id is remembered for good, so a copy is dropped however late
+    it comes; the state grows with the number of ids. With ``within`` (a delay such as
+    ``"1 hour"``), ids are forgotten once the event-time watermark passes them, which bounds
+    the state when copies are known to arrive within that delay.
+    """
+    if within is None:
+        return feed.dropDuplicates(["id"])
+    return feed.withWatermark("ts", within).dropDuplicatesWithinWatermark(["id"])
+
+
+def run_dedup(feed: DataFrame, sink: str, checkpoint: str, *, within: str | None = None) -> None:
     """Pass each reading id on once, remembering delivered ids across batches and restarts."""
     query = (
-        feed.dropDuplicates(["id"])
+        dedup_stream(feed, within=within)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", sink)

@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 from campuslens.sources.files import check_schema, enforce_declared
 from campuslens.sources.targets import _hadoop_path
 
+DEFAULT_FILES_PER_TRIGGER = 1000
+
 
 def file_stream(
     spark: SparkSession,
@@ -15,12 +17,13 @@ def file_stream(
     declared: T.StructType,
     *,
     non_null: tuple[str, ...] = (),
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """A stream of the Parquet files at ``path`` (a folder, or one file) under ``declared``.
 
     The files present at start are checked against the declaration. A single file is read
-    by streaming its folder with a filter on its name.
+    by streaming its folder with a filter on its name. Each micro-batch takes at most
+    ``max_files_per_trigger`` files, so a large backlog drains in bounded batches.
     """
     fs, p = _hadoop_path(spark, path)
     if fs.exists(p):
