@@ -256,3 +256,19 @@ def test_feed_jobs_match_sql(spark, folder, name, job, sql):
 def test_feed_dedup_is_idempotent(spark):
     once = feed.dedup_feed(feed._feed(spark, sf_dir("odd")))
     assert rows_of(feed.dedup_feed(once)) == rows_of(once)
+
+
+def test_callbacks_map_filter_and_flat_map(spark):
+    from campuslens.functions.callbacks import filter_rows, flat_map_rows, map_rows
+
+    df = feed_df(spark)
+    doubled = map_rows(df.select("id", "age"), lambda p: p.assign(age=p["age"] * 2), "id long, age int")
+    assert sorted(tuple(r) for r in doubled.collect())[:2] == [(1, 10), (2, 18)]
+    kept = filter_rows(df, lambda p: p["age"] > 8)
+    assert rows_of(kept) == rows_of(df.where(F.col("age") > 8))
+    pieces = flat_map_rows(
+        df.select("id", "name"),
+        lambda p: p.loc[p.index.repeat(2)].reset_index(drop=True),
+        "id long, name string",
+    )
+    assert pieces.count() == 2 * df.count()
