@@ -318,6 +318,72 @@ FROM std_allinfo r
 """
 
 
+# ---------------------------------------------------------------------------------------------
+# Faculty and activity summaries built on the reports
+
+
+def academy_pass_counts(exams: DataFrame, *, pass_mark: int = schemas.PASS_MARK) -> DataFrame:
+    """Per academy, how many students pass, fail or have no score.
+
+    Students are the exam status groups (exactly compared names, null one group); a student
+    belongs to the academy of their first exam row. Two aggregates: per student (partial
+    before the shuffle), then per academy over one row per student.
+    """
+    per_student = score_groups(exams, "name", carry="academy")
+    verdict = pass_label(F.col("mean"), pass_mark)
+    return per_student.groupBy("academy").agg(
+        F.count(F.lit(1)).alias("students"),
+        F.count(F.when(verdict == schemas.PASS_LABEL, 1)).alias("passed"),
+        F.count(F.when(verdict == schemas.FAIL_LABEL, 1)).alias("failed"),
+        F.count(F.when(verdict.isNull(), 1)).alias("unscored"),
+    )
+
+
+def activity_popularity(checkins: DataFrame) -> DataFrame:
+    """Per exactly compared activity name: check-ins, distinct students (non-null ids) and the
+    distinct quotas carried on its rows, sorted; a null name is one group."""
+    return checkins.groupBy("actvname").agg(
+        F.count(F.lit(1)).alias("checkins"),
+        F.countDistinct("stdid").alias("students"),
+        F.sort_array(F.collect_set("attempt")).alias("quotas"),
+    )
+
+
+def subject_fail_rates(exams: DataFrame, *, pass_mark: int = schemas.PASS_MARK) -> DataFrame:
+    """Per exactly compared subject: scored sittings, sittings below the pass mark, and their
+    share (null when nothing is scored). Out-of-range scores count as entered."""
+    return exams.groupBy("examclass").agg(
+        F.count("score").alias("scored"),
+        F.count(F.when(F.col("score") < pass_mark, 1)).alias("below_mark"),
+    ).withColumn(
+        "fail_share", F.when(F.col("scored") > 0, F.col("below_mark") / F.col("scored"))
+    )
+
+
+ACADEMY_PASS_COUNTS_SQL = """
+WITH s AS (
+  SELECT arg_min_null(academy, id) AS academy,
+         CASE WHEN count(score) = 0 THEN NULL
+              WHEN CAST(sum(score) AS BIGINT) // count(score) >= 60 THEN 'Pass' ELSE 'Fail' END AS passrate
+  FROM std_exam GROUP BY name)
+SELECT academy, count(*) AS students, count(*) FILTER (WHERE passrate = 'Pass') AS passed,
+       count(*) FILTER (WHERE passrate = 'Fail') AS failed, count(*) FILTER (WHERE passrate IS NULL) AS unscored
+FROM s GROUP BY academy
+"""
+
+ACTIVITY_POPULARITY_SQL = """
+SELECT actvname, count(*) AS checkins, count(DISTINCT stdid) AS students,
+       list_sort(list_distinct(list(attempt))) AS quotas
+FROM std_actv GROUP BY actvname
+"""
+
+SUBJECT_FAIL_RATES_SQL = """
+SELECT examclass, count(score) AS scored, count(*) FILTER (WHERE score < 60) AS below_mark,
+       CASE WHEN count(score) > 0 THEN (count(*) FILTER (WHERE score < 60)) / count(score) END AS fail_share
+FROM std_exam GROUP BY examclass
+"""
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over a data folder
 
@@ -396,3 +462,15 @@ def exam_status_enriched_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_activity_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster_activity_coverage(_roster(spark, data_dir), _exams(spark, data_dir), _checkins(spark, data_dir))
+
+
+def academy_pass_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return academy_pass_counts(_exams(spark, data_dir))
+
+
+def activity_popularity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity_popularity(_checkins(spark, data_dir))
+
+
+def subject_fail_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subject_fail_rates(_exams(spark, data_dir))

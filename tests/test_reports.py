@@ -93,6 +93,15 @@ def test_roster_coverage_counts_zero_when_nothing_matches(spark):
     assert out == {10: (2, 2), 11: (2, 1), 13: (1, 0), 99: (0, 0)}
 
 
+def test_faculty_and_activity_summaries(spark):
+    counts = {tuple(r) for r in reports.academy_pass_counts(exams_df(spark)).collect()}
+    assert counts == {("north", 3, 1, 1, 1), ("南院", 2, 2, 0, 0)}
+    popular = {(r.actvname, r.checkins, r.students, tuple(r.quotas)) for r in reports.activity_popularity(checkins_df(spark)).collect()}
+    assert popular == {("choir", 4, 3, (1, 5)), ("chess", 2, 2, (1,))}
+    rates = {r.examclass: (r.scored, r.below_mark) for r in reports.subject_fail_rates(exams_df(spark)).collect()}
+    assert rates == {"math": (4, 2), "art": (3, 1)}
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     exams = reports._exams(spark, sf_dir("odd"))
     a = rows_of(reports.exam_status(exams))
@@ -117,6 +126,9 @@ SQL_CASES = [
     ("student_alerts", reports.student_alerts_job, reports.STUDENT_ALERTS_SQL),
     ("exam_status_enriched", reports.exam_status_enriched_job, reports.EXAM_STATUS_ENRICHED_SQL),
     ("roster_activity_coverage", reports.roster_activity_coverage_job, reports.ROSTER_ACTIVITY_COVERAGE_SQL),
+    ("academy_pass_counts", reports.academy_pass_counts_job, reports.ACADEMY_PASS_COUNTS_SQL),
+    ("activity_popularity", reports.activity_popularity_job, reports.ACTIVITY_POPULARITY_SQL),
+    ("subject_fail_rates", reports.subject_fail_rates_job, reports.SUBJECT_FAIL_RATES_SQL),
 ]
 
 
