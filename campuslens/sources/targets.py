@@ -2,9 +2,9 @@
 
 ``replace_table`` is a full refresh that never leaves a half-computed target: the result is
 first written to a staging folder next to the target, which runs the whole computation. Only
-then is the target replaced, by renaming folders, so the data is written once. A failed
+then is the target replaced, from the staged files, by Spark's overwrite. A failed
 computation leaves the previous target as it was. Only the named target is touched, and the
-folders this run created beside it are removed afterwards.
+staging folder, which this run created, is removed afterwards.
 """
 
 from __future__ import annotations
@@ -50,32 +50,20 @@ def replace_table(
 ) -> DataFrame:
     """Replace the Parquet folder ``target`` with ``df``; return the new contents.
 
-    The result is written once, to a staging folder beside the target; the folders are then
-    swapped by renames (the old target is set aside, the staging folder takes its name, and
-    the old folder is removed). ``before_replace`` sees the fully computed result before the
-    target is touched; raising from it keeps the previous target.
+    The result is computed into a staging folder beside the target first; Spark's overwrite
+    then replaces the target from the staged files, so a failure while computing never
+    touches it. ``before_replace`` sees the fully computed result before the target is
+    touched; raising from it keeps the previous target.
     """
     spark = df.sparkSession
-    token = uuid.uuid4().hex
-    staging = f"{target.rstrip('/')}.staging-{token}"
-    retired = f"{target.rstrip('/')}.replaced-{token}"
+    staging = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex}"
     try:
         staged = materialize(df, staging)
         if before_replace is not None:
             before_replace(staged)
-        fs, target_path = _hadoop_path(spark, target)
-        _, staging_path = _hadoop_path(spark, staging)
-        _, retired_path = _hadoop_path(spark, retired)
-        had_target = fs.exists(target_path)
-        if had_target and not fs.rename(target_path, retired_path):
-            raise OSError(f"could not set aside {target}")
-        if not fs.rename(staging_path, target_path):
-            if had_target:
-                fs.rename(retired_path, target_path)
-            raise OSError(f"could not move the new result into {target}")
+        staged.write.mode("overwrite").parquet(target)
     finally:
         _remove_own(spark, staging)
-        _remove_own(spark, retired)
     return spark.read.parquet(target)
 
 
