@@ -86,11 +86,16 @@ def reduce_by_key(
 
     partials = src.mapInPandas(partial, schema)
 
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        rec = fold(pdf.sort_values(order, kind="stable").to_dict("records"))
-        return pd.DataFrame([rec], columns=columns)
-
-    return partials.groupBy(key).applyInPandas(final, schema)
+    def final(batches):
+        chunks = [pdf for pdf in batches if len(pdf)]
+        if not chunks:
+            return
+        merged = pd.concat(chunks, ignore_index=True)
+        out = [fold(part.sort_values(order, kind="stable").to_dict("records")) for _, part in _groups(merged, key)]
+        yield pd.DataFrame(out, columns=columns)
+
+    # At most one partial per map task and key reaches this step.
+    return partials.repartition(key).mapInPandas(final, schema)
 
 
 @dataclass(frozen=True)

@@ -20,12 +20,18 @@ from campuslens.functions.arithmetic import truncated_div
 from campuslens.functions.lines import line_fields, row_line
 from campuslens.operators import folds, running, sessions
 from campuslens.sources.files import read_feed, table_path
+from campuslens.sources.targets import append_table
 
 LEADER_THRESHOLD = 8  # leaders are appended to the feed sink only when their total exceeds this
 SESSION_GAP_SECONDS = 2.0
 HALF_SESSION_GAP_SECONDS = 3.0
 
 
+def append_to_feed_sink(rows: DataFrame, sink: str) -> None:
+    """Append the ``(id, name, age)`` columns of ``rows`` to the feed sink; nothing is merged."""
+    append_table(rows.select("id", "name", "age"), sink)
+
+
 def dedup_feed(feed: DataFrame) -> DataFrame:
     """One row per reading id. Copies are identical, so any copy may stay.
 

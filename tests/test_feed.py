@@ -272,3 +272,13 @@ def test_callbacks_map_filter_and_flat_map(spark):
         "id long, name string",
     )
     assert pieces.count() == 2 * df.count()
+
+
+def test_leader_rows_are_appended_to_the_feed_sink(spark, scratch_dir):
+    sink = f"{scratch_dir}/test_flinksink"
+    leaders = feed.leader_feed(feed_df(spark))
+    feed.append_to_feed_sink(leaders, sink)
+    feed.append_to_feed_sink(feed.session_sum(feed_df(spark)), sink)
+    stored = spark.read.parquet(sink)
+    assert stored.columns == ["id", "name", "age"]
+    assert stored.count() == leaders.count() + 5

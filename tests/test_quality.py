@@ -64,3 +64,13 @@ SQL_CASES = [
 def test_quality_jobs_match_sql(spark, folder, name, job, sql):
     d = sf_dir(folder)
     assert_same_rows(rows_of(job(spark, d)), duckdb_rows(sql, d))
+
+
+def test_validated_rows_go_to_clean_and_quarantine_tables(spark, scratch_dir):
+    annotated = quality.validate_feed_rows(feed_df(spark, [(1, None, 3, 0), (2, "a", None, None), (3, "b", 1, 1)]))
+    quality.write_validated(annotated, f"{scratch_dir}/clean", f"{scratch_dir}/quarantine")
+    clean = spark.read.parquet(f"{scratch_dir}/clean")
+    quarantine = spark.read.parquet(f"{scratch_dir}/quarantine")
+    assert clean.columns == ["id", "name", "age", "ts"]
+    assert [r.id for r in clean.collect()] == [3]
+    assert sorted(r.id for r in quarantine.collect()) == [1, 2]
