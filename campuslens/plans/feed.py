@@ -52,15 +52,16 @@ def running_sum(feed: DataFrame, *, rows_per_bucket: int = running.DEFAULT_ROWS_
     )
 
 
-def _totals_by_arrival(feed: DataFrame, rows_per_bucket: int):
+def _totals_by_arrival(feed: DataFrame, rows_per_bucket: int, buckets: running.Buckets | None = None):
     rows = feed.select("id", "name", "age")
-    buckets = running.plan_buckets(rows, F.col("id"), rows_per_bucket=rows_per_bucket)
+    if buckets is None:
+        buckets = running.plan_buckets(rows, F.col("id"), rows_per_bucket=rows_per_bucket)
     totals = running.running_totals(rows, key="name", value="age", order=["id"], bucket=buckets.of(F.col("id")))
     return totals, buckets
 
 
-def _leaders(feed: DataFrame, rows_per_bucket: int) -> DataFrame:
-    totals, buckets = _totals_by_arrival(feed, rows_per_bucket)
+def _leaders(feed: DataFrame, rows_per_bucket: int, buckets: running.Buckets | None = None) -> DataFrame:
+    totals, buckets = _totals_by_arrival(feed, rows_per_bucket, buckets)
     led = running.running_leaders(totals, key="name", seq="id", buckets=buckets)
     leader = F.col("_leader")
     return led.select(
@@ -93,9 +94,19 @@ def leader_feed(
     return _leaders(feed, rows_per_bucket).where(F.col("age") > threshold)
 
 
-def leader_feed_dedup(feed: DataFrame, *, threshold: int = LEADER_THRESHOLD) -> DataFrame:
-    """The leader feed over the feed without repeated deliveries."""
-    return leader_feed(dedup_feed(feed), threshold=threshold)
+def leader_feed_dedup(
+    feed: DataFrame,
+    *,
+    threshold: int = LEADER_THRESHOLD,
+    rows_per_bucket: int = running.DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """The leader feed over the feed without repeated deliveries.
+
+    Copies share their id, so the id ranges are planned on the raw feed and the
+    deduplication runs only once, inside the job.
+    """
+    buckets = running.plan_buckets(feed, F.col("id"), rows_per_bucket=rows_per_bucket)
+    return _leaders(dedup_feed(feed), rows_per_bucket, buckets).where(F.col("age") > threshold)
 
 
 def running_sum_event_time(feed: DataFrame, *, rows_per_bucket: int = running.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
