@@ -193,66 +193,82 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total of readings per name for every feed row, in arrival order."""
     return running_sum(_feed(spark, data_dir))
 
 
 def running_leader_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every feed row, the best running total so far across names, kept until beaten."""
     return running_leader(_feed(spark, data_dir))
 
 
 def leader_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running leaders whose total exceeds 8, one row per feed row, as the feed sink receives them."""
     return leader_feed(_feed(spark, data_dir))
 
 
 def leader_feed_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leader feed after dropping repeated deliveries, so a replayed reading counts once."""
     return leader_feed_dedup(_feed(spark, data_dir))
 
 
 def running_sum_event_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total per name in event-time order; rows without event time are left out."""
     return running_sum_event_time(_feed(spark, data_dir))
 
 
 def late_feed_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows that arrived behind the event-time high-water mark, with their lateness in microseconds."""
     return late_feed_rows(_feed(spark, data_dir))
 
 
 def session_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per name and 2-second event-time session: smallest id, summed readings and session bounds."""
     return session_sum(_feed(spark, data_dir))
 
 
 def session_half_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per name and 3-second event-time session: smallest id, half the summed readings and bounds."""
     return session_half_sum(_feed(spark, data_dir))
 
 
 def session_sum_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2-second sessions as the feed sink receives them: smallest id, name and summed readings."""
     return session_sum(_feed(spark, data_dir)).select("id", "name", "age")
 
 
 def session_half_sum_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 3-second half-sum sessions as the feed sink receives them: smallest id, name and value."""
     return session_half_sum(_feed(spark, data_dir)).select("id", "name", "age")
 
 
 def session_sum_untimed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session reduce without event time: per name, smallest id and summed readings."""
     return session_sum_untimed(_feed(spark, data_dir))
 
 
 def custom_reduce_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per name, the row with the largest reading, the earliest on ties (a user pairwise reduce)."""
     return custom_reduce(_feed(spark, data_dir))
 
 
 def custom_aggregate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per name, a user aggregate in tree form: readings summed from 0 and halved at the end."""
     return custom_aggregate(_feed(spark, data_dir))
 
 
 def feed_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed with one row per reading id."""
     return dedup_feed(_feed(spark, data_dir))
 
 
 def threshold_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows whose reading exceeds 8."""
     return threshold_filter(_feed(spark, data_dir))
 
 
 def explode_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed row printed as an ``id,name,age`` line and split into one row per field."""
     return explode_fields(_feed(spark, data_dir))
 
 

@@ -16,18 +16,22 @@ FEED_QUERY_TYPES = T.StructType([schemas.FEED_SCHEMA[c] for c in ("id", "name",
 
 
 def load_exam_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exam table under its declared schema; a missing or mistyped column, or a null id, fails."""
     return read_exams(spark, table_path(data_dir, schemas.EXAM_TABLE))
 
 
 def load_activity_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The check-in table under its declared schema; a missing or mistyped column, or a null id, fails."""
     return read_activities(spark, table_path(data_dir, schemas.ACTIVITY_TABLE))
 
 
 def load_roster_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roster under its declared schema, text kept as stored; a null id fails."""
     return read_roster(spark, table_path(data_dir, schemas.ROSTER_TABLE))
 
 
 def load_feed_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed under its declared schema with event time as a UTC instant, copies kept."""
     return read_feed(spark, table_path(data_dir, schemas.FEED_TABLE))
 
 
@@ -43,6 +47,7 @@ def print_feed_lines(spark: SparkSession, feed: DataFrame, folder: str) -> None:
 
 
 def rows_to_lines_print_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed read through ``select id, name, age`` under declared types, one text line per row."""
     return feed_query_lines(spark, read_feed(spark, table_path(data_dir, schemas.FEED_TABLE)))
 
 

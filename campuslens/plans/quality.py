@@ -110,24 +110,30 @@ def _exams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_exam_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exam row with the list of rules it breaks (empty when clean)."""
     return validate_exam_rows(_exams(spark, data_dir))
 
 
 def validate_activity_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every check-in row with the list of rules it breaks (empty when clean)."""
     return validate_activity_rows(read_activities(spark, table_path(data_dir, schemas.ACTIVITY_TABLE)))
 
 
 def validate_feed_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed row with the list of fields it lacks (empty when clean)."""
     return validate_feed_rows(read_feed(spark, table_path(data_dir, schemas.FEED_TABLE)))
 
 
 def exam_key_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Student ids the exam status would put on more than one row, with how many."""
     return exam_key_check(_exams(spark, data_dir))
 
 
 def stdid_name_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Student ids entered under two or more spellings of a name, with the spellings."""
     return stdid_name_conflicts(_exams(spark, data_dir))
 
 
 def namesake_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names carried by two or more student ids, which the name-keyed reports merge."""
     return namesake_report(_exams(spark, data_dir))

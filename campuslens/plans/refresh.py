@@ -98,12 +98,14 @@ def read_target(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def daily_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the score bar, alarm and status tables in schedule order; rows held per target."""
     exams = read_exams(spark, table_path(data_dir, schemas.EXAM_TABLE))
     checkins = read_activities(spark, table_path(data_dir, schemas.ACTIVITY_TABLE))
     return daily_refresh(spark, exams, checkins, warehouse_root(spark))
 
 
 def surrogate_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The academy average with ids 1..n, as a database-generated key would number it."""
     return surrogate_ids(read_exams(spark, table_path(data_dir, schemas.EXAM_TABLE)))
 
 

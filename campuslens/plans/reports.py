@@ -401,76 +401,95 @@ def _roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exam_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per student name, Pass or Fail from the truncated mean exam score."""
     return exam_status(_exams(spark, data_dir))
 
 
 def exam_status_by_stdid_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exam status keyed by student id, so namesakes stay apart."""
     return exam_status_by_stdid(_exams(spark, data_dir))
 
 
 def exam_status_failing_only_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exam status of the names whose verdict is Fail."""
     return exam_status_failing_only(_exams(spark, data_dir))
 
 
 def student_score_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per student name, the score sum, count, row count and truncated mean behind the verdict."""
     return student_score_totals(_exams(spark, data_dir))
 
 
 def activity_alarm_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per student name, whether check-ins exceed the quota of the first check-in."""
     return activity_alarm(_checkins(spark, data_dir))
 
 
 def activity_alarm_by_stdid_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity alarm keyed by student id, so namesakes stay apart."""
     return activity_alarm_by_stdid(_checkins(spark, data_dir))
 
 
 def activity_alarm_failing_only_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The actual alarms: names whose check-ins did not exceed their quota."""
     return activity_alarm_failing_only(_checkins(spark, data_dir))
 
 
 def activity_alarm_inclusive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity alarm where meeting the quota exactly counts as enough."""
     return activity_alarm_inclusive(_checkins(spark, data_dir))
 
 
 def activity_attendance_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per student name, check-ins, distinct activities and the first check-in's quota."""
     return activity_attendance_counts(_checkins(spark, data_dir))
 
 
 def academy_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per academy, the truncated mean score over its exam rows."""
     return academy_average(_exams(spark, data_dir))
 
 
 def subject_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subject, the truncated mean score and the number of scored rows."""
     return subject_average(_exams(spark, data_dir))
 
 
 def overall_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The truncated mean score over every exam row, as one row."""
     return overall_average(_exams(spark, data_dir))
 
 
 def student_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per student name, the exam verdict next to the activity flag."""
     return student_overview(_exams(spark, data_dir), _checkins(spark, data_dir))
 
 
 def student_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that failed the exam average or did not exceed their activity quota."""
     return student_alerts(_exams(spark, data_dir), _checkins(spark, data_dir))
 
 
 def exam_status_enriched_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exam status with class and enrolment copied from the roster."""
     return exam_status_enriched(_exams(spark, data_dir), _roster(spark, data_dir))
 
 
 def roster_activity_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every roster student, the exam rows and check-ins carrying the student's id."""
     return roster_activity_coverage(_roster(spark, data_dir), _exams(spark, data_dir), _checkins(spark, data_dir))
 
 
 def academy_pass_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per academy, how many students pass, fail or have no score."""
     return academy_pass_counts(_exams(spark, data_dir))
 
 
 def activity_popularity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per activity, check-ins, distinct students and the quotas carried on its rows."""
     return activity_popularity(_checkins(spark, data_dir))
 
 
 def subject_fail_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subject, scored sittings, sittings below 60 and their share."""
     return subject_fail_rates(_exams(spark, data_dir))

@@ -214,6 +214,8 @@ def run_endless_sessions(
 
 
 def stream_session_sum_endless_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions over the feed as an endless stream with a 10-minute watermark delay: closed
+    sessions and set-aside rows."""
     run = run_folder(spark, "stream_session_sum_endless")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     feed = file_stream(spark, table_path(data_dir, schemas.FEED_TABLE), schemas.FEED_SCHEMA)

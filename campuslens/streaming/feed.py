@@ -248,18 +248,21 @@ def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_running_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running totals per name over the feed read as a stream, one output per input row."""
     run = run_folder(spark, "stream_running_sum")
     run_running_sum(_feed_stream(spark, data_dir), f"{run}/sink", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/sink").select("seq", "id", "name", "age")
 
 
 def stream_running_leader_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running leaders over the feed read as a stream, carried across batches."""
     run = run_folder(spark, "stream_running_leader")
     run_running_leader(_feed_stream(spark, data_dir), f"{run}/sink", f"{run}/leader", f"{run}/checkpoint")
     return read_batches(spark, f"{run}/sink", ["seq", "id", "name", "age"])
 
 
 def stream_leader_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leader feed over the feed read as a stream, appended batch by batch."""
     run = run_folder(spark, "stream_leader_feed")
     run_running_leader(
         _feed_stream(spark, data_dir), f"{run}/sink", f"{run}/leader", f"{run}/checkpoint", threshold=LEADER_THRESHOLD
@@ -268,12 +271,14 @@ def stream_leader_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_session_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2-second sessions over the feed read as a stream, emitted once the input is drained."""
     run = run_folder(spark, "stream_session_sum")
     run_sessions(_feed_stream(spark, data_dir), f"{run}/sessions", f"{run}/checkpoint", SESSION_GAP_SECONDS)
     return spark.read.parquet(f"{run}/sessions")
 
 
 def stream_session_half_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """3-second half-sum sessions over the feed read as a stream, emitted once drained."""
     run = run_folder(spark, "stream_session_half_sum")
     run_sessions(
         _feed_stream(spark, data_dir), f"{run}/sessions", f"{run}/checkpoint", HALF_SESSION_GAP_SECONDS, finish=half
@@ -282,6 +287,7 @@ def stream_session_half_sum_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_feed_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed read as a stream with each reading id passed on once."""
     run = run_folder(spark, "stream_feed_dedup")
     run_dedup(_feed_stream(spark, data_dir), f"{run}/sink", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/sink").select("id", "name", "age", "ts")

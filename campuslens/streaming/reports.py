@@ -57,6 +57,7 @@ def _drain(spark: SparkSession, job: str, report: Callable[[DataFrame], DataFram
 
 
 def stream_exam_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exam status over the exam table read as a stream of files, refreshing the status table."""
     return _drain(
         spark, "stream_exam_status", exam_status, table_path(data_dir, schemas.EXAM_TABLE), schemas.EXAM_SCHEMA,
         schemas.STUDENT_STATUS_TABLE, None, schemas.STUDENT_STATUS_SCHEMA.names,
@@ -64,6 +65,7 @@ def stream_exam_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_activity_alarm_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity alarm over the check-ins read as a stream of files, refreshing the alarm table."""
     return _drain(
         spark, "stream_activity_alarm", activity_alarm, table_path(data_dir, schemas.ACTIVITY_TABLE),
         schemas.ACTIVITY_SCHEMA, schemas.ACTIVITY_ALARM_TABLE, ["name"], schemas.ACTIVITY_ALARM_SCHEMA.names,
@@ -71,6 +73,7 @@ def stream_activity_alarm_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_academy_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Academy average over the exam table read as a stream of files, refreshing the score bar."""
     return _drain(
         spark, "stream_academy_average", academy_average, table_path(data_dir, schemas.EXAM_TABLE),
         schemas.EXAM_SCHEMA, schemas.SCORE_BAR_TABLE, ["academy"], schemas.SCORE_BAR_SCHEMA.names,
