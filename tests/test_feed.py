@@ -282,3 +282,27 @@ def test_leader_rows_are_appended_to_the_feed_sink(spark, scratch_dir):
     stored = spark.read.parquet(sink)
     assert stored.columns == ["id", "name", "age"]
     assert stored.count() == leaders.count() + 5
+
+
+@pytest.mark.parametrize(
+    "op",
+    [feed.running_sum, feed.running_leader, feed.session_sum, feed.late_feed_rows, feed.custom_aggregate, feed.custom_reduce],
+    ids=lambda f: f.__name__,
+)
+def test_feed_results_do_not_depend_on_partitioning(spark, op):
+    df = feed._feed(spark, sf_dir("sf0.001"))
+    shuffled = df.repartition(7, "age").sortWithinPartitions(F.col("ts").desc())
+    assert rows_of(op(df)) == rows_of(op(shuffled))
+
+
+def test_a_hot_key_is_spread_over_buckets(spark):
+    # One name holds most rows; with small buckets its rows land in many window partitions.
+    rows = [(i, "hot" if i % 4 else f"k{i % 7}", 1, i) for i in range(1, 401)]
+    df = feed_df(spark, rows)
+    from campuslens.operators import running
+
+    buckets = running.plan_buckets(df, F.col("id"), rows_per_bucket=25)
+    totals = running.running_totals(df, key="name", value="age", order=["id"], bucket=buckets.of(F.col("id")))
+    spread = totals.where(F.col("name") == "hot").select("_bucket").distinct().count()
+    assert buckets.count >= 16 and spread == buckets.count
+    assert [r._total for r in totals.where(F.col("name") == "hot").orderBy("id").collect()][-1] == 300
