@@ -10,8 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Blank after removing leading and trailing white space, Unicode white space included.
-_BLANK = r"^[\p{IsWhite_Space}]*$"
+# White space removed before a name counts as blank: the Unicode White_Space characters and the
+# four information separators U+001C-U+001F, the same set Python's str.strip() removes.
+WHITE_SPACE_CLASS = (
+    r"\x{0009}-\x{000D}\x{001C}-\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+)
+_BLANK = "^[" + WHITE_SPACE_CLASS + "]*$"
 
 
 def blank(c: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campuslens import schemas
 from campuslens.operators import quality, validate
+from campuslens.operators.validate import WHITE_SPACE_CLASS
 from campuslens.plans.reports import exam_status
 from campuslens.sources.files import read_activities, read_exams, read_feed, table_path
 from campuslens.sources.targets import append_table
@@ -58,24 +59,24 @@ VALIDATE_EXAM_ROWS_SQL = r"""
 SELECT id, stdid, name, examclass, score, academy,
   list_filter([
     CASE WHEN stdid IS NULL THEN 'stdid_missing' END,
-    CASE WHEN name IS NULL OR regexp_matches(name, '^[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*$') THEN 'name_missing' END,
+    CASE WHEN name IS NULL OR regexp_matches(name, '^[{ws}]*$') THEN 'name_missing' END,
     CASE WHEN examclass IS NULL THEN 'examclass_missing' END,
     CASE WHEN score IS NULL THEN 'score_missing' END,
     CASE WHEN score < 0 OR score > 100 THEN 'score_out_of_range' END,
     CASE WHEN academy IS NULL THEN 'academy_missing' END], lambda x: x IS NOT NULL) AS problems
 FROM std_exam
-"""
+""".replace("{ws}", WHITE_SPACE_CLASS)
 
 VALIDATE_ACTIVITY_ROWS_SQL = r"""
 SELECT id, stdid, name, actvname, attempt,
   list_filter([
     CASE WHEN stdid IS NULL THEN 'stdid_missing' END,
-    CASE WHEN name IS NULL OR regexp_matches(name, '^[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*$') THEN 'name_missing' END,
+    CASE WHEN name IS NULL OR regexp_matches(name, '^[{ws}]*$') THEN 'name_missing' END,
     CASE WHEN actvname IS NULL THEN 'actvname_missing' END,
     CASE WHEN attempt IS NULL THEN 'attempt_missing' END,
     CASE WHEN attempt < 0 THEN 'attempt_negative' END], lambda x: x IS NOT NULL) AS problems
 FROM std_actv
-"""
+""".replace("{ws}", WHITE_SPACE_CLASS)
 
 VALIDATE_FEED_ROWS_SQL = """
 SELECT id, name, age, ts,

@@ -74,3 +74,23 @@ def test_validated_rows_go_to_clean_and_quarantine_tables(spark, scratch_dir):
     assert clean.columns == ["id", "name", "age", "ts"]
     assert [r.id for r in clean.collect()] == [3]
     assert sorted(r.id for r in quarantine.collect()) == [1, 2]
+
+
+def test_every_python_white_space_makes_a_blank_name(spark):
+    import sys
+
+    from tests.fixtures import exams_df as make
+
+    blanks = "".join(chr(c) for c in range(sys.maxunicode + 1) if chr(c).isspace())
+    rows = [(i, 1, ch * 2, "c", 1, "a") for i, ch in enumerate(blanks, start=1)]
+    rows.append((999, 1, "\u200b", "c", 1, "a"))  # a zero-width space is not white space
+    got = {r.id: "name_missing" in r.problems for r in quality.validate_exam_rows(make(spark, rows)).collect()}
+    assert all(got[i] for i in range(1, len(blanks) + 1)) and not got[999]
+    d = {r.id: list(r.problems) for r in quality.validate_exam_rows(make(spark, rows)).collect()}
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("CREATE TABLE std_exam (id BIGINT, stdid BIGINT, name VARCHAR, examclass VARCHAR, score INT, academy VARCHAR)")
+    con.executemany("INSERT INTO std_exam VALUES (?, ?, ?, ?, ?, ?)", rows)
+    sql = {r[0]: list(r[6]) for r in con.execute(quality.VALIDATE_EXAM_ROWS_SQL).fetchall()}
+    assert sql == d
