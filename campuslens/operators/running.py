@@ -183,8 +183,11 @@ def running_max_before(
     leader: per-bucket maxima (a table of at most ``buckets.count`` rows) carry into a range
     frame within each bucket.
     """
-    rows = df.select("*", buckets.of(F.col(order)).alias("_bucket")).repartition("_bucket")
-    per_bucket = rows.groupBy("_bucket").agg(F.max(value).alias("_bm"))
+    bucket = buckets.of(F.col(order))
+    # The per-bucket maxima fold inside each scan task, so only one row per bucket and task
+    # crosses the network; the rows themselves are shuffled once, by bucket.
+    per_bucket = df.groupBy(bucket.alias("_bucket")).agg(F.max(value).alias("_bm"))
+    rows = df.select("*", bucket.alias("_bucket")).repartition("_bucket")
     carried = per_bucket.select(
         F.col("_bucket").alias("_cb"),
         F.max("_bm").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),

@@ -39,9 +39,15 @@ def session_rows(
     gap_seconds: float = 2.0,
     buckets: Buckets | None = None,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    tie_break: tuple[str, ...] = ("id",),
 ) -> DataFrame:
     """Every row with a non-null ``time``, plus ``_k`` (the key as a struct) and ``_start``:
-    the start of its session in microseconds. Rows with a null time are left out."""
+    the start of its session in microseconds. Rows with a null time are left out.
+
+    Within a bucket rows are ordered by time, then by ``tie_break``. Listing there every
+    column the caller aggregates later makes both uses of the bucketed rows (the per-bucket
+    summary and the rows themselves) need the same columns, so they share one shuffle.
+    """
     gap = gap_micros(gap_seconds)
     timed = df.where(F.col(time).isNotNull()).select("*", F.unix_micros(F.col(time)).alias("_t"))
     if buckets is None:
@@ -51,7 +57,10 @@ def session_rows(
         F.struct(F.col(key).alias("k")).alias("_k"),
         buckets.of(F.col("_t")).alias("_tb"),
     )
-    local = Window.partitionBy("_k", "_tb").orderBy("_t")
+    # Stated here, so that the join below does not add it to one use of the rows only and
+    # both uses keep the same plan (and share one shuffle).
+    rows = rows.where(F.col("_tb").isNotNull())
+    local = Window.partitionBy("_k", "_tb").orderBy("_t", *tie_break)
     prev = F.lag("_t").over(local)
     rows = rows.withColumn("_brk", prev.isNull() | (F.col("_t") - prev > F.lit(gap)))
     rows = rows.withColumn(
@@ -102,7 +111,13 @@ def session_aggregate(
     """
     gap = gap_micros(gap_seconds)
     rows = session_rows(
-        df, key=key, time=time, gap_seconds=gap_seconds, buckets=buckets, rows_per_bucket=rows_per_bucket
+        df,
+        key=key,
+        time=time,
+        gap_seconds=gap_seconds,
+        buckets=buckets,
+        rows_per_bucket=rows_per_bucket,
+        tie_break=("id", value),
     )
     g = rows.groupBy("_k", "_start").agg(
         F.min("id").alias("id"),

@@ -55,3 +55,11 @@ def test_leader_shuffles_rows_once_and_broadcasts_only_the_summary(spark):
     assert final.count("BroadcastQueryStage") == 1
     # The rows are shuffled by bucket once; the second branch reads the same shuffle output.
     assert "ReusedExchange" in final and "hashpartitioning(_bucket" in final
+
+
+def test_sessions_shuffle_rows_once(spark):
+    df = feed.session_sum_job(spark, sf_dir("sf0.001"))
+    df.collect()
+    final = plan_of(df).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+    assert final.count("FileScan parquet") == 1
