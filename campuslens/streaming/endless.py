@@ -176,7 +176,12 @@ def endless_sessions(feed: DataFrame, *, gap_seconds: float = 2.0, delay: str =
     Needs the RocksDB state store.
     """
     watermarked = feed.withWatermark("ts", delay)
-    return watermarked.groupBy("name").transformWithStateInPandas(
+    # The processor gets the event time as a new expression, without the watermark marker.
+    # Spark would otherwise drop rows behind the previous batch's watermark before they
+    # reach the processor, and those rows would vanish instead of reaching the side output.
+    # The watermark itself is still tracked upstream and drives the timers.
+    unmarked = watermarked.select("id", "name", "age", F.timestamp_micros(F.unix_micros("ts")).alias("ts"))
+    return unmarked.groupBy("name").transformWithStateInPandas(
         OpenSessions(gap_seconds), OUTPUT_SCHEMA, "Append", "EventTime"
     )
 
