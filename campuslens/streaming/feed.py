@@ -217,12 +217,15 @@ def dedup_stream(feed: DataFrame, *, within: str | None = None) -> DataFrame:
 
     By default every delivered id is remembered for good, so a copy is dropped however late
     it comes; the state grows with the number of ids. With ``within`` (a delay such as
-    ``"1 hour"``), ids are forgotten once the event-time watermark passes them, which bounds
-    the state when copies are known to arrive within that delay.
+    ``"1 hour"``), an id is forgotten once that much processing time has passed since its
+    first delivery, which bounds the state when copies are known to arrive within the delay.
+    The watermark is kept on arrival time, not event time, so no reading is ever dropped for
+    being late; only copies arriving after the delay pass through again.
     """
     if within is None:
         return feed.dropDuplicates(["id"])
-    return feed.withWatermark("ts", within).dropDuplicatesWithinWatermark(["id"])
+    arrived = feed.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", within)
+    return arrived.dropDuplicatesWithinWatermark(["id"]).drop("_arrival")
 
 
 def run_dedup(feed: DataFrame, sink: str, checkpoint: str, *, within: str | None = None) -> None:
