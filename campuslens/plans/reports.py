@@ -342,10 +342,22 @@ def academy_pass_counts(exams: DataFrame, *, pass_mark: int = schemas.PASS_MARK)
 def activity_popularity(checkins: DataFrame) -> DataFrame:
     """Per exactly compared activity name: check-ins, distinct students (non-null ids) and the
     distinct quotas carried on its rows, sorted; a null name is one group."""
-    return checkins.groupBy("actvname").agg(
+    # Counts and quotas are aggregated apart: the counts stay hash-based, and the quota sets
+    # are built from distinct (activity, quota) pairs, so no set is kept per student.
+    counts = checkins.groupBy("actvname").agg(
         F.count(F.lit(1)).alias("checkins"),
         F.countDistinct("stdid").alias("students"),
-        F.sort_array(F.collect_set("attempt")).alias("quotas"),
+    )
+    quotas = (
+        checkins.where(F.col("attempt").isNotNull())
+        .select(F.col("actvname").alias("_qname"), "attempt")
+        .distinct()
+        .groupBy("_qname")
+        .agg(F.sort_array(F.collect_list("attempt")).alias("quotas"))
+    )
+    joined = counts.join(quotas, counts["actvname"].eqNullSafe(quotas["_qname"]), "left")
+    return joined.select(
+        "actvname", "checkins", "students", F.coalesce(F.col("quotas"), F.array().cast("array<int>")).alias("quotas")
     )
 
 
