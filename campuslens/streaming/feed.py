@@ -141,8 +141,10 @@ class LeaderSink:
         if self.threshold is not None:
             out = out.where(F.col("age") > self.threshold)
         out.write.mode("overwrite").parquet(f"{self.output}/batch={batch_id}")
+        # Every row's leader already includes the seed, so the batch's best is never below it;
+        # an empty batch carries the seed forward unchanged.
         best = led.agg(F.max("_leader").alias("b")).first()["b"]
-        if seed is not None and (best is None or tuple(seed) > tuple(best)):
+        if best is None:
             best = seed
         rows = [] if best is None else [tuple(best)]
         spark.createDataFrame(rows, LEADER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
