@@ -40,13 +40,19 @@ def dedup_feed(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["id"])
 
 
-def running_sum(feed: DataFrame, *, rows_per_bucket: int = running.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def running_sum(
+    feed: DataFrame,
+    *,
+    rows_per_bucket: int = running.DEFAULT_ROWS_PER_BUCKET,
+    buckets: running.Buckets | None = None,
+) -> DataFrame:
     """Per input row: ``seq`` (its id), ``id`` (the key's first id), ``name`` and ``age``.
 
     ``age`` is the key's total of non-null readings up to and including the row, in id order
-    with copies taken one after the other; null while none is non-null.
+    with copies taken one after the other; null while none is non-null. ``buckets`` fixes the
+    id ranges (for example from a known id range) and saves the scan that plans them.
     """
-    totals = _totals_by_arrival(feed, rows_per_bucket)[0]
+    totals = _totals_by_arrival(feed, rows_per_bucket, buckets)[0]
     return totals.select(
         F.col("id").alias("seq"), F.col("_first").alias("id"), "name", F.col("_total").alias("age")
     )
@@ -72,13 +78,18 @@ def _leaders(feed: DataFrame, rows_per_bucket: int, buckets: running.Buckets | N
     )
 
 
-def running_leader(feed: DataFrame, *, rows_per_bucket: int = running.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def running_leader(
+    feed: DataFrame,
+    *,
+    rows_per_bucket: int = running.DEFAULT_ROWS_PER_BUCKET,
+    buckets: running.Buckets | None = None,
+) -> DataFrame:
     """Per input row, the leader so far: the running-sum row with the largest total.
 
     On equal totals the earlier row wins; a leader whose key's total later falls stays until
     another row beats its peak. Before any non-null total, ``id``, ``name`` and ``age`` are null.
     """
-    return _leaders(feed, rows_per_bucket)
+    return _leaders(feed, rows_per_bucket, buckets)
 
 
 def leader_feed(
@@ -86,12 +97,13 @@ def leader_feed(
     *,
     threshold: int = LEADER_THRESHOLD,
     rows_per_bucket: int = running.DEFAULT_ROWS_PER_BUCKET,
+    buckets: running.Buckets | None = None,
 ) -> DataFrame:
     """Running sums, then running leaders, keeping rows whose leader total exceeds ``threshold``.
 
     The filter stays after both windows: it selects leaders, not readings.
     """
-    return _leaders(feed, rows_per_bucket).where(F.col("age") > threshold)
+    return _leaders(feed, rows_per_bucket, buckets).where(F.col("age") > threshold)
 
 
 def leader_feed_dedup(

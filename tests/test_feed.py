@@ -306,3 +306,13 @@ def test_a_hot_key_is_spread_over_buckets(spark):
     spread = totals.where(F.col("name") == "hot").select("_bucket").distinct().count()
     assert buckets.count >= 16 and spread == buckets.count
     assert [r._total for r in totals.where(F.col("name") == "hot").orderBy("id").collect()][-1] == 300
+
+
+def test_given_buckets_give_the_same_totals(spark):
+    from campuslens.operators.running import Buckets
+
+    rows = random_feed(21)
+    df = to_df(spark, rows)
+    fixed = Buckets(low=1, width=37, count=11)
+    assert rows_of(feed.running_leader(df, buckets=fixed)) == rows_of(feed.running_leader(df))
+    assert rows_of(feed.running_sum(df, buckets=fixed)) == rows_of(feed.running_sum(df))
