@@ -42,6 +42,10 @@ def materialize(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+class ReplaceFailed(RuntimeError):
+    """The new result was computed but could not be written over the target."""
+
+
 def replace_table(
     df: DataFrame,
     target: str,
@@ -53,7 +57,8 @@ def replace_table(
     The result is computed into a staging folder beside the target first; Spark's overwrite
     then replaces the target from the staged files, so a failure while computing never
     touches it. ``before_replace`` sees the fully computed result before the target is
-    touched; raising from it keeps the previous target.
+    touched; raising from it keeps the previous target. If the overwrite itself fails, the
+    staged result is kept and named in the error, so the refresh can be finished from it.
     """
     spark = df.sparkSession
     staging = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex}"
@@ -61,9 +66,14 @@ def replace_table(
         staged = materialize(df, staging)
         if before_replace is not None:
             before_replace(staged)
-        staged.write.mode("overwrite").parquet(target)
-    finally:
+    except BaseException:
         _remove_own(spark, staging)
+        raise
+    try:
+        staged.write.mode("overwrite").parquet(target)
+    except Exception as err:
+        raise ReplaceFailed(f"writing {target} failed; the new result is kept at {staging}") from err
+    _remove_own(spark, staging)
     return spark.read.parquet(target)
 
 
