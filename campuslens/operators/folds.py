@@ -66,6 +66,9 @@ def reduce_by_key(
     """
     schema = df.schema
     columns = df.columns
+    # Each partial carries the smallest order value of the rows it folded, so the merge can
+    # put partials in input order whatever ``fn`` returns in the order column.
+    partial_schema = T.StructType([*schema.fields, T.StructField("_seg", schema[order].dataType, True)])
     src = df if commutative else df.repartitionByRange(order)
     src = src.sortWithinPartitions(order)
 
@@ -77,21 +80,29 @@ def reduce_by_key(
 
     def partial(batches):
         accs: dict = {}
+        starts: dict = {}
         for pdf in batches:
             for k, part in _groups(pdf, key):
-                folded = fold(part.sort_values(order, kind="stable").to_dict("records"))
+                part = part.sort_values(order, kind="stable")
+                folded = fold(part[columns].to_dict("records"))
                 accs[k] = folded if k not in accs else fn(accs[k], folded)
+                starts.setdefault(k, part[order].iloc[0])
         if accs:
-            yield pd.DataFrame([accs[k] for k in accs], columns=columns)
+            out = pd.DataFrame([accs[k] for k in accs], columns=columns)
+            out["_seg"] = [starts[k] for k in accs]
+            yield out
 
-    partials = src.mapInPandas(partial, schema)
+    partials = src.mapInPandas(partial, partial_schema)
 
     def final(batches):
         chunks = [pdf for pdf in batches if len(pdf)]
         if not chunks:
             return
         merged = pd.concat(chunks, ignore_index=True)
-        out = [fold(part.sort_values(order, kind="stable").to_dict("records")) for _, part in _groups(merged, key)]
+        out = [
+            fold(part.sort_values("_seg", kind="stable")[columns].to_dict("records"))
+            for _, part in _groups(merged, key)
+        ]
         yield pd.DataFrame(out, columns=columns)
 
     # At most one partial per map task and key reaches this step.

@@ -316,3 +316,16 @@ def test_given_buckets_give_the_same_totals(spark):
     fixed = Buckets(low=1, width=37, count=11)
     assert rows_of(feed.running_leader(df, buckets=fixed)) == rows_of(feed.running_leader(df))
     assert rows_of(feed.running_sum(df, buckets=fixed)) == rows_of(feed.running_sum(df))
+
+
+def test_ordered_reduce_merges_partials_in_input_order(spark):
+    # An associative, non-commutative reduce: join names in id order. Its result keeps a
+    # constant id, so nothing but the input order can place the partials.
+    rows = [(i, "k", i, i) for i in range(1, 61)]
+    df = to_df(spark, rows).select("id", F.col("name").alias("key"), F.col("id").cast("string").alias("name"))
+
+    def join_names(a, b):
+        return {"id": 0, "key": a["key"], "name": a["name"] + "," + b["name"]}
+
+    out = folds.reduce_by_key(df.repartition(6), "key", join_names).collect()
+    assert [r.name for r in out] == [",".join(str(i) for i in range(1, 61))]
