@@ -41,8 +41,9 @@ def session_rows(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     tie_break: tuple[str, ...] = ("id",),
 ) -> DataFrame:
-    """Every row with a non-null ``time``, plus ``_k`` (the key as a struct) and ``_start``:
-    the start of its session in microseconds. Rows with a null time are left out.
+    """Every distinct row with a non-null ``time``, plus ``_copies`` (how often it occurs),
+    ``_k`` (the key as a struct) and ``_start``: the start of its session in microseconds.
+    Rows with a null time are left out.
 
     Within a bucket rows are ordered by time, then by ``tie_break``. Listing there every
     column the caller aggregates later makes both uses of the bucketed rows (the per-bucket
@@ -60,6 +61,11 @@ def session_rows(
     # Stated here, so that the join below does not add it to one use of the rows only and
     # both uses keep the same plan (and share one shuffle).
     rows = rows.where(F.col("_tb").isNotNull())
+    # Identical rows (repeated deliveries) become one row with a count before the window
+    # sorts them. The grouping runs on the rows as shuffled by (key, range), which already
+    # satisfies it, so it adds no exchange; a reading delivered very often is then sorted
+    # and windowed once instead of once per copy.
+    rows = rows.repartition("_k", "_tb").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     local = Window.partitionBy("_k", "_tb").orderBy("_t", *tie_break)
     prev = F.lag("_t").over(local)
     rows = rows.withColumn("_brk", prev.isNull() | (F.col("_t") - prev > F.lit(gap)))
@@ -90,7 +96,7 @@ def session_rows(
     )
     joined = rows.join(summary, (rows["_k"] == summary["_sk"]) & (rows["_tb"] == summary["_stb"]), "inner")
     start = F.when(F.col("_ls") == F.col("_ft"), F.col("_first_start")).otherwise(F.col("_ls"))
-    return joined.select(*df.columns, "_k", "_t", start.alias("_start"))
+    return joined.select(*df.columns, "_copies", "_k", "_t", start.alias("_start"))
 
 
 def session_aggregate(
@@ -121,7 +127,7 @@ def session_aggregate(
     )
     g = rows.groupBy("_k", "_start").agg(
         F.min("id").alias("id"),
-        F.sum(value).cast("bigint").alias("_sum"),
+        F.sum(F.col(value).cast("bigint") * F.col("_copies")).alias("_sum"),
         F.max("_t").alias("_last"),
     )
     total = F.col("_sum") if finish is None else finish(F.col("_sum"))

@@ -329,3 +329,14 @@ def test_ordered_reduce_merges_partials_in_input_order(spark):
 
     out = folds.reduce_by_key(df.repartition(6), "key", join_names).collect()
     assert [r.name for r in out] == [",".join(str(i) for i in range(1, 61))]
+
+
+def test_a_hot_copy_group_is_windowed_once(spark):
+    # One reading delivered 3000 times among ordinary rows, made up for the test.
+    rows = random_feed(22, 100) + [(7_777, "hot", 2, 500.0)] * 3000
+    df = to_df(spark, rows)
+    windowed = sessions.session_rows(df, gap_seconds=2.0, rows_per_bucket=10)
+    hot = windowed.where(F.col("id") == 7_777).collect()
+    assert len(hot) == 1 and hot[0]._copies == 3000
+    got = sorted((tuple(r) for r in feed.session_sum(df, rows_per_bucket=10).select("id", "name", "age").collect()), key=repr)
+    assert got == brute_sessions(rows, 2.0)
