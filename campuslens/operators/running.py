@@ -81,7 +81,10 @@ def _key_struct(key: str) -> Column:
     return F.struct(F.col(key).alias("k"))
 
 
-def running_totals(
+COPY_CHUNK = 1 << 20  # copies generated per array when a collapsed row is expanded
+
+
+def collapsed_totals(
     df: DataFrame,
     *,
     key: str,
@@ -90,12 +93,15 @@ def running_totals(
     bucket: Column,
     first_of: str = "id",
 ) -> DataFrame:
-    """Add ``_total``, ``_first``, ``_pos`` and ``_bucket`` to every row of ``df``.
+    """One row per distinct input row, with the running state before its first copy.
 
-    ``_total`` is the sum of non-null ``value`` over the key's rows up to and including this
-    one in ``order`` (null while none is non-null); ``_first`` is ``first_of`` of the key's
-    first row in ``order``; ``_pos`` orders rows that tie on ``order``. ``bucket`` must not
-    decrease along ``order``. The result is hash-partitioned by ``_bucket``.
+    Identical rows (repeated deliveries) are collapsed into one row with ``_copies`` right
+    after the shuffle by bucket; that grouping is satisfied by the shuffle and adds no
+    exchange, and a reading delivered very often is sorted and windowed once. Columns added:
+    ``_bucket``, ``_copies``, ``_v`` (value as bigint), ``_n`` (1 when the value is not null),
+    ``_nb`` and ``_vb`` (count and sum of non-null values of the key before this row's first
+    copy) and ``_first`` (``first_of`` of the key's first row in ``order``). ``bucket`` must
+    not decrease along ``order``. The result is hash-partitioned by ``_bucket``.
     """
     order_cols = [F.col(c) for c in order]
     rows = df.select(
@@ -127,21 +133,116 @@ def running_totals(
         (key_first if simple_first else key_first.getField("_fv")).alias("_first"),
     )
     both = rows.unionByName(markers, allowMissingColumns=True).repartition("_bucket")
-    w = Window.partitionBy("_bucket", "_k").orderBy(F.col("_marker").desc(), *order_cols)
+    # Markers are unique per (bucket, key); only identical input rows collapse.
+    both = both.groupBy(*both.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    w = Window.partitionBy("_bucket", "_k").orderBy(F.col("_marker").desc(), *order_cols, "_v")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = both.select(
         "*",
-        F.sum("_n").over(upto).alias("_tn"),
-        F.sum("_v").over(upto).alias("_tv"),
+        F.sum(F.col("_n") * F.col("_copies")).over(upto).alias("_tn"),
+        F.sum(F.col("_v") * F.col("_copies")).over(upto).alias("_tv"),
         F.first("_first", ignorenulls=True).over(upto).alias("_first_id"),
-        F.row_number().over(w).alias("_pos"),
     ).where(~F.col("_marker"))
     return out.select(
-        *[c for c in df.columns],
+        *df.columns,
         "_bucket",
-        F.when(F.col("_tn") > 0, F.col("_tv")).alias("_total"),
+        "_copies",
+        "_v",
+        "_n",
+        (F.col("_tn") - F.col("_n") * F.col("_copies")).alias("_nb"),
+        (F.coalesce(F.col("_tv"), F.lit(0)) - F.coalesce(F.col("_v") * F.col("_copies"), F.lit(0))).alias("_vb"),
         F.col("_first_id").alias("_first"),
+    )
+
+
+def _copy_numbers() -> Column:
+    """Explode target for 1.._copies, generated in chunks so no array holds a huge group."""
+    return F.explode(
+        F.sequence(
+            F.col("_chunk") * F.lit(COPY_CHUNK) + 1,
+            F.least(F.col("_copies"), (F.col("_chunk") + 1) * F.lit(COPY_CHUNK)),
+        )
+    )
+
+
+def expand_copies(collapsed: DataFrame) -> DataFrame:
+    """Repeat each row ``_copies`` times, numbering the copies 1.. in ``_pos``."""
+    chunks = collapsed.select(
+        "*", F.explode(F.sequence(F.lit(0).cast("bigint"), truncated_div(F.col("_copies") - 1, F.lit(COPY_CHUNK)))).alias("_chunk")
+    )
+    return chunks.select("*", _copy_numbers().alias("_pos")).drop("_chunk")
+
+
+def _total_at(copy: Column) -> Column:
+    """Running total after the ``copy``-th copy of a collapsed row (null while none is set)."""
+    n = F.col("_nb") + F.col("_n") * copy
+    v = F.col("_vb") + F.coalesce(F.col("_v"), F.lit(0)) * copy
+    return F.when(n > 0, v)
+
+
+def running_totals(
+    df: DataFrame,
+    *,
+    key: str,
+    value: str,
+    order: list[str],
+    bucket: Column,
+    first_of: str = "id",
+) -> DataFrame:
+    """Add ``_total``, ``_first``, ``_pos`` and ``_bucket`` to every row of ``df``.
+
+    ``_total`` is the sum of non-null ``value`` over the key's rows up to and including this
+    one in ``order`` (null while none is non-null); ``_first`` is ``first_of`` of the key's
+    first row in ``order``; ``_pos`` numbers copies of one row, which are taken one after the
+    other. ``bucket`` must not decrease along ``order``.
+    """
+    collapsed = collapsed_totals(df, key=key, value=value, order=order, bucket=bucket, first_of=first_of)
+    expanded = expand_copies(collapsed)
+    return expanded.select(*df.columns, "_bucket", _total_at(F.col("_pos")).alias("_total"), "_first", "_pos")
+
+
+def copy_leaders(collapsed: DataFrame, *, key: str, seq: str, buckets: Buckets) -> DataFrame:
+    """Per-copy rows of ``collapsed_totals`` output with ``_total`` and ``_leader``.
+
+    The leader after a row is the row with the largest total so far; on equal totals the
+    earlier row wins, and a leader stays until another row beats its peak. Leaders are found
+    on the collapsed rows: along a row's copies the total moves one way, so the best of its
+    first copies is the latest copy when the value is positive and the first copy otherwise.
+    """
+
+    def cand(total: Column) -> Column:
+        return F.when(
+            total.isNotNull(),
+            F.struct(
+                total.alias("age"),
+                (-F.col(seq)).alias("_negseq"),
+                F.col("_first").alias("id"),
+                F.col(key).alias("name"),
+            ),
+        )
+
+    rising = F.col("_v") > 0
+    best_of_row = F.when(rising, _total_at(F.col("_copies"))).otherwise(_total_at(F.lit(1)))
+    per_bucket = collapsed.groupBy("_bucket").agg(F.max(cand(best_of_row)).alias("_bm"))
+    carried = per_bucket.select(
+        F.col("_bucket").alias("_cb"),
+        F.max("_bm").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+    )
+    if buckets.count <= BROADCAST_BUCKET_LIMIT:
+        carried = F.broadcast(carried)
+    joined = collapsed.join(carried, collapsed["_bucket"] == carried["_cb"], "left")
+    before = F.max(cand(best_of_row)).over(
+        Window.partitionBy("_bucket").orderBy(seq, "_v").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ahead = joined.select(*collapsed.columns, F.greatest(F.col("_carry"), before).alias("_lead_before"))
+    expanded = expand_copies(ahead)
+    total = _total_at(F.col("_pos"))
+    best_so_far = F.when(rising, total).otherwise(_total_at(F.lit(1)))
+    return expanded.select(
+        *[c for c in collapsed.columns],
         "_pos",
+        total.alias("_total"),
+        F.greatest(F.col("_lead_before"), cand(best_so_far)).alias("_leader"),
     )
 
 
@@ -177,7 +278,8 @@ def running_leaders(totals: DataFrame, *, key: str, seq: str, buckets: Buckets)
 def running_max_before(
     df: DataFrame, *, value: str, order: str, buckets: Buckets
 ) -> DataFrame:
-    """Add ``_high``: the largest non-null ``value`` among rows with a strictly smaller ``order``.
+    """Distinct rows with ``_copies`` and ``_high``: the largest non-null ``value`` among rows
+    with a strictly smaller ``order``.
 
     Rows sharing an ``order`` value do not see each other. Same two-level scheme as the
     leader: per-bucket maxima (a table of at most ``buckets.count`` rows) carry into a range
@@ -188,6 +290,8 @@ def running_max_before(
     # crosses the network; the rows themselves are shuffled once, by bucket.
     per_bucket = df.groupBy(bucket.alias("_bucket")).agg(F.max(value).alias("_bm"))
     rows = df.select("*", bucket.alias("_bucket")).repartition("_bucket")
+    # Identical rows collapse after the shuffle (no extra exchange) and are windowed once.
+    rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     carried = per_bucket.select(
         F.col("_bucket").alias("_cb"),
         F.max("_bm").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
@@ -196,4 +300,4 @@ def running_max_before(
         carried = F.broadcast(carried)
     joined = rows.join(carried, rows["_bucket"] == carried["_cb"], "left")
     within = F.max(value).over(Window.partitionBy("_bucket").orderBy(order).rangeBetween(Window.unboundedPreceding, -1))
-    return joined.select(*df.columns, F.greatest(F.col("_carry"), within).alias("_high"))
+    return joined.select(*df.columns, "_copies", F.greatest(F.col("_carry"), within).alias("_high"))

@@ -67,8 +67,11 @@ def _totals_by_arrival(feed: DataFrame, rows_per_bucket: int, buckets: running.B
 
 
 def _leaders(feed: DataFrame, rows_per_bucket: int, buckets: running.Buckets | None = None) -> DataFrame:
-    totals, buckets = _totals_by_arrival(feed, rows_per_bucket, buckets)
-    led = running.running_leaders(totals, key="name", seq="id", buckets=buckets)
+    rows = feed.select("id", "name", "age")
+    if buckets is None:
+        buckets = running.plan_buckets(rows, F.col("id"), rows_per_bucket=rows_per_bucket)
+    collapsed = running.collapsed_totals(rows, key="name", value="age", order=["id"], bucket=buckets.of(F.col("id")))
+    led = running.copy_leaders(collapsed, key="name", seq="id", buckets=buckets)
     leader = F.col("_leader")
     return led.select(
         F.col("id").alias("seq"),
@@ -145,7 +148,7 @@ def late_feed_rows(feed: DataFrame, *, rows_per_bucket: int = running.DEFAULT_RO
     rows = feed.where(F.col("ts").isNotNull()).select("id", "name", "ts")
     buckets = running.plan_buckets(rows, F.col("id"), rows_per_bucket=rows_per_bucket)
     marked = running.running_max_before(rows, value="ts", order="id", buckets=buckets)
-    late = marked.where(F.col("_high") > F.col("ts"))
+    late = running.expand_copies(marked.where(F.col("_high") > F.col("ts")))
     return late.select(
         "id", "name", "ts", (F.unix_micros(F.col("_high")) - F.unix_micros(F.col("ts"))).alias("lateness_us")
     )

@@ -340,3 +340,30 @@ def test_a_hot_copy_group_is_windowed_once(spark):
     assert len(hot) == 1 and hot[0]._copies == 3000
     got = sorted((tuple(r) for r in feed.session_sum(df, rows_per_bucket=10).select("id", "name", "age").collect()), key=repr)
     assert got == brute_sessions(rows, 2.0)
+
+
+@pytest.mark.parametrize("age", [2, 0, -3, None])
+def test_a_hot_copy_group_is_windowed_once_in_running_jobs(spark, age):
+    from campuslens.operators import running
+
+    # One reading delivered 3000 times among ordinary rows, made up for the test.
+    rows = [(i * 10, n, a, t) for i, n, a, t in random_feed(23, 120)] + [(605, "copied", age, 30.0)] * 3000
+    df = to_df(spark, rows)
+    buckets = running.plan_buckets(df, F.col("id"), rows_per_bucket=10)
+    collapsed = running.collapsed_totals(
+        df.select("id", "name", "age"), key="name", value="age", order=["id"], bucket=buckets.of(F.col("id"))
+    )
+    hot = collapsed.where(F.col("id") == 605).collect()
+    assert len(hot) == 1 and hot[0]._copies == 3000
+    sums, leaders = brute_running(rows)
+    got_sums = sorted((tuple(r) for r in feed.running_sum(df, rows_per_bucket=10).collect()), key=repr)
+    got_leaders = sorted((tuple(r) for r in feed.running_leader(df, rows_per_bucket=10).collect()), key=repr)
+    assert got_sums == sums
+    assert got_leaders == leaders
+
+
+def test_late_rows_keep_every_copy_of_a_hot_reading(spark):
+    # A late reading delivered 2000 times, made up for the test.
+    rows = [(i * 10, n, a, t) for i, n, a, t in random_feed(24, 120)] + [(605, "copied", 1, -50.0)] * 2000
+    got = sorted(((r.id, r.name, r.lateness_us) for r in feed.late_feed_rows(to_df(spark, rows), rows_per_bucket=7).collect()), key=repr)
+    assert got == brute_late(rows)
