@@ -19,9 +19,15 @@ Both are computed in two levels instead:
    before the job runs, so it may be broadcast), and the within-bucket running best is
    combined with it. The data stays partitioned by bucket from step 3 on.
 
-Ties of the order column (repeated deliveries of one reading) are broken by a position
-assigned in step 3, so copies are taken one after the other and the result is the same
-multiset of rows whichever copy comes first.
+Repeated deliveries of one reading are identical rows. Right after the shuffle of step 3
+they collapse into one row with a copy count (the grouping is satisfied by the shuffle, so it
+adds no exchange), the windows run on the collapsed rows with copy weights, and each row is
+then expanded into its copies in bounded chunks. Along a row's copies the total moves one
+way, so each copy's total and leader follow from the row's state before its first copy; a
+reading delivered millions of times is never sorted or windowed once per copy.
+
+``running_leaders`` is the same leader step for rows that already carry their running total
+(one row per copy, ordered by ``_pos``), as a stream's stateful step produces them.
 """
 
 from __future__ import annotations
