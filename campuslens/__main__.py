@@ -1,7 +1,7 @@
 """Command line: run the daily refresh, or print one report.
 
     python -m campuslens refresh --data DIR [--warehouse DIR] [--master local[8]]
-    python -m campuslens show exam_status --data DIR [--limit 20]
+    python -m campuslens show JOB --data DIR [--limit 20]     (any job, e.g. exam_status)
 
 ``--data`` is a folder holding one ``<table>.parquet`` per table (``std_exam``, ``std_actv``,
 ``std_allinfo``, ``test_flink``). ``--warehouse`` is where the report tables are written;
@@ -12,29 +12,33 @@ from __future__ import annotations
 
 import argparse
 
-from campuslens.plans import feed, quality, refresh, reports
+from campuslens.plans import feed, files, quality, refresh, reports
 from campuslens.session import build_session
 from campuslens.sources.workspace import WAREHOUSE_CONF
+from campuslens.streaming import endless
+from campuslens.streaming import feed as feed_streams
+from campuslens.streaming import reports as report_streams
 
-REPORTS = {
-    "exam_status": reports.exam_status_job,
-    "activity_alarm": reports.activity_alarm_job,
-    "academy_average": reports.academy_average_job,
-    "student_overview": reports.student_overview_job,
-    "student_alerts": reports.student_alerts_job,
-    "leader_feed": feed.leader_feed_job,
-    "session_sum": feed.session_sum_job,
-    "exam_key_check": quality.exam_key_check_job,
-    "namesake_report": quality.namesake_report_job,
-}
+JOB_MODULES = (reports, feed, quality, files, refresh, report_streams, feed_streams, endless)
+
+
+def available_jobs() -> dict:
+    """Every ``<name>_job(spark, data_dir)`` of the job modules, by ``<name>``."""
+    jobs = {}
+    for module in JOB_MODULES:
+        for attr in dir(module):
+            if attr.endswith("_job") and callable(getattr(module, attr)):
+                jobs[attr[: -len("_job")]] = getattr(module, attr)
+    return jobs
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="campuslens")
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("refresh", help="refresh std_scorebar, std_actvalarm and std_info in schedule order")
-    show = sub.add_parser("show", help="print a report")
-    show.add_argument("report", choices=sorted(REPORTS))
+    jobs = available_jobs()
+    show = sub.add_parser("show", help="print the result of a job")
+    show.add_argument("report", choices=sorted(jobs))
     show.add_argument("--limit", type=int, default=20)
     for p in (run, show):
         p.add_argument("--data", required=True)
@@ -46,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "refresh":
         refresh.daily_refresh_job(spark, args.data).show(truncate=False)
     else:
-        REPORTS[args.report](spark, args.data).show(args.limit, truncate=False)
+        jobs[args.report](spark, args.data).show(args.limit, truncate=False)
 
 
 if __name__ == "__main__":

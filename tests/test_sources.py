@@ -151,3 +151,12 @@ def test_jdbc_options_come_from_the_caller():
     assert custom_schema(schemas.EXAM_SCHEMA) == (
         "id BIGINT, stdid BIGINT, name STRING, examclass STRING, score INT, academy STRING"
     )
+
+
+def test_command_line_lists_and_runs_jobs(spark, capsys):
+    from campuslens.__main__ import available_jobs, main
+
+    jobs = available_jobs()
+    assert {"exam_status", "leader_feed", "daily_refresh", "stream_exam_status"} <= set(jobs)
+    main(["show", "academy_average", "--data", sf_dir("sf0.001"), "--limit", "3"])
+    assert "avgscore" in capsys.readouterr().out
