@@ -1,4 +1,4 @@
-"""Command line: run the daily refresh, or print one report.
+"""Command line: run the daily refresh, or print the result of any job.
 
     python -m campuslens refresh --data DIR [--warehouse DIR] [--master local[8]]
     python -m campuslens show JOB --data DIR [--limit 20]     (any job, e.g. exam_status)
