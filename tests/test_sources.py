@@ -160,3 +160,24 @@ def test_command_line_lists_and_runs_jobs(spark, capsys):
     assert {"exam_status", "leader_feed", "daily_refresh", "stream_exam_status"} <= set(jobs)
     main(["show", "academy_average", "--data", sf_dir("sf0.001"), "--limit", "3"])
     assert "avgscore" in capsys.readouterr().out
+
+
+def test_failed_overwrite_keeps_the_staged_result(spark, scratch_dir, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from campuslens.sources.targets import ReplaceFailed
+
+    target = os.path.join(scratch_dir, "std_scorebar")
+    real = DataFrameWriter.parquet
+
+    def failing_for_target(self, path, *args, **kwargs):
+        if path == target:
+            raise OSError("storage unavailable")  # a simulated write failure for the test
+        return real(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", failing_for_target)
+    with pytest.raises(ReplaceFailed, match="kept at"):
+        replace_table(reports.academy_average(exams_df(spark)), target)
+    kept = [d for d in os.listdir(scratch_dir) if d.startswith("std_scorebar.staging-")]
+    assert len(kept) == 1
+    assert spark.read.parquet(os.path.join(scratch_dir, kept[0])).count() == 2
