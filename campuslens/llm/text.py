@@ -36,9 +36,12 @@ def word_count(text: Column) -> Column:
 
 def shingle_hashes(tokens: Column, n: int = SHINGLE_WORDS) -> Column:
     """A 64-bit hash for each run of ``n`` words; shorter texts have one, of all their words."""
-    last = F.greatest(F.size(tokens) - n, F.lit(0))
-    each = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(tokens, i + k) for k in range(n)]))
-    return F.when(F.size(tokens) == 0, F.array().cast("array<bigint>")).otherwise(each)
+    def each(t: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(t) - n, F.lit(0)))
+        hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get(t, i + k) for k in range(n)]))
+        return F.when(F.size(t) == 0, F.array().cast("array<bigint>")).otherwise(hashes)
+
+    return let(tokens, each)
 
 
 # Bytes hashed at once; longer single texts are hashed whole.
