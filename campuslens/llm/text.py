@@ -86,8 +86,9 @@ class Tokenizer:
         self._powers = np.multiply.accumulate(np.full(n + 1, _BASE, dtype=np.uint64))
         self._inverses = np.multiply.accumulate(np.full(n + 1, inverse, dtype=np.uint64))
 
-    def chunks(self, texts: pa.Array) -> Iterator[tuple[int, int, Words]]:
-        """(first row, end row, words) for runs of rows of about ``CHUNK_BYTES``; null is empty."""
+    def chunks(self, texts: pa.Array) -> Iterator[tuple[int, int, Words, np.ndarray]]:
+        """(first row, end row, words, byte offsets of the texts) for runs of rows of about
+        ``CHUNK_BYTES``; null is empty."""
         texts = texts.fill_null("").cast(pa.large_string())
         if not len(texts):
             return
@@ -99,7 +100,8 @@ class Tokenizer:
             end = min(max(end, row + 1), len(texts))
             low, high = int(offsets[row]), int(offsets[end])
             piece = data[low:high].to_pybytes() if data is not None else b""
-            yield row, end, self._words(piece, offsets[row : end + 1] - low)
+            bounds = offsets[row : end + 1] - low
+            yield row, end, self._words(piece, bounds), bounds
             row = end
 
     def _words(self, data: bytes, bounds: np.ndarray) -> Words:
