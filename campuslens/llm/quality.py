@@ -14,13 +14,14 @@ labels). Repeated rows count and score as separate rows. Empty tables give an em
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from campuslens.llm.scratch import written
 from campuslens.llm.text import Tokenizer, Words, run_hashes
@@ -93,9 +94,10 @@ def text_statistics(words: Words, bounds: np.ndarray, kinds: np.ndarray) -> np.n
     )
 
 
-def with_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id and the statistics of its text, as one array."""
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, stats array<double>"
+def with_statistics(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` of each document, as the struct ``row``, and ``stats``, an array."""
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col("text").cast("string").alias("text"))
+    schema = StructType([rows.schema["row"], StructField("stats", ArrayType(DoubleType()))])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, kinds = Tokenizer(), _kinds()
@@ -104,9 +106,9 @@ def with_statistics(docs: DataFrame) -> DataFrame:
                 stats = text_statistics(words, bounds, kinds)
                 offsets = np.arange(0, stats.size + 1, stats.shape[1], dtype=np.int32)
                 column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(stats.ravel()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), column], ["doc_id", "stats"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), column], ["row", "stats"])
 
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(measure, schema)
+    return rows.mapInArrow(measure, schema)
 
 
 def fit_quality(stats: DataFrame, labels: DataFrame) -> QualityModel:
@@ -162,6 +164,13 @@ def quality_score(model: QualityModel) -> Column:
     return 1 / (1 + F.exp(F.greatest(F.least(densities[0] - densities[1], F.lit(500.0)), F.lit(-500.0))))
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The documents that score at least ``least``, learned from ``labels`` (doc_id, label)."""
+    stats = written(with_statistics(docs).select("row.*", "stats"), "quality-statistics")
+    score = quality_score(fit_quality(stats, labels))
+    return with_statistics(docs, docs.columns).where(score >= least).select("row.*")
+
+
 def held_out(modulus: int, remainder: int) -> Column:
     """Whether a document is kept for testing, by a checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus == remainder
@@ -169,7 +178,7 @@ def held_out(modulus: int, remainder: int) -> Column:
 
 def quality_scores(spark, sf_dir: str) -> DataFrame:
     """Every document's quality score, learned from two thirds of the labels."""
-    stats = written(with_statistics(spark.read.parquet(f"{sf_dir}/documents.parquet")), "quality-statistics")
+    stats = written(with_statistics(spark.read.parquet(f"{sf_dir}/documents.parquet")).select("row.*", "stats"), "quality-statistics")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     model = fit_quality(stats, labels.where(~held_out(3, 1)))
     scored = stats.select("doc_id", held_out(3, 1).alias("held_out"), quality_score(model).alias("score"))
