@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campuslens.llm.quality import held_out
+from campuslens.llm.quality_classifier import held_out
 from campuslens.llm.scratch import written
 from campuslens.llm.text import Tokenizer, Words, words
 
