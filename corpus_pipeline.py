@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from campuslens.llm.decontamination import without_leaks
 from campuslens.llm.mixing import mix_sources, with_copies
 from campuslens.llm.near_duplicates import without_near_duplicates
-from campuslens.llm.quality import good_documents
+from campuslens.llm.quality_classifier import good_documents
 from campuslens.llm.scratch import written
 from campuslens.llm.sharding import with_shards
 
