@@ -145,7 +145,7 @@ def with_copies(docs: DataFrame, mix: DataFrame) -> DataFrame:
     Rows that share an id are all repeated as often as the most taken of them.
     """
     copies = mix.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    joined = docs.alias("d").join(copies.alias("m"), "doc_id")
+    joined = docs.alias("d").join(copies.alias("m").hint("merge"), "doc_id")
     return joined.select("d.*", F.explode(F.sequence(F.lit(1), F.col("m.copies").cast("int")))).select(
         *[F.col(f"d.`{c}`") for c in docs.columns]
     )

@@ -287,7 +287,8 @@ def verified_links(docs: DataFrame, groups: DataFrame, rarities: tuple[np.ndarra
         lambda other: F.struct(F.least("block", other).alias("left"), F.greatest("block", other).alias("right")),
     )
     dealt = placed.select("id", "grp", "block", F.explode(meetings).alias("m")).select("id", "grp", "block", "m.left", "m.right")
-    texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text")).join(dealt, "id")
+    # Candidates grow with the corpus, so they are never broadcast.
+    texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text")).join(dealt.hint("merge"), "id")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     made: list[Shingler] = []  # one per task
@@ -330,7 +331,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each class, that with the smallest id; repeated rows of it are one row."""
     others = written(near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id"), "near-duplicates")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id"])
+    return docs.join(others.hint("merge"), "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id"])
 
 
 def document_classes(spark, sf_dir: str) -> DataFrame:
