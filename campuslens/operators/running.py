@@ -41,8 +41,6 @@ from pyspark.sql import functions as F
 from campuslens.functions.arithmetic import truncated_div
 
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
-# Largest number of bucket summary rows that is broadcast; beyond it the join shuffles.
-BROADCAST_BUCKET_LIMIT = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -234,8 +232,6 @@ def copy_leaders(collapsed: DataFrame, *, key: str, seq: str, buckets: Buckets)
         F.col("_bucket").alias("_cb"),
         F.max("_bm").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
     )
-    if buckets.count <= BROADCAST_BUCKET_LIMIT:
-        carried = F.broadcast(carried)
     joined = collapsed.join(carried, collapsed["_bucket"] == carried["_cb"], "left")
     before = F.max(cand(best_of_row)).over(
         Window.partitionBy("_bucket").orderBy(seq, "_v").rowsBetween(Window.unboundedPreceding, -1)
@@ -272,8 +268,6 @@ def running_leaders(totals: DataFrame, *, key: str, seq: str, buckets: Buckets)
         F.col("_bucket").alias("_cb"),
         F.max("_bm").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
     )
-    if buckets.count <= BROADCAST_BUCKET_LIMIT:
-        carried = F.broadcast(carried)
     joined = totals.join(carried, totals["_bucket"] == carried["_cb"], "left")
     within = F.max(cand).over(
         Window.partitionBy("_bucket").orderBy(seq, "_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -302,8 +296,6 @@ def running_max_before(
         F.col("_bucket").alias("_cb"),
         F.max("_bm").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
     )
-    if buckets.count <= BROADCAST_BUCKET_LIMIT:
-        carried = F.broadcast(carried)
     joined = rows.join(carried, rows["_bucket"] == carried["_cb"], "left")
     within = F.max(value).over(Window.partitionBy("_bucket").orderBy(order).rangeBetween(Window.unboundedPreceding, -1))
     return joined.select(*df.columns, "_copies", F.greatest(F.col("_carry"), within).alias("_high"))

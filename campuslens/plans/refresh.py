@@ -25,8 +25,8 @@ from campuslens.operators.quality import shared_first_ids
 from campuslens.operators.surrogate import with_surrogate_ids
 from campuslens.plans.reports import academy_average, activity_alarm, exam_status
 from campuslens.sources.files import read_activities, read_exams, table_path
-from campuslens.sources.targets import replace_table
-from campuslens.sources.workspace import warehouse_root
+from campuslens.sources.targets import materialize, replace_table
+from campuslens.sources.workspace import run_folder, warehouse_root
 
 log = logging.getLogger(__name__)
 
@@ -45,36 +45,48 @@ def target_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
-def refresh_exam_status(exams: DataFrame, root: str) -> RefreshOutcome:
-    """Replace ``std_info`` with the exam status; log ids that break its primary key first."""
-    counted: dict[str, int] = {}
+def store_exam_status(status: DataFrame, root: str) -> RefreshOutcome:
+    """Replace ``std_info`` with a computed status.
+
+    Every id on more than one of its rows, which breaks the table's primary key, is reported in
+    ``std_info_shared_ids`` with the number of rows.
+    """
+    shared_path = target_path(root, f"{schemas.STUDENT_STATUS_TABLE}_shared_ids")
+    shared = replace_table(shared_first_ids(status), shared_path).count()
+    if shared:
+        log.warning("%d student ids land on more than one status row; they are listed in %s", shared, shared_path)
+    out = replace_table(status, target_path(root, schemas.STUDENT_STATUS_TABLE))
+    return RefreshOutcome(schemas.STUDENT_STATUS_TABLE, out.count(), shared)
 
-    def report_shared_ids(staged: DataFrame) -> None:
-        shared = shared_first_ids(staged)
-        counted["n"] = shared.count()
-        if counted["n"]:
-            sample = [r["id"] for r in shared.limit(20).collect()]
-            log.warning("%d student ids land on more than one status row, e.g. %s", counted["n"], sample)
 
-    path = target_path(root, schemas.STUDENT_STATUS_TABLE)
-    out = replace_table(exam_status(exams), path, before_replace=report_shared_ids)
-    return RefreshOutcome(schemas.STUDENT_STATUS_TABLE, out.count(), counted.get("n", 0))
+def store_activity_alarm(alarm: DataFrame, root: str) -> RefreshOutcome:
+    """Replace ``std_actvalarm`` with a computed alarm, numbering rows 1..n."""
+    path = target_path(root, schemas.ACTIVITY_ALARM_TABLE)
+    return RefreshOutcome(schemas.ACTIVITY_ALARM_TABLE, replace_table(with_surrogate_ids(alarm, ["name"]), path).count())
+
+
+def store_academy_average(average: DataFrame, root: str) -> RefreshOutcome:
+    """Replace ``std_scorebar`` (and only it) with a computed average, numbering rows 1..n."""
+    path = target_path(root, schemas.SCORE_BAR_TABLE)
+    numbered = with_surrogate_ids(average, ["academy"]).select("id", "avgscore", "academy")
+    return RefreshOutcome(schemas.SCORE_BAR_TABLE, replace_table(numbered, path).count())
+
+
+def _computed(report: DataFrame, name: str) -> DataFrame:
+    """The report written once, since checking and numbering its rows reads it again."""
+    return materialize(report, run_folder(report.sparkSession, name))
+
+
+def refresh_exam_status(exams: DataFrame, root: str) -> RefreshOutcome:
+    return store_exam_status(_computed(exam_status(exams), "exam-status"), root)
 
 
 def refresh_activity_alarm(checkins: DataFrame, root: str) -> RefreshOutcome:
-    """Replace ``std_actvalarm`` with the activity alarm, numbering rows 1..n."""
-    path = target_path(root, schemas.ACTIVITY_ALARM_TABLE)
-    numbered = with_surrogate_ids(activity_alarm(checkins), ["name"])
-    out = replace_table(numbered, path)
-    return RefreshOutcome(schemas.ACTIVITY_ALARM_TABLE, out.count())
+    return store_activity_alarm(_computed(activity_alarm(checkins), "activity-alarm"), root)
 
 
 def refresh_academy_average(exams: DataFrame, root: str) -> RefreshOutcome:
-    """Replace ``std_scorebar`` (and only it) with the academy average, numbering rows 1..n."""
-    path = target_path(root, schemas.SCORE_BAR_TABLE)
-    numbered = with_surrogate_ids(academy_average(exams), ["academy"])
-    out = replace_table(numbered.select("id", "avgscore", "academy"), path)
-    return RefreshOutcome(schemas.SCORE_BAR_TABLE, out.count())
+    return store_academy_average(_computed(academy_average(exams), "academy-average"), root)
 
 
 def daily_refresh(spark: SparkSession, exams: DataFrame, checkins: DataFrame, root: str) -> DataFrame:
@@ -90,7 +102,8 @@ def daily_refresh(spark: SparkSession, exams: DataFrame, checkins: DataFrame, ro
 
 def surrogate_ids(exams: DataFrame) -> DataFrame:
     """The academy average with ids 1..n, as a database-generated key would number it."""
-    return with_surrogate_ids(academy_average(exams), ["academy"]).select("id", "academy", "avgscore")
+    average = _computed(academy_average(exams), "academy-average")
+    return with_surrogate_ids(average, ["academy"]).select("id", "academy", "avgscore")
 
 
 def read_target(spark: SparkSession, root: str, table: str) -> DataFrame:
