@@ -34,8 +34,8 @@ from campuslens.llm.scratch import written
 from campuslens.llm.text import Tokenizer, Words, words
 
 SAMPLE = 20_000
-LANDMARKS = 600
-TOXIC_WORDS, CLEAN_WORDS = 3_000, 20_000
+LANDMARKS = 400
+TOXIC_WORDS, CLEAN_WORDS = 2_000, 12_000
 # Log-likelihood above which a word's neighbours speak for a toxic word.
 EVIDENCE = 9.0
 DECAY = 0.7
@@ -151,20 +151,22 @@ def _fit_machine(toxic: list[str], clean: list[str], seen: np.ndarray) -> tuple[
         np.concatenate([np.linspace(0, len(toxic) - 1, half), np.linspace(len(toxic), len(texts) - 1, half)]).astype(int)
     )
     known, column = np.unique(run[np.isin(row, marks)], return_inverse=True)
-    spread = np.zeros((len(marks), len(known)))
+    spread = np.zeros((len(marks), len(known)), dtype=np.float32)
     mark_of = np.full(len(texts), -1)
     mark_of[marks] = np.arange(len(marks))
     np.add.at(spread, (mark_of[row[np.isin(row, marks)]], column), value[np.isin(row, marks)])
-    levels, axes = np.linalg.eigh(spread @ spread.T)
-    solid = levels > 1e-6 * levels.max()
-    to_features = (spread.T @ axes[:, solid]) / np.sqrt(levels[solid])  # runs to Nyström features
+    levels, axes = np.linalg.eigh((spread @ spread.T).astype(float))
+    solid = levels > 1e-5 * levels.max()
+    to_features = spread.T @ (axes[:, solid] / np.sqrt(levels[solid])).astype(np.float32)  # runs to Nyström features
     at = np.searchsorted(known, run)
     hit = (at < len(known)) & (known[np.minimum(at, len(known) - 1)] == run)
-    x = np.zeros((len(texts), to_features.shape[1] + 1))
+    x = np.zeros((len(texts), to_features.shape[1] + 1), dtype=np.float32)
     x[:, -1] = 1
-    for low in range(0, int(hit.sum()), 200_000):
-        part = np.flatnonzero(hit)[low : low + 200_000]
-        np.add.at(x[:, :-1], row[part], to_features[at[part]] * value[part, None])
+    by_row = np.flatnonzero(hit)[np.argsort(row[hit], kind="stable")]
+    for low in range(0, len(by_row), 20_000):  # bounds the driver's memory
+        part = by_row[low : low + 20_000]
+        owner, first = np.unique(row[part], return_index=True)
+        x[owner, :-1] += np.add.reduceat(to_features[at[part]] * value[part, None].astype(np.float32), first, axis=0)
     # Both classes weigh the same.
     c = np.sqrt(seen)
     c = 5 * c / np.where(y > 0, c[y > 0].sum(), c[y < 0].sum())
@@ -172,8 +174,8 @@ def _fit_machine(toxic: list[str], clean: list[str], seen: np.ndarray) -> tuple[
     ridge = np.full(len(w), 1e-2)
     ridge[-1] = 1e-6
     for _ in range(30):
-        short = y * (x @ w) < 1
-        xs, cs = x[short], c[short]
+        short = y * (x @ w.astype(np.float32)) < 1
+        xs, cs = x[short], c[short].astype(np.float32)
         new = np.linalg.solve((xs * cs[:, None]).T @ xs + np.diag(ridge), xs.T @ (cs * y[short]))
         done = np.abs(new - w).max() < 1e-6
         w = w + (new - w) * (1.0 if done else 0.7)
