@@ -49,12 +49,14 @@ def page_records(pages: DataFrame) -> DataFrame:
     shared = sized.where(F.col("bytes") >= LEAST_SHARED).groupBy("digest").agg(
         F.min("page_id").alias("first_page"), F.count("*").alias("n")
     )
-    revisits = (
+    # Written first, so that the join with the pages is planned from its real size.
+    revisits = written(
         sized.where(F.col("bytes") >= LEAST_SHARED)
         .join(shared.where("n > 1"), "digest")
         .where("page_id <> first_page")
         .select("page_id", "first_page")
-        .distinct()
+        .distinct(),
+        "revisits",
     )
     digest = F.sha2(html, 256)
     address = F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20")
