@@ -6,7 +6,8 @@ sit in one task, and a running leader over all keys would put every row in one t
 
 Both are computed in two levels instead:
 
-1. The order column is cut into ranges ("buckets") of bounded size.
+1. The order column is cut into ranges ("buckets") that hold about equally many rows, however
+   unevenly its values are spread.
 2. A small table per (bucket, key) holds each range's sum, count and first row. A window
    over that table, partitioned by key and ordered by bucket, gives the total carried into
    each range from earlier ones. Only this summary, never the rows, is grouped by key alone.
@@ -26,8 +27,8 @@ then expanded into its copies in bounded chunks. Along a row's copies the total
 way, so each copy's total and leader follow from the row's state before its first copy; a
 reading delivered millions of times is never sorted or windowed once per copy.
 
-``running_leaders`` is the same leader step for rows that already carry their running total
-(one row per copy, ordered by ``_pos``), as a stream's stateful step produces them.
+A stream runs the same steps on every micro-batch: ``carried`` brings in the totals that its keys
+had before the batch, and ``key_totals`` gives the totals to carry on.
 """
 
 from __future__ import annotations
@@ -45,14 +46,36 @@ DEFAULT_ROWS_PER_BUCKET = 1 << 20
 
 @dataclass(frozen=True)
 class Buckets:
-    """Cut of an integer order value into ``count`` ranges of ``width`` starting at ``low``."""
+    """Ranges of an integer order value: range ``i`` starts at ``cuts[i - 1]``, the first is open."""
 
-    low: int
-    width: int
-    count: int
+    cuts: tuple[int, ...] = ()
+
+    @classmethod
+    def even(cls, low: int, width: int, count: int) -> Buckets:
+        """``count`` ranges of ``width`` each, starting at ``low``."""
+        return cls(tuple(low + i * width for i in range(1, count)))
+
+    @property
+    def count(self) -> int:
+        return len(self.cuts) + 1
 
     def of(self, value: Column) -> Column:
-        return truncated_div(value - F.lit(self.low), F.lit(self.width))
+        """The number of the range that holds ``value``, from 0; a null is in the first range."""
+        if not self.cuts:
+            return F.lit(0)
+        # A binary search: each step is added when the cut it leads to is not above the value.
+        cuts = _numbers(self.cuts, "bigint")
+        steps = [1 << i for i in reversed(range(len(self.cuts).bit_length()))]
+
+        def advance(at: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, at + step - 1) <= value, at + step).otherwise(at)
+
+        return F.aggregate(_numbers(steps, "int"), F.lit(0), advance)
+
+
+def _numbers(values, kind: str) -> Column:
+    """An array constant; one text constant stays small in the plan, however long the list."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
 
 
 def plan_buckets(
@@ -64,19 +87,20 @@ def plan_buckets(
 ) -> Buckets:
     """Choose ranges so that each holds about ``rows_per_bucket`` rows.
 
-    One aggregate over the order column (count, min, max) decides the cut; it returns one
-    row. At least ``min_buckets`` ranges are used (default: the default parallelism), so small
-    inputs still spread over all cores.
+    The cuts are approximate quantiles of the order column, so a few far-off values do not draw
+    all other rows into one range. Only rows that share one value always stay together. At least
+    ``min_buckets`` ranges are used (default: the default parallelism), so small inputs still
+    spread over all cores.
     """
-    n, low, high = df.agg(F.count(F.lit(1)), F.min(value), F.max(value)).first()
-    if not n or low is None:
-        return Buckets(0, 1, 1)
     if min_buckets is None:
         min_buckets = df.sparkSession.sparkContext.defaultParallelism
-    target = max(1, min_buckets, math.ceil(n / max(1, rows_per_bucket)))
-    span = int(high) - int(low) + 1
-    width = max(1, math.ceil(span / target))
-    return Buckets(int(low), width, math.ceil(span / width))
+    target = max(1, min_buckets, math.ceil(df.count() / max(1, rows_per_bucket)))
+    if target == 1:
+        return Buckets()
+    shares = _numbers([i / target for i in range(1, target)], "double")
+    # A quantile is off by at most n / accuracy rows, an eighth of a range.
+    cuts = df.agg(F.percentile_approx(value, shares, max(10_000, 8 * target))).first()[0]
+    return Buckets(tuple(sorted(set(cuts or ()))))
 
 
 def _key_struct(key: str) -> Column:
@@ -96,6 +120,7 @@ def collapsed_totals(
     order: list[str],
     bucket: Column,
     first_of: str = "id",
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """One row per distinct input row, with the running state before its first copy.
 
@@ -105,7 +130,9 @@ def collapsed_totals(
     ``_bucket``, ``_copies``, ``_v`` (value as bigint), ``_n`` (1 when the value is not null),
     ``_nb`` and ``_vb`` (count and sum of non-null values of the key before this row's first
     copy) and ``_first`` (``first_of`` of the key's first row in ``order``). ``bucket`` must
-    not decrease along ``order``. The result is hash-partitioned by ``_bucket``.
+    not decrease along ``order``. The result is hash-partitioned by ``_bucket``. ``carried``
+    holds the ``key_totals`` of rows that came before all of ``df``; it needs ``order`` to be
+    ``first_of`` alone.
     """
     order_cols = [F.col(c) for c in order]
     rows = df.select(
@@ -125,6 +152,9 @@ def collapsed_totals(
         F.sum("_n").alias("_c"),
         first_agg.alias("_f"),
     )
+    if carried is not None:
+        # What came before counts as one more range ahead of the first.
+        part = part.unionByName(carried.select(F.lit(-1).alias("_bucket"), "_k", "_s", "_c", "_f"))
     by_key = Window.partitionBy("_k").orderBy("_bucket")
     earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
     key_first = F.min("_f").over(Window.partitionBy("_k"))
@@ -135,7 +165,7 @@ def collapsed_totals(
         F.sum("_s").over(earlier).alias("_v"),
         F.coalesce(F.sum("_c").over(earlier), F.lit(0)).cast("bigint").alias("_n"),
         (key_first if simple_first else key_first.getField("_fv")).alias("_first"),
-    )
+    ).where(F.col("_bucket") >= 0)
     both = rows.unionByName(markers, allowMissingColumns=True).repartition("_bucket")
     # Markers are unique per (bucket, key); only identical input rows collapse.
     both = both.groupBy(*both.columns).agg(F.count(F.lit(1)).alias("_copies"))
@@ -159,6 +189,22 @@ def collapsed_totals(
     )
 
 
+def key_totals(df: DataFrame, *, key: str, value: str, first_of: str = "id", carried: DataFrame | None = None) -> DataFrame:
+    """Per key (``_k``): the sum ``_s`` and count ``_c`` of its values and its smallest ``first_of``.
+
+    ``carried`` is an earlier result of this function, to which the rows are added.
+    """
+    rows = df.select(
+        _key_struct(key).alias("_k"),
+        F.col(value).cast("bigint").alias("_s"),
+        F.col(value).isNotNull().cast("bigint").alias("_c"),
+        F.col(first_of).alias("_f"),
+    )
+    if carried is not None:
+        rows = rows.unionByName(carried)
+    return rows.groupBy("_k").agg(F.sum("_s").alias("_s"), F.sum("_c").alias("_c"), F.min("_f").alias("_f"))
+
+
 def _copy_numbers() -> Column:
     """Explode target for 1.._copies, generated in chunks so no array holds a huge group."""
     return F.explode(
@@ -205,7 +251,7 @@ def running_totals(
     return expanded.select(*df.columns, "_bucket", _total_at(F.col("_pos")).alias("_total"), "_first", "_pos")
 
 
-def copy_leaders(collapsed: DataFrame, *, key: str, seq: str, buckets: Buckets) -> DataFrame:
+def copy_leaders(collapsed: DataFrame, *, key: str, seq: str) -> DataFrame:
     """Per-copy rows of ``collapsed_totals`` output with ``_total`` and ``_leader``.
 
     The leader after a row is the row with the largest total so far; on equal totals the
@@ -248,33 +294,6 @@ def copy_leaders(collapsed: DataFrame, *, key: str, seq: str, buckets: Buckets)
     )
 
 
-def running_leaders(totals: DataFrame, *, key: str, seq: str, buckets: Buckets) -> DataFrame:
-    """Add ``_leader`` (struct ``age, _negseq, id, name``) to the output of ``running_totals``.
-
-    The leader after a row is the row with the largest ``_total`` so far; on equal totals the
-    earlier row wins, and a leader stays until another row beats its peak.
-    """
-    cand = F.when(
-        F.col("_total").isNotNull(),
-        F.struct(
-            F.col("_total").alias("age"),
-            (-F.col(seq)).alias("_negseq"),
-            F.col("_first").alias("id"),
-            F.col(key).alias("name"),
-        ),
-    )
-    per_bucket = totals.groupBy("_bucket").agg(F.max(cand).alias("_bm"))
-    carried = per_bucket.select(
-        F.col("_bucket").alias("_cb"),
-        F.max("_bm").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
-    )
-    joined = totals.join(carried, totals["_bucket"] == carried["_cb"], "left")
-    within = F.max(cand).over(
-        Window.partitionBy("_bucket").orderBy(seq, "_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return joined.select(*totals.columns, F.greatest(F.col("_carry"), within).alias("_leader"))
-
-
 def running_max_before(
     df: DataFrame, *, value: str, order: str, buckets: Buckets
 ) -> DataFrame:

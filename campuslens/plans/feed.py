@@ -71,7 +71,7 @@ def _leaders(feed: DataFrame, rows_per_bucket: int, buckets: running.Buckets | N
     if buckets is None:
         buckets = running.plan_buckets(rows, F.col("id"), rows_per_bucket=rows_per_bucket)
     collapsed = running.collapsed_totals(rows, key="name", value="age", order=["id"], bucket=buckets.of(F.col("id")))
-    led = running.copy_leaders(collapsed, key="name", seq="id", buckets=buckets)
+    led = running.copy_leaders(collapsed, key="name", seq="id")
     leader = F.col("_leader")
     return led.select(
         F.col("id").alias("seq"),

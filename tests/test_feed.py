@@ -313,7 +313,7 @@ def test_given_buckets_give_the_same_totals(spark):
 
     rows = random_feed(21)
     df = to_df(spark, rows)
-    fixed = Buckets(low=1, width=37, count=11)
+    fixed = Buckets.even(low=1, width=37, count=11)
     assert rows_of(feed.running_leader(df, buckets=fixed)) == rows_of(feed.running_leader(df))
     assert rows_of(feed.running_sum(df, buckets=fixed)) == rows_of(feed.running_sum(df))
 
@@ -367,3 +367,21 @@ def test_late_rows_keep_every_copy_of_a_hot_reading(spark):
     rows = [(i * 10, n, a, t) for i, n, a, t in random_feed(24, 120)] + [(605, "copied", 1, -50.0)] * 2000
     got = sorted(((r.id, r.name, r.lateness_us) for r in feed.late_feed_rows(to_df(spark, rows), rows_per_bucket=7).collect()), key=repr)
     assert got == brute_late(rows)
+
+
+@pytest.mark.parametrize("outlier", [-(10**15), 10**15])
+def test_one_far_off_value_does_not_fill_a_range(spark, outlier):
+    from campuslens.operators import running
+
+    df = spark.range(4000).union(spark.createDataFrame([(outlier,)], "id long"))
+    buckets = running.plan_buckets(df, F.col("id"), rows_per_bucket=100)
+    sizes = [r["count"] for r in df.groupBy(buckets.of(F.col("id"))).count().collect()]
+    assert len(sizes) == buckets.count >= 40 and max(sizes) <= 200
+
+
+def test_ranges_keep_the_order_of_values(spark):
+    from campuslens.operators.running import Buckets
+
+    rows = spark.createDataFrame([(v,) for v in (None, -9, 4, 5, 6, 11, 12, 99)], "v long")
+    got = [r[0] for r in rows.select(Buckets((5, 6, 12)).of(F.col("v"))).collect()]
+    assert got == [0, 0, 0, 1, 2, 2, 3, 3]
