@@ -223,7 +223,7 @@ def expand_copies(collapsed: DataFrame) -> DataFrame:
     return chunks.select("*", _copy_numbers().alias("_pos")).drop("_chunk")
 
 
-def _total_at(copy: Column) -> Column:
+def total_at(copy: Column) -> Column:
     """Running total after the ``copy``-th copy of a collapsed row (null while none is set)."""
     n = F.col("_nb") + F.col("_n") * copy
     v = F.col("_vb") + F.coalesce(F.col("_v"), F.lit(0)) * copy
@@ -248,7 +248,7 @@ def running_totals(
     """
     collapsed = collapsed_totals(df, key=key, value=value, order=order, bucket=bucket, first_of=first_of)
     expanded = expand_copies(collapsed)
-    return expanded.select(*df.columns, "_bucket", _total_at(F.col("_pos")).alias("_total"), "_first", "_pos")
+    return expanded.select(*df.columns, "_bucket", total_at(F.col("_pos")).alias("_total"), "_first", "_pos")
 
 
 def copy_leaders(collapsed: DataFrame, *, key: str, seq: str) -> DataFrame:
@@ -272,7 +272,7 @@ def copy_leaders(collapsed: DataFrame, *, key: str, seq: str) -> DataFrame:
         )
 
     rising = F.col("_v") > 0
-    best_of_row = F.when(rising, _total_at(F.col("_copies"))).otherwise(_total_at(F.lit(1)))
+    best_of_row = F.when(rising, total_at(F.col("_copies"))).otherwise(total_at(F.lit(1)))
     per_bucket = collapsed.groupBy("_bucket").agg(F.max(cand(best_of_row)).alias("_bm"))
     carried = per_bucket.select(
         F.col("_bucket").alias("_cb"),
@@ -284,8 +284,8 @@ def copy_leaders(collapsed: DataFrame, *, key: str, seq: str) -> DataFrame:
     )
     ahead = joined.select(*collapsed.columns, F.greatest(F.col("_carry"), before).alias("_lead_before"))
     expanded = expand_copies(ahead)
-    total = _total_at(F.col("_pos"))
-    best_so_far = F.when(rising, total).otherwise(_total_at(F.lit(1)))
+    total = total_at(F.col("_pos"))
+    best_so_far = F.when(rising, total).otherwise(total_at(F.lit(1)))
     return expanded.select(
         *[c for c in collapsed.columns],
         "_pos",

@@ -8,6 +8,8 @@ session names none.
 
 from __future__ import annotations
 
+import hashlib
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,9 +24,13 @@ def _join(root: str, *parts: str) -> str:
 def warehouse_root(spark: SparkSession) -> str:
     """Folder that holds the report targets and sinks."""
     root = spark.conf.get(WAREHOUSE_CONF, None)
-    if not root:
-        root = _join(spark.conf.get("spark.sql.warehouse.dir"), "campuslens")
-    return root
+    if root:
+        return root
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    unset = warehouse.removeprefix("file:").rstrip("/") == os.path.join(os.getcwd(), "spark-warehouse")
+    if unset and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"executors do not share {warehouse}; set {WAREHOUSE_CONF} or spark.sql.warehouse.dir")
+    return _join(warehouse, "campuslens")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -41,3 +47,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return _join(checkpoint_root(spark), "campuslens-runs", f"{job}-{uuid.uuid4().hex}")
+
+
+def stream_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder that ``job`` keeps for ``source``, the same in every run, so that it can resume.
+
+    It holds the checkpoint, the state and the output together. A source that is one file cannot
+    grow; when it has been written anew it counts as another source.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    identity = str(fs.makeQualified(path))
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        status = fs.getFileStatus(path)
+        identity += f" {status.getLen()} {status.getModificationTime()}"
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or warehouse_root(spark)
+    return _join(root, "campuslens-streams", f"{job}-{hashlib.sha256(identity.encode()).hexdigest()[:16]}")

@@ -1,37 +1,36 @@
 """Event-time sessions over an endless feed, with a side output for rows that come too late.
 
-Each key's state holds only its open sessions. Rows are sessionised per batch with vectorised
-pandas code and merged into the open sessions; an event-time timer at the earliest session
-end closes every session the watermark has passed, and emits it. A row whose event time is
-behind the watermark when it arrives cannot join an emitted session any more, so instead of
-being dropped silently it goes to the side output, as does a row without event time.
-
-Sessions follow the bounded jobs: rows more than ``gap`` apart start a new session; exactly
-``gap`` apart stay together; a session ends ``gap`` after its last row.
+The watermark trails the largest event time of earlier batches by a fixed delay. A row behind it
+cannot join a session that was emitted already, so it goes to the side output, as does a row without
+event time. A session is emitted once the watermark has passed its end.
+
+Each batch runs the range-split batch operator on its own rows and those of the sessions still
+open, so a busy key is spread over tasks. No new row can come between the rows of an open session that
+lie behind the watermark, so these are folded into one; the state holds little more than the rows
+within the delay.
+
+Sessions follow the bounded jobs: rows more than the gap apart start a new session; exactly the
+gap apart stay together; a session ends one gap after its last row.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from campuslens import schemas
-from campuslens._shipping import ship_by_value
-from campuslens.operators.sessions import gap_micros
-from campuslens.session import ROCKSDB_STATE_STORE
+from campuslens.operators.sessions import gap_micros, session_rows
+from campuslens.plans.feed import SESSION_GAP_SECONDS
 from campuslens.sources.files import table_path
-from campuslens.sources.workspace import run_folder
+from campuslens.sources.workspace import stream_folder
+from campuslens.streaming.batches import BatchState, drain, read_batches, write_batch
 from campuslens.streaming.sources import file_stream
 
-ship_by_value(__name__)
-
 SESSION = "session"  # a closed session
 LATE = "late"  # a row behind the watermark
 UNTIMED = "untimed"  # a row without event time
+DELAY_SECONDS = 600.0
 
 OUTPUT_SCHEMA = T.StructType(
     [
@@ -44,185 +43,83 @@ OUTPUT_SCHEMA = T.StructType(
         T.StructField("ts", T.TimestampType()),
     ]
 )
-_OPEN = "start long, last long, id long, total long, counted long"
-
-
-def _micros(values: pd.Series) -> np.ndarray:
-    stamps = pd.to_datetime(values, utc=True)
-    return (stamps - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)
-
-
-def _times(us) -> pd.Series:
-    return pd.to_datetime(pd.Series(us, dtype="float64"), unit="us", utc=True)
-
-
-def merge_sessions(sessions: list[tuple], gap: int) -> list[tuple]:
-    """Merge (start, last, id, total, counted) sessions that lie at most ``gap`` apart."""
-    merged: list[list] = []
-    for start, last, ident, total, counted in sorted(sessions):
-        if merged and start - merged[-1][1] <= gap:
-            cur = merged[-1]
-            cur[1] = max(cur[1], last)
-            cur[2] = min(cur[2], ident)
-            cur[3] += total
-            cur[4] += counted
-        else:
-            merged.append([start, last, ident, total, counted])
-    return [tuple(m) for m in merged]
-
-
-def batch_sessions(us: np.ndarray, ids: np.ndarray, ages: pd.Series, gap: int) -> list[tuple]:
-    """Sessions of one batch of a key's timed rows, found with array operations."""
-    order = np.argsort(us, kind="stable")
-    us, ids = us[order], ids[order]
-    ages = ages.iloc[order]
-    counted = ages.notna().to_numpy().astype("int64")
-    values = ages.fillna(0).astype("int64").to_numpy()
-    starts = np.concatenate([[True], np.diff(us) > gap])
-    group = np.cumsum(starts) - 1
-    n = group[-1] + 1
-    first = us[starts]
-    last = np.zeros(n, dtype="int64")
-    np.maximum.at(last, group, us)
-    low = np.full(n, np.iinfo("int64").max)
-    np.minimum.at(low, group, ids)
-    total = np.bincount(group, weights=values, minlength=n).astype("int64")
-    count = np.bincount(group, weights=counted, minlength=n).astype("int64")
-    return [(int(first[i]), int(last[i]), int(low[i]), int(total[i]), int(count[i])) for i in range(n)]
-
-
-class OpenSessions(StatefulProcessor):
-    """Per key: keep open sessions, emit closed ones, route late rows aside."""
-
-    def __init__(self, gap_seconds: float):
-        self.gap = gap_micros(gap_seconds)
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.open = handle.getListState("open", _OPEN)
-
-    def _load(self) -> list[tuple]:
-        return [tuple(r) for r in self.open.get()] if self.open.exists() else []
-
-    def _store(self, sessions: list[tuple]) -> None:
-        for timer in self.handle.listTimers():
-            self.handle.deleteTimer(timer)
-        if sessions:
-            self.open.put([tuple(int(v) for v in s) for s in sessions])
-            earliest_end = min(last for _, last, *_ in sessions) + self.gap
-            self.handle.registerTimer(-(-earliest_end // 1000))
-        else:
-            self.open.clear()
-
-    def _emit(self, key, sessions: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame(
-            {
-                "kind": [SESSION] * len(sessions),
-                "id": [s[2] for s in sessions],
-                "name": [key[0]] * len(sessions),
-                "age": pd.array([s[3] if s[4] else None for s in sessions], dtype="Int64"),
-                "session_start": _times([s[0] for s in sessions]),
-                "session_end": _times([s[1] + self.gap for s in sessions]),
-                "ts": _times([None] * len(sessions)),
-            }
+# Rows of sessions: ``ts`` is the last event time folded into the row, ``start`` the first.
+OPEN_ROWS = "name string, ts timestamp, start long, id long, total long, counted long, closed boolean"
+
+
+class EndlessSessions:
+    """``foreachBatch`` handler that emits closed sessions and sets late rows aside."""
+
+    def __init__(self, folder: str, gap_seconds: float = SESSION_GAP_SECONDS, delay_seconds: float = DELAY_SECONDS):
+        self.gap_seconds = gap_seconds
+        self.delay = gap_micros(delay_seconds)
+        self.sink = f"{folder}/sink"
+        self.rows = BatchState(f"{folder}/open", OPEN_ROWS)
+        self.high = BatchState(f"{folder}/high", "high long")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        gap = gap_micros(self.gap_seconds)
+        earlier = self.high.before(spark, batch_id)
+        before = earlier.first().high if earlier is not None else None
+        newest = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
+        high = max((h for h in (before, newest) if h is not None), default=None)
+        time = F.unix_micros("ts")
+        late = F.lit(False) if before is None else F.coalesce(time < before - self.delay, F.lit(False))
+
+        pending = batch.where(F.col("ts").isNotNull() & ~late).select(
+            "name",
+            "ts",
+            time.alias("start"),
+            "id",
+            F.coalesce(F.col("age").cast("bigint"), F.lit(0)).alias("total"),
+            F.col("age").isNotNull().cast("bigint").alias("counted"),
         )
-
-    def handleInputRows(self, key, rows, timerValues):
-        watermark = timerValues.getCurrentWatermarkInMs() * 1000
-        sessions = self._load()
-        for pdf in rows:
-            timed = pdf["ts"].notna()
-            us = np.zeros(len(pdf), dtype="int64")
-            if timed.any():
-                us[timed.to_numpy()] = _micros(pdf.loc[timed, "ts"]).to_numpy()
-            late = timed.to_numpy() & (us < watermark) & (watermark > 0)
-            aside = ~timed.to_numpy() | late
-            if aside.any():
-                out = pdf[aside]
-                yield pd.DataFrame(
-                    {
-                        "kind": np.where(out["ts"].notna(), LATE, UNTIMED),
-                        "id": out["id"].to_numpy(),
-                        "name": out["name"].to_numpy(),
-                        "age": out["age"].astype("Int64").to_numpy(),
-                        "session_start": _times([None] * len(out)),
-                        "session_end": _times([None] * len(out)),
-                        "ts": pd.to_datetime(out["ts"], utc=True).to_numpy(),
-                    }
-                )
-            keep = ~aside
-            if keep.any():
-                sessions = merge_sessions(
-                    sessions + batch_sessions(us[keep], pdf["id"].to_numpy()[keep], pdf["age"][keep], self.gap),
-                    self.gap,
-                )
-        self._store(sessions)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        watermark = timerValues.getCurrentWatermarkInMs() * 1000
-        sessions = self._load()
-        closed = [s for s in sessions if s[1] + self.gap < watermark]
-        self._store([s for s in sessions if s[1] + self.gap >= watermark])
-        if closed:
-            yield self._emit(key, closed)
-
-    def close(self) -> None:
-        pass
-
-
-def endless_sessions(feed: DataFrame, *, gap_seconds: float = 2.0, delay: str = "10 minutes") -> DataFrame:
-    """Closed sessions and set-aside rows of a feed stream, told apart by ``kind``.
-
-    Needs the RocksDB state store.
-    """
-    watermarked = feed.withWatermark("ts", delay)
-    # The processor gets the event time as a new expression, without the watermark marker.
-    # Spark would otherwise drop rows behind the previous batch's watermark before they
-    # reach the processor, and those rows would vanish instead of reaching the side output.
-    # The watermark itself is still tracked upstream and drives the timers.
-    unmarked = watermarked.select("id", "name", "age", F.timestamp_micros(F.unix_micros("ts")).alias("ts"))
-    return unmarked.groupBy("name").transformWithStateInPandas(
-        OpenSessions(gap_seconds), OUTPUT_SCHEMA, "Append", "EventTime"
-    )
-
-
-def run_endless_sessions(
-    feed: DataFrame,
-    sink: str,
-    checkpoint: str,
-    *,
-    gap_seconds: float = 2.0,
-    delay: str = "10 minutes",
-    available_now: bool = True,
-):
-    """Append closed sessions to ``sink/kind=session`` and set-aside rows to the other kinds.
-
-    With ``available_now`` the query stops once the present input is processed, leaving the
-    sessions the watermark has not passed open in its state for the next run.
-    """
-    spark = feed.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_STATE_STORE:
-        raise ValueError("endless sessions keep their state in RocksDB; set spark.sql.streaming.stateStore.providerClass")
-    writer = (
-        endless_sessions(feed, gap_seconds=gap_seconds, delay=delay)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .partitionBy("kind")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return None
-    return writer.start()
+        if batch_id:
+            kept = self.rows.before(spark, batch_id).where("not closed").drop("closed")
+            pending = pending.unionByName(kept)
+        rows = session_rows(pending, gap_seconds=self.gap_seconds, tie_break=("id", "start", "total", "counted"))
+        watermark = F.lit(None if high is None else high - self.delay).cast("bigint")
+        folded = rows.groupBy("_k", "_start", F.when(F.col("_t") >= watermark, F.col("_t")).alias("_at")).agg(
+            F.max("ts").alias("ts"),
+            F.min("start").alias("start"),
+            F.min("id").alias("id"),
+            F.sum(F.col("total") * F.col("_copies")).alias("total"),
+            F.sum(F.col("counted") * F.col("_copies")).alias("counted"),
+        )
+        # The last row of a session behind the watermark by more than the gap is its only one left.
+        closed = F.coalesce(F.unix_micros("ts") + gap < watermark, F.lit(False))
+        state = folded.select(F.col("_k.k").alias("name"), "ts", "start", "id", "total", "counted", closed.alias("closed"))
+        self.rows.store(state, batch_id)
+
+        done = self.rows.after(spark, batch_id).where("closed").select(
+            F.lit(SESSION).alias("kind"),
+            "id",
+            "name",
+            F.when(F.col("counted") > 0, F.col("total")).alias("age"),
+            F.timestamp_micros("start").alias("session_start"),
+            F.timestamp_micros(F.unix_micros("ts") + gap).alias("session_end"),
+            F.lit(None).cast("timestamp").alias("ts"),
+        )
+        aside = batch.where(F.col("ts").isNull() | late).select(
+            F.when(F.col("ts").isNull(), UNTIMED).otherwise(LATE).alias("kind"),
+            "id",
+            "name",
+            F.col("age").cast("bigint").alias("age"),
+            F.lit(None).cast("timestamp").alias("session_start"),
+            F.lit(None).cast("timestamp").alias("session_end"),
+            "ts",
+        )
+        write_batch(done.unionByName(aside), self.sink, batch_id)
+        self.high.store(spark.createDataFrame([(high,)], "high long").coalesce(1), batch_id)
 
 
 def stream_session_sum_endless_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions over the feed as an endless stream with a 10-minute watermark delay: closed
-    sessions and set-aside rows."""
-    run = run_folder(spark, "stream_session_sum_endless")
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
-    feed = file_stream(spark, table_path(data_dir, schemas.FEED_TABLE), schemas.FEED_SCHEMA)
-    run_endless_sessions(feed, f"{run}/sink", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/sink").select(*OUTPUT_SCHEMA.names)
+    sessions and set-aside rows. Sessions that the watermark has not passed stay open for the
+    next run."""
+    source = table_path(data_dir, schemas.FEED_TABLE)
+    folder = stream_folder(spark, "endless-sessions", source)
+    handler = EndlessSessions(folder)
+    drain(file_stream(spark, source, schemas.FEED_SCHEMA), handler, f"{folder}/checkpoint")
+    return read_batches(spark, handler.sink, OUTPUT_SCHEMA)

@@ -1,217 +1,152 @@
 """The feed operators over a stream of files.
 
-* Running sums keep one small state per key (first id, total, non-null count, rows seen) in
-  ``applyInPandasWithState``; totals are never reset or expired. Each batch's rows of a key
-  are sorted by id before they are added, so the output equals the batch job whenever files
-  arrive in id order, however they are cut into batches.
-* The running leader needs a second stateful step, which Spark does not allow in the same
-  query, so it runs in ``foreachBatch``: each batch's leaders are computed with the bucketed
-  batch operator, seeded with the leader stored by the previous batch. Output and leader are
-  stored under the batch id, so a replayed batch rewrites its own output instead of adding to
-  it.
-* Sessions use ``session_window`` in a streaming aggregation; sessions that span batches
-  merge in the state store. Bounded runs use ``complete`` mode and no watermark, so no row is
-  too late.
+* Running sums, running leaders and verdict changes run the batch operators of
+  ``operators.running`` on every micro-batch. These cut the rows into ranges, so a key that holds
+  most rows is still spread over all tasks. One small row per key carries its totals from batch to
+  batch, and one row carries the leader. Totals are never reset or expired.
+* Sessions need all their rows, and no row counts as too late. The stream lands new rows, each once,
+  and the batch operator finds the sessions when the input is drained.
 * Deduplication remembers every delivered id in the state store.
+
+Rows are taken batch after batch, by id within a batch, so the output equals the batch job
+whenever files arrive in id order, however they are cut into batches.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from campuslens import schemas
-from campuslens._shipping import ship_by_value
-from campuslens.operators import running
-from campuslens.operators.sessions import gap_micros, half
+from campuslens.functions.arithmetic import truncated_div
+from campuslens.functions.labels import pass_label
+from campuslens.operators import running, sessions
 from campuslens.plans.feed import HALF_SESSION_GAP_SECONDS, LEADER_THRESHOLD, SESSION_GAP_SECONDS
 from campuslens.sources.files import table_path
-from campuslens.sources.targets import path_exists, replace_table
-from campuslens.sources.workspace import run_folder
+from campuslens.sources.targets import materialize
+from campuslens.sources.workspace import run_folder, stream_folder
+from campuslens.streaming.batches import BatchState, drain, read_batches, write_batch
 from campuslens.streaming.sources import file_stream
 
-ship_by_value(__name__)
-
-RUNNING_OUTPUT = "seq long, id long, name string, age long, _n long"
-RUNNING_STATE = "first_id long, total long, nonnull long, seen long"
-LEADER_SCHEMA = T.StructType(
-    [
-        T.StructField("age", T.LongType()),
-        T.StructField("_negseq", T.LongType()),
-        T.StructField("id", T.LongType()),
-        T.StructField("name", T.StringType()),
-    ]
-)
+RUNNING_OUTPUT = "seq long, id long, name string, age long"
+SINK_OUTPUT = "id long, name string, age long"
+VERDICT_OUTPUT = "id long, stdid long, previous string, verdict string, mean int"
+LEADER_STATE = "id long, name string, age long"
+LONGEST = (1 << 63) - 1
 
 
-def _running_step(key, batches, state):
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("id", kind="stable")
-    if state.exists:
-        first, total, nonnull, seen = state.get
-    else:
-        first, total, nonnull, seen = None, 0, 0, 0
-    ages = pdf["age"]
-    sums = ages.fillna(0).astype("int64").cumsum().to_numpy() + total
-    counts = ages.notna().astype("int64").cumsum().to_numpy() + nonnull
-    low = int(pdf["id"].min())
-    first = low if first is None else min(int(first), low)
-    state.update((first, int(sums[-1]), int(counts[-1]), int(seen + len(pdf))))
-    totals = pd.Series(sums, dtype="Int64")
-    totals[counts == 0] = pd.NA
-    yield pd.DataFrame(
-        {
-            "seq": pdf["id"].to_numpy(),
-            "id": np.full(len(pdf), first, dtype="int64"),
-            "name": [key[0]] * len(pdf),
-            "age": totals,
-            "_n": np.arange(seen + 1, seen + len(pdf) + 1, dtype="int64"),
-        }
-    )
+class RunningTotals:
+    """Collapsed running totals of each batch, continuing from the totals of earlier batches."""
 
+    def __init__(self, folder: str, key: str, value: str, key_type: str):
+        self.key, self.value = key, value
+        self.state = BatchState(f"{folder}/totals", f"_k struct<k:{key_type}>, _s long, _c long, _f long")
 
-def running_sum_stream(feed: DataFrame) -> DataFrame:
-    """Per input row: ``seq``, the key's first id, the key and its total so far (and ``_n``,
-    the row's position within its key, which orders copies of one reading)."""
-    return feed.select("id", "name", "age").groupBy("name").applyInPandasWithState(
-        _running_step, RUNNING_OUTPUT, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    def of(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """``collapsed_totals`` of the batch's ``id``, key and value."""
+        rows = batch.select("id", self.key, self.value)
+        carried = self.state.before(batch.sparkSession, batch_id)
+        buckets = running.plan_buckets(rows, F.col("id"))
+        return running.collapsed_totals(
+            rows, key=self.key, value=self.value, order=["id"], bucket=buckets.of(F.col("id")), carried=carried
+        )
 
+    def carry_on(self, batch: DataFrame, batch_id: int) -> None:
+        carried = self.state.before(batch.sparkSession, batch_id)
+        self.state.store(running.key_totals(batch, key=self.key, value=self.value, carried=carried), batch_id)
 
-def _seed_struct(row) -> F.Column:
-    return F.struct(
-        F.lit(row["age"]).cast("bigint").alias("age"),
-        F.lit(row["_negseq"]).cast("bigint").alias("_negseq"),
-        F.lit(row["id"]).cast("bigint").alias("id"),
-        F.lit(row["name"]).cast("string").alias("name"),
-    )
 
+class RunningSums:
+    """``foreachBatch`` handler: one output row per input row with its name's total so far."""
 
-def leaders_for_batch(sums: DataFrame, seed) -> DataFrame:
-    """Leaders of one batch of running sums, continuing from ``seed`` (a row or None)."""
-    totals = sums.select(
-        "seq", "name", F.col("id").alias("_first"), F.col("age").alias("_total"), F.col("_n").alias("_pos")
-    )
-    buckets = running.plan_buckets(totals, F.col("seq"))
-    totals = totals.withColumn("_bucket", buckets.of(F.col("seq")))
-    led = running.running_leaders(totals, key="name", seq="seq", buckets=buckets)
-    if seed is not None:
-        led = led.withColumn("_leader", F.greatest(F.col("_leader"), _seed_struct(seed)))
-    return led
+    def __init__(self, folder: str):
+        self.sums = f"{folder}/sums"
+        self.totals = RunningTotals(folder, "name", "age", "string")
 
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = running.expand_copies(self.totals.of(batch, batch_id))
+        out = rows.select(
+            F.col("id").alias("seq"),
+            F.col("_first").alias("id"),
+            "name",
+            running.total_at(F.col("_pos")).alias("age"),
+        )
+        write_batch(out, self.sums, batch_id)
+        self.totals.carry_on(batch, batch_id)
 
-class LeaderSink:
-    """``foreachBatch`` handler that turns running sums into leaders and stores them by batch."""
 
-    def __init__(self, output: str, state: str, threshold: int | None = None):
-        self.output = output
-        self.state = state
-        self.threshold = threshold
+class Leaders:
+    """``foreachBatch`` handler: the leader after each input row.
 
-    def seed(self, spark: SparkSession, batch_id: int):
-        path = f"{self.state}/batch={batch_id - 1}"
-        if batch_id == 0 or not path_exists(spark, path):
-            return None
-        rows = spark.read.schema(LEADER_SCHEMA).parquet(path).collect()
-        return rows[0] if rows else None
-
-    def __call__(self, sums: DataFrame, batch_id: int) -> None:
-        # The batch is read three times below; keeping it avoids running the stateful step
-        # again for each read. A lost cached block is recomputed from the same state version.
-        sums = sums.persist()
-        try:
-            self._write(sums, batch_id)
-        finally:
-            sums.unpersist()
-
-    def _write(self, sums: DataFrame, batch_id: int) -> None:
-        spark = sums.sparkSession
-        seed = self.seed(spark, batch_id)
-        led = leaders_for_batch(sums, seed)
-        leader = F.col("_leader")
-        out = led.select(
-            "seq",
-            leader.getField("id").alias("id"),
-            leader.getField("name").alias("name"),
-            leader.getField("age").alias("age"),
-        )
+    Leaders whose total exceeds ``threshold`` also go to the feed sink, without ``seq``.
+    """
+
+    def __init__(self, folder: str, threshold: int | None = None):
+        self.leaders = f"{folder}/leaders"
+        self.sink = f"{folder}/{schemas.FEED_SINK_TABLE}"
+        self.threshold = threshold
+        self.totals = RunningTotals(folder, "name", "age", "string")
+        self.last = BatchState(f"{folder}/leader", LEADER_STATE)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        last = self.last.before(spark, batch_id)
+        held = last.first() if last is not None else None
+        led = running.copy_leaders(self.totals.of(batch, batch_id), key="name", seq="id")
+        leader = F.col("_leader") if held is None else F.greatest("_leader", _held_leader(held))
+        out = led.select(F.col("id").alias("seq"), leader.alias("_l")).select("seq", "_l.id", "_l.name", "_l.age")
+        write_batch(out, self.leaders, batch_id)
+
+        written = spark.read.schema(RUNNING_OUTPUT).parquet(f"{self.leaders}/batch={batch_id}")
         if self.threshold is not None:
-            out = out.where(F.col("age") > self.threshold)
-        out.write.mode("overwrite").parquet(f"{self.output}/batch={batch_id}")
-        # Every row's leader already includes the seed, so the batch's best is never below it;
-        # an empty batch carries the seed forward unchanged.
-        best = led.agg(F.max("_leader").alias("b")).first()["b"]
-        if best is None:
-            best = seed
-        rows = [] if best is None else [tuple(best)]
-        spark.createDataFrame(rows, LEADER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            f"{self.state}/batch={batch_id}"
-        )
+            write_batch(written.where(F.col("age") > self.threshold).drop("seq"), self.sink, batch_id)
+        # A leader's total never falls, so the largest one belongs to the last leader.
+        best = written.where("age is not null").agg(F.max(F.struct("age", "id", "name")).alias("b")).select("b.*").first()
+        best = held if best.age is None else best
+        rows = [] if best is None else [(best.id, best.name, best.age)]
+        self.last.store(spark.createDataFrame(rows, LEADER_STATE).coalesce(1), batch_id)
+        self.totals.carry_on(batch, batch_id)
 
 
-def run_running_sum(feed: DataFrame, sink: str, checkpoint: str) -> None:
-    """Append per-record running totals to the Parquet folder ``sink`` until drained."""
-    query = (
-        running_sum_stream(feed)
-        .drop("_n")
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def run_running_leader(feed: DataFrame, sink: str, state: str, checkpoint: str, threshold: int | None = None) -> None:
-    """Write per-record leaders (above ``threshold`` when given) under ``sink`` by batch id."""
-    query = (
-        running_sum_stream(feed)
-        .writeStream.outputMode("append")
-        .foreachBatch(LeaderSink(sink, state, threshold))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+def _held_leader(row) -> Column:
+    """The leader of earlier batches as ``copy_leaders`` ranks it; it wins every tie."""
+    return F.struct(
+        F.lit(row.age).cast("bigint").alias("age"),
+        F.lit(LONGEST).alias("_negseq"),
+        F.lit(row.id).cast("bigint").alias("id"),
+        F.lit(row.name).cast("string").alias("name"),
     )
-    query.awaitTermination()
 
 
-def read_batches(spark: SparkSession, sink: str, columns: list[str]) -> DataFrame:
-    """Everything written under ``sink`` by ``LeaderSink``, without the batch folder column."""
-    return spark.read.parquet(sink).select(*columns)
+class VerdictChanges:
+    """``foreachBatch`` handler: exam rows after which a student passes or fails anew."""
 
+    def __init__(self, folder: str):
+        self.alerts = f"{folder}/alerts"
+        self.totals = RunningTotals(folder, "stdid", "score", "bigint")
 
-def sessions_stream(feed: DataFrame, gap_seconds: float, finish=None) -> DataFrame:
-    """Per key and event-time session: smallest id, key, summed readings and bounds."""
-    window = F.session_window(F.col("ts"), f"{gap_micros(gap_seconds)} microseconds")
-    g = feed.groupBy(F.col("name"), window.alias("_s")).agg(
-        F.min("id").alias("id"), F.sum("age").cast("bigint").alias("_sum")
-    )
-    total = F.col("_sum") if finish is None else finish(F.col("_sum"))
-    return g.select(
-        "id",
-        "name",
-        total.cast("bigint").alias("age"),
-        F.col("_s.start").alias("session_start"),
-        F.col("_s.end").alias("session_end"),
-    )
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.where(F.col("stdid").isNotNull())
+        rows = self.totals.of(batch, batch_id)
+        before = F.when(F.col("_nb") > 0, truncated_div(F.col("_vb"), F.col("_nb")))
+        count = F.col("_nb") + F.col("_n")
+        after = F.when(count > 0, truncated_div(F.col("_vb") + F.coalesce("_v", F.lit(0)), count))
+        changes = rows.select(
+            "id",
+            "stdid",
+            pass_label(before).alias("previous"),
+            pass_label(after).alias("verdict"),
+            after.cast("int").alias("mean"),
+        ).where(~F.col("previous").eqNullSafe(F.col("verdict")))
+        write_batch(changes, self.alerts, batch_id)
+        self.totals.carry_on(batch, batch_id)
 
 
-def run_sessions(feed: DataFrame, target: str, checkpoint: str, gap_seconds: float, finish=None) -> None:
-    """Drain the feed and replace ``target`` with every session (``complete`` mode)."""
-    query = (
-        sessions_stream(feed, gap_seconds, finish)
-        .writeStream.outputMode("complete")
-        .foreachBatch(lambda batch, batch_id: replace_table(batch, target))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+def drained_sessions(feed: DataFrame, folder: str, gap_seconds: float, finish=None) -> DataFrame:
+    """Land the feed's new rows under ``folder``, then find the sessions of all rows landed so far."""
+    drain(feed, lambda batch, batch_id: write_batch(batch, f"{folder}/rows", batch_id), f"{folder}/checkpoint")
+    landed = read_batches(feed.sparkSession, f"{folder}/rows", schemas.FEED_SCHEMA)
+    return sessions.session_aggregate(landed, gap_seconds=gap_seconds, finish=finish)
 
 
 def dedup_stream(feed: DataFrame, *, within: str | None = None) -> DataFrame:
@@ -232,67 +167,83 @@ def dedup_stream(feed: DataFrame, *, within: str | None = None) -> DataFrame:
 
 def run_dedup(feed: DataFrame, sink: str, checkpoint: str, *, within: str | None = None) -> None:
     """Pass each reading id on once, remembering delivered ids across batches and restarts."""
-    query = (
-        dedup_stream(feed, within=within)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    drain(dedup_stream(feed, within=within), lambda batch, batch_id: write_batch(batch, sink, batch_id), checkpoint)
 
 
 # ---------------------------------------------------------------------------------------------
-# Jobs over a data folder: each run drains the feed file into a fresh run folder.
+# Jobs over a data folder: each run takes the files that are new since the last one, and returns
+# the result over all files so far.
 
 
-def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_stream(spark, table_path(data_dir, schemas.FEED_TABLE), schemas.FEED_SCHEMA)
+def _feed_stream(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, str]:
+    source = table_path(data_dir, schemas.FEED_TABLE)
+    return file_stream(spark, source, schemas.FEED_SCHEMA), stream_folder(spark, job, source)
 
 
 def stream_running_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals per name over the feed read as a stream, one output per input row."""
-    run = run_folder(spark, "stream_running_sum")
-    run_running_sum(_feed_stream(spark, data_dir), f"{run}/sink", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/sink").select("seq", "id", "name", "age")
+    stream, folder = _feed_stream(spark, data_dir, "running-sum")
+    handler = RunningSums(folder)
+    drain(stream, handler, f"{folder}/checkpoint")
+    return read_batches(spark, handler.sums, RUNNING_OUTPUT)
 
 
 def stream_running_leader_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running leaders over the feed read as a stream, carried across batches."""
-    run = run_folder(spark, "stream_running_leader")
-    run_running_leader(_feed_stream(spark, data_dir), f"{run}/sink", f"{run}/leader", f"{run}/checkpoint")
-    return read_batches(spark, f"{run}/sink", ["seq", "id", "name", "age"])
+    stream, folder = _feed_stream(spark, data_dir, "running-leader")
+    handler = Leaders(folder)
+    drain(stream, handler, f"{folder}/checkpoint")
+    return read_batches(spark, handler.leaders, RUNNING_OUTPUT)
 
 
 def stream_leader_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leader feed over the feed read as a stream, appended batch by batch."""
-    run = run_folder(spark, "stream_leader_feed")
-    run_running_leader(
-        _feed_stream(spark, data_dir), f"{run}/sink", f"{run}/leader", f"{run}/checkpoint", threshold=LEADER_THRESHOLD
-    )
-    return read_batches(spark, f"{run}/sink", ["seq", "id", "name", "age"])
+    """The leader feed over the feed read as a stream, which also fills the stream's feed sink."""
+    stream, folder = _feed_stream(spark, data_dir, "leader-feed")
+    handler = Leaders(folder, LEADER_THRESHOLD)
+    drain(stream, handler, f"{folder}/checkpoint")
+    return read_batches(spark, handler.leaders, RUNNING_OUTPUT).where(F.col("age") > LEADER_THRESHOLD)
 
 
 def stream_session_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """2-second sessions over the feed read as a stream, emitted once the input is drained."""
-    run = run_folder(spark, "stream_session_sum")
-    run_sessions(_feed_stream(spark, data_dir), f"{run}/sessions", f"{run}/checkpoint", SESSION_GAP_SECONDS)
-    return spark.read.parquet(f"{run}/sessions")
+    stream, folder = _feed_stream(spark, data_dir, "session-sum")
+    return materialize(drained_sessions(stream, folder, SESSION_GAP_SECONDS), run_folder(spark, "session-sum"))
 
 
 def stream_session_half_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """3-second half-sum sessions over the feed read as a stream, emitted once drained."""
-    run = run_folder(spark, "stream_session_half_sum")
-    run_sessions(
-        _feed_stream(spark, data_dir), f"{run}/sessions", f"{run}/checkpoint", HALF_SESSION_GAP_SECONDS, finish=half
-    )
-    return spark.read.parquet(f"{run}/sessions")
+    stream, folder = _feed_stream(spark, data_dir, "session-half-sum")
+    found = drained_sessions(stream, folder, HALF_SESSION_GAP_SECONDS, finish=sessions.half)
+    return materialize(found, run_folder(spark, "session-half-sum"))
 
 
 def stream_feed_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed read as a stream with each reading id passed on once."""
-    run = run_folder(spark, "stream_feed_dedup")
-    run_dedup(_feed_stream(spark, data_dir), f"{run}/sink", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/sink").select("id", "name", "age", "ts")
+    stream, folder = _feed_stream(spark, data_dir, "feed-dedup")
+    run_dedup(stream, f"{folder}/sink", f"{folder}/checkpoint")
+    return read_batches(spark, f"{folder}/sink", schemas.FEED_SCHEMA)
+
+
+def stream_verdict_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exam row that turns its student's verdict, for advisers to act on while marks come in."""
+    source = table_path(data_dir, schemas.EXAM_TABLE)
+    folder = stream_folder(spark, "verdict-changes", source)
+    handler = VerdictChanges(folder)
+    drain(file_stream(spark, source, schemas.EXAM_SCHEMA, non_null=("id",)), handler, f"{folder}/checkpoint")
+    return read_batches(spark, handler.alerts, VERDICT_OUTPUT)
+
+
+VERDICT_CHANGES_SQL = """
+WITH running AS (
+  SELECT id, stdid, sum(score) OVER w AS total, count(score) OVER w AS n
+  FROM std_exam WHERE stdid IS NOT NULL
+  WINDOW w AS (PARTITION BY stdid ORDER BY id)
+), judged AS (
+  SELECT id, stdid, CASE WHEN n > 0 THEN trunc(total / n) END::INT AS mean FROM running
+), verdicts AS (
+  SELECT *, CASE WHEN mean >= 60 THEN 'Pass' WHEN mean < 60 THEN 'Fail' END AS verdict FROM judged
+), turns AS (
+  SELECT *, lag(verdict) OVER (PARTITION BY stdid ORDER BY id) AS previous FROM verdicts
+)
+SELECT id, stdid, previous, verdict, mean FROM turns WHERE verdict IS DISTINCT FROM previous
+"""

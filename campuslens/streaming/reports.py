@@ -17,8 +17,8 @@ from campuslens import schemas
 from campuslens.operators.surrogate import with_surrogate_ids
 from campuslens.plans.reports import academy_average, activity_alarm, exam_status
 from campuslens.sources.files import table_path
-from campuslens.sources.targets import replace_table
-from campuslens.sources.workspace import run_folder
+from campuslens.sources.targets import materialize, replace_table
+from campuslens.sources.workspace import run_folder, stream_folder
 from campuslens.streaming.sources import file_stream
 
 
@@ -37,8 +37,10 @@ def refresh_from_stream(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = with_surrogate_ids(batch, number_rows_by) if number_rows_by else batch
-        replace_table(out, target)
+        if number_rows_by:
+            # Numbering reads its rows twice; written first, the batch updates its state once.
+            batch = with_surrogate_ids(materialize(batch, run_folder(batch.sparkSession, "batch")), number_rows_by)
+        replace_table(batch, target)
 
     writer = report.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -49,11 +51,12 @@ def refresh_from_stream(
 
 def _drain(spark: SparkSession, job: str, report: Callable[[DataFrame], DataFrame], source: str,
            declared, target_table: str, number_rows_by: list[str] | None, columns: list[str]) -> DataFrame:
-    run = run_folder(spark, job)
-    target = f"{run}/{target_table}"
+    folder = stream_folder(spark, job, source)
+    target = f"{folder}/{target_table}"
     stream = file_stream(spark, source, declared, non_null=("id",))
-    refresh_from_stream(report(stream), target, f"{run}/checkpoint", number_rows_by=number_rows_by)
-    return spark.read.parquet(target).select(*columns)
+    refresh_from_stream(report(stream), target, f"{folder}/checkpoint", number_rows_by=number_rows_by)
+    # A later run replaces the target, so the caller gets rows of its own.
+    return materialize(spark.read.parquet(target).select(*columns), run_folder(spark, job))
 
 
 def stream_exam_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
