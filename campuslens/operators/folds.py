@@ -4,8 +4,9 @@ Declarative forms come first: ``keep_best_by_key`` expresses "keep one of two re
 preference" as a ``max`` over a struct, which Spark folds partially in every task.
 
 For functions written in Python, ``reduce_by_key`` and ``aggregate_by_key`` run as a tree:
-each task folds its own rows per key (``mapInPandas``), the partial results are shuffled by
-key, and a grouped ``applyInPandas`` merges them. A key therefore meets at most one partial
+each task folds its own rows per key, the partial results are shuffled by key, and a second
+step merges them. Rows pass through Arrow with their own types, so large integers next to nulls
+stay exact. A key therefore meets at most one partial
 per map task in the final step, however many rows it has: no group is ever collected whole.
 """
 
@@ -13,10 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+import functools
 import pickle
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,17 +40,21 @@ def keep_best_by_key(df: DataFrame, key: str, prefer: list[Column], columns: lis
     return g.select(*[F.col("_best").getField(c).alias(c) for c in columns])
 
 
+# Integer columns that hold nulls would otherwise reach pandas as floating point.
+EXACT_INTEGERS = {
+    pa.int8(): pd.Int8Dtype(),
+    pa.int16(): pd.Int16Dtype(),
+    pa.int32(): pd.Int32Dtype(),
+    pa.int64(): pd.Int64Dtype(),
+}
+
+
 def _key_value(v: Any) -> Any:
-    if v is None:
-        return None
-    if isinstance(v, float) and v != v:
-        return None
-    return v
+    return None if pd.isna(v) else v
 
 
-def _groups(pdf: pd.DataFrame, key: str):
-    for k, part in pdf.groupby(key, dropna=False, sort=False):
-        yield _key_value(k), part
+def _lower(a: Any, b: Any) -> Any:
+    return b if a is None else a if b is None else min(a, b)
 
 
 def reduce_by_key(
@@ -64,49 +71,40 @@ def reduce_by_key(
     ``order`` first so that each task holds a contiguous stretch and partials merge in order.
     The output has ``df``'s schema, one row per key.
     """
-    schema = df.schema
-    columns = df.columns
     # Each partial carries the smallest order value of the rows it folded, so the merge can
     # put partials in input order whatever ``fn`` returns in the order column.
-    partial_schema = T.StructType([*schema.fields, T.StructField("_seg", schema[order].dataType, True)])
+    partial_schema = T.StructType([*df.schema.fields, T.StructField("_seg", df.schema[order].dataType, True)])
     src = df if commutative else df.repartitionByRange(order)
-    src = src.sortWithinPartitions(order)
-
-    def fold(records):
-        acc = None
-        for rec in records:
-            acc = rec if acc is None else fn(acc, rec)
-        return acc
 
     def partial(batches):
         accs: dict = {}
         starts: dict = {}
-        for pdf in batches:
-            for k, part in _groups(pdf, key):
-                part = part.sort_values(order, kind="stable")
-                folded = fold(part[columns].to_dict("records"))
-                accs[k] = folded if k not in accs else fn(accs[k], folded)
-                starts.setdefault(k, part[order].iloc[0])
+        schema = None
+        for batch in batches:
+            schema = batch.schema
+            for row in batch.to_pylist():
+                k = row[key]
+                starts.setdefault(k, row[order])
+                accs[k] = fn(accs[k], row) if k in accs else row
         if accs:
-            out = pd.DataFrame([accs[k] for k in accs], columns=columns)
-            out["_seg"] = [starts[k] for k in accs]
-            yield out
-
-    partials = src.mapInPandas(partial, partial_schema)
+            rows = [{**acc, "_seg": starts[k]} for k, acc in accs.items()]
+            yield pa.RecordBatch.from_pylist(rows, schema.append(pa.field("_seg", schema.field(order).type)))
 
     def final(batches):
-        chunks = [pdf for pdf in batches if len(pdf)]
-        if not chunks:
-            return
-        merged = pd.concat(chunks, ignore_index=True)
-        out = [
-            fold(part.sort_values("_seg", kind="stable")[columns].to_dict("records"))
-            for _, part in _groups(merged, key)
-        ]
-        yield pd.DataFrame(out, columns=columns)
-
-    # At most one partial per map task and key reaches this step.
-    return partials.repartition(key).mapInPandas(final, schema)
+        groups: dict = {}
+        schema = None
+        for batch in batches:
+            schema = batch.schema
+            for row in batch.to_pylist():
+                groups.setdefault(row[key], []).append((row.pop("_seg"), row))
+        if groups:
+            # Nulls come first, as in the sort that ordered the rows.
+            parts = [sorted(g, key=lambda p: (p[0] is not None, p[0])) for g in groups.values()]
+            rows = [functools.reduce(fn, [row for _, row in part]) for part in parts]
+            yield pa.RecordBatch.from_pylist(rows, schema.remove(schema.get_field_index("_seg")))
+
+    # At most one partial per map task and key reaches the second step.
+    return src.sortWithinPartitions(order).mapInArrow(partial, partial_schema).repartition(key).mapInArrow(final, df.schema)
 
 
 @dataclass(frozen=True)
@@ -134,35 +132,25 @@ def aggregate_by_key(df: DataFrame, key: str, value: str, agg: KeyedAggregate, *
     and the order of merging does not matter when ``merge`` is associative and commutative.
     """
     key_type = df.schema[key].dataType
-    first_type = df.schema[first_of].dataType
-    partial_schema = T.StructType(
-        [
-            T.StructField(key, key_type, True),
-            T.StructField("_first", first_type, True),
-            T.StructField("_acc", T.BinaryType(), True),
-        ]
-    )
+    partial_schema = T.StructType([T.StructField(key, key_type, True), T.StructField("_acc", T.BinaryType(), True)])
     out_schema = T.StructType(
         [
-            T.StructField(first_of, first_type, True),
+            T.StructField(first_of, df.schema[first_of].dataType, True),
             T.StructField(key, key_type, True),
             T.StructField(value, agg.result_type, True),
         ]
     )
 
-    # Arrow hands nullable integers to pandas as float64; sums stay exact in nullable Int64.
-    integral = isinstance(df.schema[value].dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
-
     def partial(batches):
         accs: dict = {}
         firsts: dict = {}
-        for pdf in batches:
-            if integral:
-                pdf[value] = pdf[value].astype("Int64")
-            grouped = pdf.groupby(key, dropna=False, sort=False)
+        key_field = None
+        for batch in batches:
+            key_field = batch.schema.field(key)
+            grouped = batch.to_pandas(types_mapper=EXACT_INTEGERS.get).groupby(key, dropna=False, sort=False)
             for k, lo in grouped[first_of].min().items():
                 k = _key_value(k)
-                firsts[k] = lo if k not in firsts else min(firsts[k], lo)
+                firsts[k] = _lower(firsts.get(k), _key_value(lo))
             if isinstance(agg.add, str):
                 for k, part_acc in grouped[value].agg(agg.add).items():
                     k = _key_value(k)
@@ -172,33 +160,26 @@ def aggregate_by_key(df: DataFrame, key: str, value: str, agg: KeyedAggregate, *
                     k = _key_value(k)
                     accs[k] = agg.add(accs[k] if k in accs else agg.zero(), part[value])
         if accs:
-            yield pd.DataFrame(
-                {
-                    key: list(accs.keys()),
-                    "_first": [firsts[k] for k in accs],
-                    "_acc": [pickle.dumps(accs[k]) for k in accs],
-                }
-            )
+            blobs = [pickle.dumps((k, firsts[k], accs[k])) for k in accs]
+            keys = pa.array(list(accs), key_field.type)
+            yield pa.RecordBatch.from_arrays([keys, pa.array(blobs, pa.binary())], names=[key, "_acc"])
 
     def final(batches):
-        accs: dict = {}
-        firsts: dict = {}
+        merged: dict = {}
         for pdf in batches:
-            for k, lo, blob in zip(pdf[key], pdf["_first"], pdf["_acc"]):
-                k = _key_value(k)
-                acc = pickle.loads(blob)
-                accs[k] = acc if k not in accs else agg.merge(accs[k], acc)
-                firsts[k] = lo if k not in firsts else min(firsts[k], lo)
-        if accs:
-            yield pd.DataFrame(
-                {
-                    first_of: [firsts[k] for k in accs],
-                    key: list(accs.keys()),
-                    value: [agg.finish(accs[k]) for k in accs],
-                }
-            )
-
-    partials = df.select(key, value, first_of).mapInPandas(partial, partial_schema)
+            for k, lo, acc in map(pickle.loads, pdf["_acc"]):
+                if k in merged:
+                    acc, lo = agg.merge(merged[k][1], acc), _lower(merged[k][0], lo)
+                merged[k] = (lo, acc)
+        if merged:
+            columns = {
+                first_of: [lo for lo, _ in merged.values()],
+                key: list(merged),
+                value: [agg.finish(acc) for _, acc in merged.values()],
+            }
+            yield pd.DataFrame({name: pd.Series(values, dtype=object) for name, values in columns.items()})
+
+    partials = df.select(key, value, first_of).mapInArrow(partial, partial_schema)
     return partials.repartition(key).mapInPandas(final, out_schema)
 
 

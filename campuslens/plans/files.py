@@ -11,7 +11,7 @@ from campuslens.sources.files import read_activities, read_exams, read_feed, rea
 from campuslens.sources.query import query_scan
 from campuslens.sources.targets import write_lines
 
-FEED_QUERY = "select id, name, age from test_flink"
+FEED_QUERY = "select id, name, age from {test_flink}"
 FEED_QUERY_TYPES = T.StructType([schemas.FEED_SCHEMA[c] for c in ("id", "name", "age")])
 
 

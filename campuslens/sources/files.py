@@ -1,14 +1,17 @@
 """Parquet tables read under a declared schema.
 
-Columns are bound by name, never by position. Before any row is read, the files' own schema
+Columns are bound by name, never by position. Before any row is read, each file's own schema
 is checked against the declaration: a missing column or a column of another type fails the
-read. Extra columns are not returned. When the key column must never be null, a null key
+read and names the file. Extra columns are not returned. When the key column must never be null, a null key
 fails the job as soon as a task meets it; that check runs inside the scan's own stage and
 costs no extra pass over the data.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +19,9 @@ from pyspark.sql import types as T
 from campuslens import schemas
 
 
+FOOTERS_AT_ONCE = 32
+
+
 class SchemaMismatch(ValueError):
     """The files do not carry a declared column under its declared type."""
 
@@ -40,6 +46,18 @@ def check_schema(found: T.StructType, declared: T.StructType, where: str = "") -
         raise SchemaMismatch(f"{where}: " + "; ".join(problems))
 
 
+def check_files(spark: SparkSession, path: str, declared: T.StructType) -> None:
+    """Check the footer of every Parquet file at ``path``; a merged schema would hide a column
+    that only some files lack."""
+
+    def check(file: str) -> None:
+        check_schema(spark.read.parquet(file).schema, declared, where=file)
+
+    files = [unquote(f) for f in spark.read.schema(declared).parquet(path).inputFiles()]
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        list(pool.map(check, files))
+
+
 def read_declared(
     spark: SparkSession,
     path: str,
@@ -49,11 +67,9 @@ def read_declared(
 ) -> DataFrame:
     """Read Parquet at ``path`` under ``declared``, binding columns by name.
 
-    The files' footers are merged (a distributed job on large folders) and compared with the
-    declaration first. Columns named in ``non_null`` raise an error when a null shows up.
+    Every file is compared with the declaration first. Columns named in ``non_null`` raise an error when a null shows up.
     """
-    found = spark.read.option("mergeSchema", "true").parquet(path).schema
-    check_schema(found, declared, where=path)
+    check_files(spark, path, declared)
     return enforce_declared(spark.read.schema(declared).parquet(path), declared, non_null=non_null, where=path)
 
 

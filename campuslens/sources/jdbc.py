@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from campuslens.sources.targets import materialize, _remove_own
+from campuslens.sources.targets import ReplaceFailed, materialize, _remove_own
 
 
 @dataclass(frozen=True)
@@ -112,13 +112,19 @@ def refresh_table(df: DataFrame, conn: JdbcConnection, table: str, staging_root:
 
     The result is materialised under ``staging_root`` (shared storage) before the table is
     emptied, so a failed computation leaves the old rows. The table is truncated, not dropped,
-    so its keys, generated columns and grants stay. Only ``table`` is touched.
+    so its keys, generated columns and grants stay. Only ``table`` is touched. If the insert fails
+    after that, the result is kept and the error names its folder.
     """
     staging = f"{staging_root.rstrip('/')}/jdbc-refresh-{uuid.uuid4().hex}"
     try:
         staged = materialize(df, staging)
+    except BaseException:
+        _remove_own(df.sparkSession, staging)
+        raise
+    try:
         staged.write.format("jdbc").options(**conn.options()).option("dbtable", table).option(
             "truncate", "true"
         ).option("batchsize", str(batch_size)).mode("overwrite").save()
-    finally:
-        _remove_own(df.sparkSession, staging)
+    except Exception as err:
+        raise ReplaceFailed(f"filling {table} failed; the new result is kept at {staging}") from err
+    _remove_own(df.sparkSession, staging)

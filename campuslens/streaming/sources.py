@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from campuslens.sources.files import check_schema, enforce_declared
+from campuslens.sources.files import check_files, enforce_declared
 from campuslens.sources.targets import _hadoop_path
 
 DEFAULT_FILES_PER_TRIGGER = 1000
@@ -21,13 +21,14 @@ def file_stream(
 ) -> DataFrame:
     """A stream of the Parquet files at ``path`` (a folder, or one file) under ``declared``.
 
-    The files present at start are checked against the declaration. A single file is read
+    Each file present at start is checked against the declaration, so a run that drains its input
+    checks what it reads. A single file is read
     by streaming its folder with a filter on its name. Each micro-batch takes at most
     ``max_files_per_trigger`` files, so a large backlog drains in bounded batches.
     """
     fs, p = _hadoop_path(spark, path)
     if fs.exists(p):
-        check_schema(spark.read.option("mergeSchema", "true").parquet(path).schema, declared, where=path)
+        check_files(spark, path, declared)
     reader = spark.readStream.schema(declared)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

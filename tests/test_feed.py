@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -385,3 +386,12 @@ def test_ranges_keep_the_order_of_values(spark):
     rows = spark.createDataFrame([(v,) for v in (None, -9, 4, 5, 6, 11, 12, 99)], "v long")
     got = [r[0] for r in rows.select(Buckets((5, 6, 12)).of(F.col("v"))).collect()]
     assert got == [0, 0, 0, 1, 2, 2, 3, 3]
+
+
+def test_user_folds_keep_large_integers_next_to_nulls(spark):
+    big = 2**53 + 1
+    df = spark.createDataFrame([(1, "a", big), (2, "b", None), (3, None, 1)], "id long, name string, age long")
+    reduced = folds.reduce_by_key(df, "name", lambda a, b: b)
+    assert rows_of(reduced) == rows_of(df)
+    kept = folds.KeyedAggregate(zero=lambda: 0, add="max", merge=lambda a, b: b, finish=lambda v: None if v is pd.NA else int(v))
+    assert rows_of(folds.aggregate_by_key(df.coalesce(1), "name", "age", kept)) == rows_of(df)

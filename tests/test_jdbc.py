@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from types import SimpleNamespace
 
+import pytest
+
 from campuslens import schemas
 from campuslens.sources import jdbc
 
@@ -99,6 +101,15 @@ def test_append_inserts_without_truncating():
     assert writer.calls["dbtable"] == "test_flinksink" and "truncate" not in writer.calls and writer.calls["saved"]
 
 
+def test_a_failed_insert_keeps_the_computed_result(monkeypatch):
+    removed = []
+    monkeypatch.setattr(jdbc, "materialize", lambda df, folder: SimpleNamespace(write=None))
+    monkeypatch.setattr(jdbc, "_remove_own", lambda spark, path: removed.append(path))
+    with pytest.raises(jdbc.ReplaceFailed, match="kept at /shared/staging/jdbc-refresh-"):
+        jdbc.refresh_table(SimpleNamespace(sparkSession=None), CONN, "std_scorebar", "/shared/staging")
+    assert removed == []
+
+
 def test_refresh_materialises_before_truncating(monkeypatch):
     order = []
     writer = Recorder()

@@ -69,7 +69,7 @@ def test_feed_time_must_be_an_instant(spark, scratch_dir):
 def test_query_scan_applies_declared_types(spark):
     rows = query_scan(
         spark,
-        "select id, name, age from test_flink",
+        "select id, name, age from {test_flink}",
         files.FEED_QUERY_TYPES,
         {"test_flink": feed_df(spark).withColumn("age", F.col("age").cast("bigint"))},
     )
@@ -181,3 +181,20 @@ def test_failed_overwrite_keeps_the_staged_result(spark, scratch_dir, monkeypatc
     kept = [d for d in os.listdir(scratch_dir) if d.startswith("std_scorebar.staging-")]
     assert len(kept) == 1
     assert spark.read.parquet(os.path.join(scratch_dir, kept[0])).count() == 2
+
+
+def test_a_query_leaves_the_callers_views_alone(spark):
+    spark.createDataFrame([(7,)], "v int").createOrReplaceTempView("test_flink")
+    files.feed_query_lines(spark, feed_df(spark)).collect()
+    assert [r.v for r in spark.table("test_flink").collect()] == [7]
+
+
+def test_one_file_without_a_declared_column_fails_the_read(spark, scratch_dir):
+    from campuslens.streaming.sources import file_stream
+
+    path = os.path.join(scratch_dir, "exams with a gap")
+    exams_df(spark).coalesce(1).write.parquet(path)
+    exams_df(spark).drop("academy").coalesce(1).write.mode("append").parquet(path)
+    for read in (sources.read_exams, lambda s, p: file_stream(s, p, schemas.EXAM_SCHEMA)):
+        with pytest.raises(sources.SchemaMismatch, match=r"part-.*\.parquet: missing column academy"):
+            read(spark, path)
