@@ -12,14 +12,14 @@ from __future__ import annotations
 
 import argparse
 
-from campuslens.plans import feed, files, quality, refresh, reports
+from campuslens.plans import feed, files, quality, refresh, reports, students
 from campuslens.session import build_session
 from campuslens.sources.workspace import WAREHOUSE_CONF
 from campuslens.streaming import endless
 from campuslens.streaming import feed as feed_streams
 from campuslens.streaming import reports as report_streams
 
-JOB_MODULES = (reports, feed, quality, files, refresh, report_streams, feed_streams, endless)
+JOB_MODULES = (reports, students, feed, quality, files, refresh, report_streams, feed_streams, endless)
 
 
 def available_jobs() -> dict:

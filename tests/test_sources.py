@@ -198,3 +198,19 @@ def test_one_file_without_a_declared_column_fails_the_read(spark, scratch_dir):
     for read in (sources.read_exams, lambda s, p: file_stream(s, p, schemas.EXAM_SCHEMA)):
         with pytest.raises(sources.SchemaMismatch, match=r"part-.*\.parquet: missing column academy"):
             read(spark, path)
+
+
+def test_a_cluster_needs_a_shared_warehouse():
+    from types import SimpleNamespace
+
+    from campuslens.sources.workspace import warehouse_root
+
+    def session(master, warehouse):
+        conf = {"spark.sql.warehouse.dir": warehouse}
+        return SimpleNamespace(conf=SimpleNamespace(get=lambda k, d=None: conf.get(k, d)), sparkContext=SimpleNamespace(master=master))
+
+    unset = f"file:{os.getcwd()}/spark-warehouse"
+    with pytest.raises(ValueError, match="do not share"):
+        warehouse_root(session("yarn", unset))
+    assert warehouse_root(session("yarn", "hdfs:/w")) == "hdfs:/w/campuslens"
+    assert warehouse_root(session("local[2]", unset)) == f"{unset}/campuslens"
