@@ -329,9 +329,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each class, that with the smallest id; repeated rows of it are one row."""
+    """One document of each class, that with the smallest id; repeated rows of it are one row.
+
+    Documents without an id are kept, once per text.
+    """
     others = written(near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id"), "near-duplicates")
-    return docs.join(others.hint("merge"), "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id"])
+    return docs.join(others.hint("merge"), "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def document_classes(spark, sf_dir: str) -> DataFrame:
