@@ -124,7 +124,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, r
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """The documents that hold no benchmark item."""
+    """The documents that hold no benchmark item. Those without an id can't be named as leaks and stay."""
     leaks = written(find_leaks(docs, benchmark, similarity).select("doc_id").distinct(), "leaking-documents")
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 

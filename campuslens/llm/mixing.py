@@ -142,10 +142,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
 def with_copies(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The documents, each repeated as often as ``mix`` takes it.
 
-    Rows that share an id are all repeated as often as the most taken of them.
+    Rows that share an id, or have none, are all repeated as often as the most taken of them.
     """
     copies = mix.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    joined = docs.alias("d").join(copies.alias("m").hint("merge"), "doc_id")
+    joined = docs.alias("d").join(copies.alias("m").hint("merge"), F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")))
     return joined.select("d.*", F.explode(F.sequence(F.lit(1), F.col("m.copies").cast("int")))).select(
         *[F.col(f"d.`{c}`") for c in docs.columns]
     )

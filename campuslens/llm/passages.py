@@ -14,7 +14,7 @@ hash. Equal windows have equal minimisers, so only windows that share one need t
 
 Windows are told apart by 128-bit digests of their words. Null and blank texts have no words. A text
 shorter than a window stays whole. Repeated rows count as copies of each other; ids are taken to
-name one text. An empty table gives an empty result.
+name one text. Rows without an id stay whole and are compared with none. An empty table gives an empty result.
 """
 
 from __future__ import annotations

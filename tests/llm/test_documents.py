@@ -141,6 +141,17 @@ def test_classifiers_separate_held_out_texts(spark):
     assert scores[402] >= 0.3 > max(scores[400], scores[401])
 
 
+def test_documents_without_an_id_are_kept(spark):
+    docs = docs_of(spark, [" ".join(prose(i, 60)) for i in range(4)]).withColumn("doc_id", F.expr("nullif(doc_id % 3, 0)"))
+    texts = sorted(r.text for r in docs.collect())
+    bench = spark.createDataFrame([(1, " ".join(prose(9, 30)))], "item_id long, text string")
+    every = mixing.mix_sources(docs).withColumn("copies", F.lit(1))
+    for kept in (near_duplicates.without_near_duplicates(docs), decontamination.without_leaks(docs, bench), mixing.with_copies(docs, every)):
+        assert sorted(r.text for r in kept.collect()) == texts
+    found = passages.without_repeated_passages(docs).collect()
+    assert sorted(r.kept for r in found) == texts
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = docs_of(spark, ["x"]).where("false")
     labels = spark.createDataFrame([], "doc_id long, label int")
