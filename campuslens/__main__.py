@@ -4,7 +4,7 @@
     python -m campuslens show JOB --data DIR [--limit 20]     (any job, e.g. exam_status)
 
 ``--data`` is a folder holding one ``<table>.parquet`` per table (``std_exam``, ``std_actv``,
-``std_allinfo``, ``test_flink``). ``--warehouse`` is where the report tables are written;
+``std_allinfo``, ``test_flink``, ``feed_log``). ``--warehouse`` is where the report tables are written;
 by default ``campuslens.warehouse`` or the session's warehouse folder.
 """
 
@@ -12,14 +12,14 @@ from __future__ import annotations
 
 import argparse
 
-from campuslens.plans import feed, files, quality, refresh, reports, students
+from campuslens.plans import delivery_log, feed, files, quality, refresh, reports, students
 from campuslens.session import build_session
 from campuslens.sources.workspace import WAREHOUSE_CONF
 from campuslens.streaming import endless
 from campuslens.streaming import feed as feed_streams
 from campuslens.streaming import reports as report_streams
 
-JOB_MODULES = (reports, students, feed, quality, files, refresh, report_streams, feed_streams, endless)
+JOB_MODULES = (reports, students, feed, delivery_log, quality, files, refresh, report_streams, feed_streams, endless)
 
 
 def available_jobs() -> dict:

@@ -46,6 +46,9 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
+# The delivery log: seq numbers the deliveries, id names the reading.
+LOG_SCHEMA = T.StructType([T.StructField("seq", T.LongType(), False), *FEED_SCHEMA.fields])
+
 # Output tables of the three reports.
 STUDENT_STATUS_SCHEMA = T.StructType(
     [
@@ -80,6 +83,7 @@ EXAM_TABLE = "std_exam"
 ACTIVITY_TABLE = "std_actv"
 ROSTER_TABLE = "std_allinfo"
 FEED_TABLE = "test_flink"
+LOG_TABLE = "feed_log"
 STUDENT_STATUS_TABLE = "std_info"
 ACTIVITY_ALARM_TABLE = "std_actvalarm"
 SCORE_BAR_TABLE = "std_scorebar"

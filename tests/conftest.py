@@ -12,7 +12,7 @@ import pytest
 
 from campuslens.session import build_session
 
-TABLES = ("std_exam", "std_actv", "std_allinfo", "test_flink")
+TABLES = ("std_exam", "std_actv", "std_allinfo", "test_flink", "feed_log")
 
 
 def data_root() -> str:
