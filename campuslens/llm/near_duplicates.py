@@ -8,9 +8,10 @@ count of different words over ``COMMON``, whatever the size of the corpus.
 
 1. Improved consistent weighted sampling gives each text ``BANDS * ROWS`` samples; two texts agree
    in a sample with a chance equal to their weighted Jaccard similarity.
-2. Texts that agree in all samples of a band meet in a bucket. Each is linked to one member of the
-   bucket, not to all, if their samples allow a similarity worth verifying. Exact copies are one
-   text from here on. The links join texts into candidate groups.
+2. Texts that agree in all samples of a band meet in a bucket. All pairs of a bucket whose samples
+   allow a similarity worth verifying end up in one candidate group. Each text is first compared with
+   one member, the hub; only texts unlike the hub are compared with all others. Exact copies are one
+   text from here on.
 3. Within a group, every pair is verified on the full texts, as matrix products over blocks of
    bounded size. A group larger than a block is dealt out as pairs of blocks, so no task holds it.
 4. Verified links are joined into classes, named by their smallest id.
@@ -45,6 +46,8 @@ LEFT_OUT = 0.0005
 LEAST_AGREEMENT = 0.5
 # Texts and shingles that a block holds.
 BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1_000_000
+# Signatures of a bucket that a block holds.
+BLOCK_SIGNATURES = 4096
 
 
 def common_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -213,19 +216,91 @@ def _agreement(a: str, b: str) -> str:
 
 
 def candidate_links(signed: DataFrame) -> DataFrame:
-    """(a, b), a > b: each text and one member of every bucket that it shares."""
+    """(a, b), a > b: links that join all texts that share a bucket and agree in enough samples."""
     members = signed.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
-    # The bucket's own hash picks its member, so bands differ in whom they compare with.
+    # The bucket's own hash picks its hub, so bands differ in whom they compare with first.
     pick = F.min(F.struct(F.xxhash64("id", "bucket").alias("h"), F.col("id").alias("hub")))
-    hubs = members.groupBy("bucket").agg(pick.alias("p"), F.count("*").alias("n")).where("n > 1").select("bucket", "p.hub")
-    pairs = members.join(hubs, "bucket").where("id <> hub").select("id", "hub").distinct()
+    hubs = members.groupBy("bucket").agg(pick.alias("p"), F.count("*").alias("n")).where("n > 1").select("bucket", "p.hub", "n")
+    met = written(members.join(hubs, "bucket"), "bucket-members")
     marks = signed.select(F.col("doc_id").alias("id"), "samples")
     near = (
-        pairs.join(marks, "id")
+        met.where("id <> hub").select("id", "hub").distinct()
+        .join(marks, "id")
         .join(marks.select(F.col("id").alias("hub"), F.col("samples").alias("hub_samples")), "hub")
         .where(F.expr(f"{_agreement('samples', 'hub_samples')} >= {int(LEAST_AGREEMENT * BANDS * ROWS)}"))
+        .select("id", "hub")
     )
-    return near.select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b"))
+    near = written(near, "hub-links")
+    links = near.union(_links_beside_hubs(met, near, marks))
+    return links.toDF("a", "b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+
+
+def _links_beside_hubs(met: DataFrame, near: DataFrame, marks: DataFrame) -> DataFrame:
+    """(a, b): links between members of a bucket of which one at least is unlike the hub.
+
+    Members like the hub are joined through it, so they need no comparison among themselves.
+    """
+    known = near.withColumn("near", F.lit(True))
+    # A bucket of two is its hub and one other, which were compared.
+    state = met.where("n > 2").join(known, ["id", "hub"], "left").select(
+        "id", "bucket", "n", F.coalesce("near", F.col("id") == F.col("hub")).alias("near")
+    )
+    unlike = state.where("not near").groupBy("bucket").agg(F.count("*").alias("unlike"))
+    # A large bucket has blocks of members unlike the hub, then blocks of the others. The former meet
+    # every block once, the latter only the former.
+    size, whole = F.lit(BLOCK_SIGNATURES), F.col("n") <= BLOCK_SIGNATURES
+    first = F.when(whole, 1).otherwise(F.ceil(F.col("unlike") / size)).cast("int")
+    rest = F.when(whole, 0).otherwise(F.ceil((F.col("n") - F.col("unlike")) / size)).cast("int")
+    at = F.xxhash64("id")
+    placed = state.join(unlike, "bucket").select("id", "bucket", "near", first.alias("first"), rest.alias("rest")).withColumn(
+        "block", F.when(F.col("near") & (F.col("rest") > 0), F.col("first") + F.pmod(at, "rest")).otherwise(F.pmod(at, "first")).cast("int")
+    )
+    others = F.sequence(F.lit(0), F.col("first") - 1 + F.when(F.col("near"), 0).otherwise(F.col("rest")))
+    meetings = F.transform(others, lambda o: F.struct(F.least("block", o).alias("left"), F.greatest("block", o).alias("right")))
+    dealt = placed.select("id", F.explode(meetings).alias("m"), "bucket").select("id", F.xxhash64("bucket", "m.left", "m.right").alias("meeting"))
+    kind = marks.schema["id"].dataType.simpleString()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(table: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
+            samples = np.frombuffer(b"".join(table["samples"].to_pylist()), np.uint16).reshape(-1, BANDS * ROWS)
+            root = np.arange(len(samples))
+            for low, high in zip(bounds[:-1], bounds[1:]):
+                root[low:high] = low + _agreeing(samples[low:high])
+            linked = np.flatnonzero(root != np.arange(len(root)))
+            ids = table["id"].combine_chunks()
+            return pa.RecordBatch.from_arrays([ids.take(pa.array(linked)), ids.take(pa.array(root[linked]))], ["a", "b"])
+
+        # The last meeting of a batch may go on in the next one.
+        open_rows = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if open_rows is None else pa.concat_tables([open_rows, table])
+            meeting = table["meeting"].to_numpy()
+            bounds = np.concatenate([[0], np.flatnonzero(meeting[1:] != meeting[:-1]) + 1])
+            open_rows = table.slice(bounds[-1])
+            if len(bounds) > 1:
+                yield links(table.slice(0, bounds[-1]), bounds)
+        if open_rows is not None and len(open_rows):
+            yield links(open_rows, np.array([0, len(open_rows)]))
+
+    together = dealt.join(marks, "id").repartition("meeting").sortWithinPartitions("meeting")
+    return together.select("id", "samples", "meeting").mapInArrow(compare, f"a {kind}, b {kind}")
+
+
+def _agreeing(samples: np.ndarray) -> np.ndarray:
+    """For each signature, the place of the first one that it agrees with, directly or by steps."""
+    root, waiting, columns = np.arange(len(samples)), np.arange(len(samples)), samples.T.copy()
+    while len(waiting) > 1:
+        first, ahead = waiting[0], [waiting[0]]
+        waiting, columns = waiting[1:], columns[:, 1:]
+        while ahead and len(waiting):
+            equal = (columns == samples[ahead.pop()][:, None]).sum(axis=0, dtype=np.uint8)
+            near = equal >= int(LEAST_AGREEMENT * BANDS * ROWS)
+            if near.any():
+                root[waiting[near]] = first
+                ahead.extend(waiting[near])
+                waiting, columns = waiting[~near], columns[:, ~near]
+    return root
 
 
 def _verified(texts: list[tuple[np.ndarray, np.ndarray]], n_left: int) -> np.ndarray:

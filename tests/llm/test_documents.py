@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +63,22 @@ def test_near_duplicate_classes(spark, texts, monkeypatch):
     assert near_duplicates.without_near_duplicates(repeated).count() == len(texts) - 2
 
 
+def test_near_copies_meet_in_a_bucket_of_other_texts(spark, monkeypatch):
+    # Made-up signatures: all texts share a bucket, and only 2k and 2k + 1 are alike.
+    draw = np.random.default_rng(5)
+    marks = draw.integers(0, 1 << 16, (40, near_duplicates.BANDS * near_duplicates.ROWS)).astype(np.uint16)
+    rows = []
+    for i in range(80):
+        samples = marks[i // 2].copy()
+        samples[: 20 * (i % 2)] += 1
+        rows.append((i, samples.tobytes(), [7, 100 + i]))
+    signed = spark.createDataFrame(rows, "doc_id long, samples binary, bands array<long>")
+    for block in (near_duplicates.BLOCK_SIGNATURES, 7):
+        monkeypatch.setattr(near_duplicates, "BLOCK_SIGNATURES", block)
+        found = {tuple(r) for r in near_duplicates.candidate_links(signed).collect()}
+        assert found == {(i + 1, i) for i in range(0, 80, 2)}
+
+
 def test_leaks_are_found_and_clean_documents_kept(spark):
     item, other = prose(50, 40), prose(51, 25)
     changed = item.copy()
