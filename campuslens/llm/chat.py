@@ -12,8 +12,11 @@ very turns.
 
 Tokens are counted as words plus the turn's markers. A turn over the budget has a window of its
 own and is not cut. Turns are ordered by number, null first, then by role and text; null roles
-and texts are empty. Repeated rows are repeated turns. One task formats a conversation, since a
-window needs the turns before it. An empty table gives an empty result.
+and texts are empty. Repeated rows are repeated turns. An empty table gives an empty result.
+
+A conversation is formatted in stretches of ``STRETCH`` budgets, so no row holds more of it. A new
+stretch starts a new window, with the same system turn and history as any other. One task still
+reads a conversation in order, to sum its tokens, but it keeps no more than a stretch in memory.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from campuslens.llm.text import let, word_count
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 MARKERS = 3
+STRETCH = 64
 # Strings that this or another chat template reads as control: <|...|>, <s>, </s>, [INST], [/INST],
 # <<SYS>>, <</SYS>>, <start_of_turn> and <end_of_turn>.
 CONTROL_START = r"(<)(?=\||/?s>|</?SYS>>|start_of_turn>|end_of_turn>)|(\[)(?=/?INST\])"
@@ -39,24 +43,29 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def _starts(turns: Column, room: Column) -> Column:
-    """The places of the turns at which windows start: the next turn would pass ``room`` tokens."""
-    empty = F.struct(F.lit(0).cast("long").alias("from_tokens"), F.array(F.lit(0)).alias("starts"))
+def _has_system(turns: Column) -> Column:
+    """Whether the conversation's first turn is here and is a system turn."""
+    return (turns[0]["upto"] == turns[0]["tokens"]) & (turns[0]["role"] == "system")
+
+
+def _starts(turns: Column, first: Column, room: Column) -> Column:
+    """The places, from ``first``, at which windows start: the next turn would pass ``room`` tokens."""
+    empty = F.struct((turns[first]["upto"] - turns[first]["tokens"]).alias("from_tokens"), F.array(first).alias("starts"))
 
     def step(state: Column, i: Column) -> Column:
-        fits = (turns[i]["upto"] - state["from_tokens"] <= room) | (i == 0)
+        fits = (turns[i]["upto"] - state["from_tokens"] <= room) | (i == first)
         cut = F.struct(
             (turns[i]["upto"] - turns[i]["tokens"]).alias("from_tokens"), F.concat(state["starts"], F.array(i)).alias("starts")
         )
         return F.when(fits, state).otherwise(cut)
 
-    return F.aggregate(F.sequence(F.lit(0), F.size(turns) - 1), empty, step, lambda s: s["starts"])
+    return F.aggregate(F.sequence(first, F.size(turns) - 1), empty, step, lambda s: s["starts"])
 
 
 def _window(turns: Column, start: Column, end: Column, history: int) -> Column:
     """text, loss_spans and n_repeated of the window that adds the turns ``start`` to ``end``."""
     spent = turns[start]["upto"] - turns[start]["tokens"]
-    has_system = turns[0]["role"] == "system"
+    has_system = _has_system(turns)
 
     def kept(i: Column) -> Column:
         recent = spent - turns[i]["upto"] + turns[i]["tokens"] <= history
@@ -93,34 +102,62 @@ def _window(turns: Column, start: Column, end: Column, history: int) -> Column:
     return F.struct(let(pieces, rendered).alias("out"), F.size(F.filter(chosen, lambda i: i < start)).alias("n_repeated"))
 
 
-def format_conversations(conversations: DataFrame, budget: int = 2048, history: int = 256) -> DataFrame:
-    """conv_id, window, text, loss_spans (start and length in characters) and n_repeated turns."""
+def stretches(conversations: DataFrame, tokens: int, history: int) -> DataFrame:
+    """conv_id, stretch, turns and ``first``, the place of the first turn that starts in the stretch.
+
+    The turns before it are the system turn and those that may be repeated as history.
+    """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     counted = conversations.select(
         "conv_id", "turn", role.alias("role"), text.alias("text"), (word_count(text) + MARKERS).alias("tokens")
     )
     so_far = Window.partitionBy("conv_id").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
-    turn = F.struct("upto", "role", "text", "tokens")
-    grouped = (
+    opening = F.struct(F.col("tokens").alias("upto"), "role", "text", "tokens")
+    begins = F.col("upto") - F.col("tokens")
+    # A turn is history of the next stretch if that starts within ``history`` tokens.
+    where = F.sequence(F.floor(begins / tokens), F.floor((begins + history) / tokens))
+    dealt = (
         counted.withColumn("upto", F.sum("tokens").over(so_far))
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .withColumn("opening", F.first(opening).over(so_far))
+        .select("conv_id", F.struct("upto", "role", "text", "tokens").alias("turn"), "opening", F.explode(where).alias("stretch"))
+    )
+    system = F.when((F.col("stretch") > 0) & (F.col("opening.role") == "system"), F.col("opening"))
+    grouped = dealt.groupBy("conv_id", "stretch").agg(
+        F.sort_array(F.collect_list("turn")).alias("turns"), F.first(system).alias("system")
     )
+    apart = F.col("system").isNotNull() & (F.col("turns")[0]["upto"] > F.col("system.upto"))
+    turns = F.when(apart, F.concat(F.array("system"), "turns")).otherwise(F.col("turns"))
+    earlier = F.filter("turns", lambda t: t["upto"] - t["tokens"] < F.col("stretch") * tokens)
+    return (
+        grouped.select("conv_id", "stretch", turns.alias("turns"))
+        .withColumn("first", F.size(earlier))
+        .where(F.col("first") < F.size("turns"))
+    )
+
+
+def format_conversations(conversations: DataFrame, budget: int = 2048, history: int = 256) -> DataFrame:
+    """conv_id, window, text, loss_spans (start and length in characters) and n_repeated turns.
+
+    Windows are numbered in order from 0; numbers are left out where a new stretch begins.
+    """
+    tokens = STRETCH * max(budget, history)
 
     def windows(turns: Column) -> Column:
-        system = F.when(turns[0]["role"] == "system", turns[0]["tokens"]).otherwise(0)
+        system = F.when(_has_system(turns), turns[0]["tokens"]).otherwise(0)
         room = F.greatest(F.lit(budget - history) - system, F.lit(1))
         return let(
-            _starts(turns, room),
+            _starts(turns, F.col("first"), room),
             lambda starts: F.transform(
                 starts,
                 lambda s, k: _window(turns, s, F.coalesce(F.get(starts, k + 1), F.size(turns)) - 1, history),
             ),
         )
 
-    made = grouped.select("conv_id", let(F.col("turns"), windows).alias("windows"))
-    return made.select("conv_id", F.posexplode("windows").alias("window", "w")).select(
-        "conv_id", "window", "w.out.*", "w.n_repeated"
+    made = stretches(conversations, tokens, history).select("conv_id", "stretch", let(F.col("turns"), windows).alias("windows"))
+    # A stretch has no more windows than turns, and a turn has its markers at least.
+    number = F.col("stretch") * (tokens // MARKERS + 1) + F.col("place")
+    return made.select("conv_id", "stretch", F.posexplode("windows").alias("place", "w")).select(
+        "conv_id", number.alias("window"), "w.out.*", "w.n_repeated"
     )
 
 

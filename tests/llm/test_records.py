@@ -27,6 +27,24 @@ def test_chat_round_trip_and_masks(spark):
     assert chat.format_conversations(table.where("false")).count() == 0
 
 
+def test_long_conversations_are_formatted_in_bounded_stretches(spark, monkeypatch):
+    # Made-up chat turns; one is longer than a stretch.
+    said = [("system", "be brief")] + [(("user", "assistant")[i % 2], f"turn {i} " * (150 if i == 50 else 9)) for i in range(200)]
+    table = spark.createDataFrame([(1, i, *turn) for i, turn in enumerate(said)], "conv_id long, turn long, role string, text string")
+    whole = chat.window_digests(chat.format_conversations(table, budget=120, history=40)).first()
+    monkeypatch.setattr(chat, "STRETCH", 2)
+    held = chat.stretches(table, 240, 40).selectExpr("size(turns) n").collect()
+    assert len(held) > 10 and max(r.n for r in held) <= 240 // 21 + 4
+    windows = chat.format_conversations(table, budget=120, history=40)
+    read = chat.read_turns(windows).orderBy("window").collect()
+    assert [(t.role, t.text) for r in read for t in r.turns] == said
+    assert all(r.text.startswith("<|turn|>system<|text|>be brief<|end|>") for r in read)
+    # The first window and the one after the long turn have no recent history.
+    assert sum(r.n_repeated < 2 for r in read) == 2
+    assert all(len(r.text.replace("<|", " <|").split()) <= 160 for r in read if "turn 50 " not in r.text)
+    assert chat.window_digests(windows).first()[:5] == whole[:5]
+
+
 def test_archives_round_trip_with_revisits(spark, scratch_dir):
     long = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 20
     rows = [(5, None, long), (3, "http://a b/\n", long), (9, "u", long), (1, "u", "short"), (2, "u", "short"), (4, "u", None)]
