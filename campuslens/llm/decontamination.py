@@ -12,6 +12,9 @@ item shingles are broadcast in blocks of at most ``BROADCAST_SHINGLES``, whateve
 the benchmark. Documents are read once per block and never shuffled; what moves is one row per
 matching window.
 
+An item under five words has no such shingle. It is found wherever a document has the very same words
+in a row, so a one-word item is found in every document that uses the word.
+
 Case is ignored. Null and blank texts and items match nothing. Equal items are all reported.
 Rows that repeat a document id give one result per item. Empty tables give an empty result.
 """
@@ -77,10 +80,33 @@ def _by_block(rows: DataFrame, blocks: int) -> DataFrame:
     return rows.select("*", F.explode(F.array(*parts)).alias("part")).select("*", "part.*").drop("part")
 
 
+def _short_leaks(docs: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """The first place of each item under ``SHINGLE_WORDS`` words in each document, as ``find_leaks`` gives it."""
+    def of_length(tokens: Column, n: int) -> Column:
+        return F.transform(
+            shingle_hashes(tokens, n), lambda h, i: F.struct(F.lit(n).alias("n_words"), h.alias("shingle"), i.alias("start"))
+        )
+
+    def runs(tokens: Column) -> Column:
+        return F.concat(*[of_length(tokens, n) for n in lengths])
+
+    places = docs.select("doc_id", F.explode(let(words(F.lower(F.col("text"))), runs)).alias("run")).select("doc_id", "run.*")
+    items = items.select("item_id", "n_words", F.col("shingles")[0].alias("shingle"))
+    slices = math.ceil(2 * items.count() / BROADCAST_SHINGLES)
+    parts = [items.where(F.pmod(F.xxhash64("item_id", "shingle"), F.lit(slices)) == part) for part in range(slices)]
+    found = reduce(DataFrame.unionByName, [places.join(F.broadcast(some), ["n_words", "shingle"]) for some in parts])
+    return found.groupBy("doc_id", "item_id").agg(F.min("start").alias("start_word"), F.first("n_words").alias("n_words")).select(
+        "doc_id", "item_id", F.lit(1.0).alias("similarity"), "start_word", "n_words"
+    )
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, radius: int = RADIUS) -> DataFrame:
     """doc_id, item_id, similarity, start_word and n_words of each item's best window per document."""
     items = _shingled(benchmark, "item_id", "n_words").where("n_words > 0")
     items = written(items.withColumn("print", simhash(F.col("shingles"))), "benchmark-items")
+    short = items.where(F.col("n_words") < SHINGLE_WORDS)
+    lengths = [r.n_words for r in short.select("n_words").distinct().collect()]
+    items = items.where(F.col("n_words") >= SHINGLE_WORDS)
     spots = items.select("n_words", F.posexplode("shingles").alias("item_place", "shingle")).distinct()
     n_spots = spots.count()
     # Slices are cut by hash, so half the bound leaves room for uneven ones.
@@ -118,9 +144,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, r
         "doc_id", "item_id", "start", "w.n_words", weighted_jaccard(F.col("window"), F.col("i.shingles")).alias("similarity")
     ).where(F.col("similarity") >= similarity)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("start"), "n_words")).alias("best")
-    return scored.groupBy("doc_id", "item_id").agg(best).select(
+    leaks = scored.groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", "best.similarity", (-F.col("best.start")).alias("start_word"), "best.n_words"
     )
+    return leaks.unionByName(_short_leaks(docs, short, lengths)) if lengths else leaks
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -92,6 +92,15 @@ def test_leaks_are_found_and_clean_documents_kept(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4] and kept.columns == docs.columns
 
 
+def test_short_items_are_found_inside_documents(spark):
+    texts = ["So the Answer\nis here, the answer is", "the answer is", "answer", "the answer was", None]
+    items = [(1, "The answer is"), (2, "answer"), (3, "the answer is"), (4, "is the answer here")]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.start_word, r.n_words, r.similarity) for r in decontamination.find_leaks(docs_of(spark, texts), bench).collect()}
+    whole = {(d, i): (1 - d, 3, 1.0) for d in (0, 1) for i in (1, 3)}
+    assert found == whole | {(0, 2): (2, 1, 1.0), (1, 2): (1, 1, 1.0), (2, 2): (0, 1, 1.0), (3, 2): (1, 1, 1.0)}
+
+
 def test_mix_meets_targets_and_repeats(spark):
     sources = [None if i % 7 == 0 else "big" if i % 3 else "small" for i in range(600)]
     docs = docs_of(spark, [" ".join(prose(i, 5 + i % 40)) if i % 50 else None for i in range(600)], sources)
