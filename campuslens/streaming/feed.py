@@ -27,6 +27,7 @@ from campuslens.sources.targets import materialize
 from campuslens.sources.workspace import run_folder, stream_folder
 from campuslens.streaming.batches import BatchState, drain, read_batches, write_batch
 from campuslens.streaming.sources import file_stream
+from campuslens.streaming.state import KeyedState, Touched
 
 RUNNING_OUTPUT = "seq long, id long, name string, age long"
 SINK_OUTPUT = "id long, name string, age long"
@@ -36,24 +37,30 @@ LONGEST = (1 << 63) - 1
 
 
 class RunningTotals:
-    """Collapsed running totals of each batch, continuing from the totals of earlier batches."""
+    """Collapsed running totals of each batch, continuing from the totals of earlier batches.
+
+    A batch reads and writes only the parts of the stored totals that hold its keys.
+    """
 
     def __init__(self, folder: str, key: str, value: str, key_type: str):
         self.key, self.value = key, value
-        self.state = BatchState(f"{folder}/totals", f"_k struct<k:{key_type}>, _s long, _c long, _f long")
+        self.state = KeyedState(f"{folder}/totals", f"_k struct<k:{key_type}>, _s long, _c long, _f long", ("_k",))
+
+    def _touched(self, batch: DataFrame, batch_id: int) -> Touched:
+        return self.state.touch(batch.select(F.struct(F.col(self.key).alias("k")).alias("_k")), batch_id)
 
     def of(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """``collapsed_totals`` of the batch's ``id``, key and value."""
         rows = batch.select("id", self.key, self.value)
-        carried = self.state.before(batch.sparkSession, batch_id)
+        carried = self._touched(batch, batch_id).rows if batch_id else None
         buckets = running.plan_buckets(rows, F.col("id"))
         return running.collapsed_totals(
             rows, key=self.key, value=self.value, order=["id"], bucket=buckets.of(F.col("id")), carried=carried
         )
 
     def carry_on(self, batch: DataFrame, batch_id: int) -> None:
-        carried = self.state.before(batch.sparkSession, batch_id)
-        self.state.store(running.key_totals(batch, key=self.key, value=self.value, carried=carried), batch_id)
+        touched = self._touched(batch, batch_id)
+        touched.store(running.key_totals(batch, key=self.key, value=self.value, carried=touched.rows if batch_id else None))
 
 
 class RunningSums:
