@@ -22,11 +22,13 @@ import hashlib
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campuslens._shipping import ship_by_value
 from campuslens.llm.scratch import written
+from campuslens.operators.surrogate import with_places
+from campuslens.sources.workspace import run_folder
 
 ship_by_value(__name__)
 
@@ -82,19 +84,7 @@ def _levels(n: int) -> int:
 
 
 def _placed(rows: DataFrame, order: list[str], name: str) -> DataFrame:
-    """``rows`` with ``place``, their number from 0 in the order of the columns ``order``."""
-    dealt = written(rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), name)
-    # One row per partition.
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = dealt.groupBy("part").agg(F.count("*").alias("rows"))
-    firsts = sizes.select("part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("before"))
-    inside = F.row_number().over(Window.partitionBy("part").orderBy(*order)) - 1
-    return (
-        dealt.withColumn("inside", inside)
-        .join(F.broadcast(firsts), "part")
-        .withColumn("place", F.col("before") + F.col("inside"))
-        .drop("part", "before", "inside")
-    )
+    return with_places(rows, order, run_folder(rows.sparkSession, name))
 
 
 def _in_blocks(nodes: DataFrame) -> DataFrame:
