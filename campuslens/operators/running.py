@@ -294,6 +294,16 @@ def copy_leaders(collapsed: DataFrame, *, key: str, seq: str) -> DataFrame:
     )
 
 
+def held_leader(total: int, first_id: int, name: str | None) -> Column:
+    """The leader of earlier rows as ``copy_leaders`` ranks it; it wins every tie."""
+    return F.struct(
+        F.lit(total).cast("bigint").alias("age"),
+        F.lit((1 << 63) - 1).alias("_negseq"),
+        F.lit(first_id).cast("bigint").alias("id"),
+        F.lit(name).cast("string").alias("name"),
+    )
+
+
 def running_max_before(
     df: DataFrame, *, value: str, order: str, buckets: Buckets
 ) -> DataFrame:

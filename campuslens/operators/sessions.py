@@ -31,6 +31,23 @@ def gap_micros(gap_seconds: float) -> int:
     return int(round(gap_seconds * MICROS))
 
 
+def _continued(summary: DataFrame, place: str, gap: int) -> DataFrame:
+    """``summary`` with ``_first_start``: where the first local session of each stretch of a key's time began.
+
+    Per ``_k`` and ``place`` it has the first time ``_ft``, the last time ``_lt`` and ``_lls``, the start of the last local session.
+    """
+    by_key = Window.partitionBy("_k").orderBy(place)
+    prev_last = F.lag("_lt").over(by_key)
+    summary = summary.withColumn("_cont", prev_last.isNotNull() & (F.col("_ft") - prev_last <= F.lit(gap)))
+    # The last session of a stretch starts inside it unless the stretch holds one local session
+    # that continues the previous stretch; then it inherits that stretch's resolved start.
+    breaker = (F.col("_lls") > F.col("_ft")) | ~F.col("_cont")
+    so_far = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summary = summary.withColumn("_last_start", F.last(F.when(breaker, F.col("_lls")), ignorenulls=True).over(so_far))
+    first_start = F.when(F.col("_cont"), F.lag("_last_start").over(by_key)).otherwise(F.col("_ft"))
+    return summary.withColumn("_first_start", first_start)
+
+
 def session_rows(
     df: DataFrame,
     *,
@@ -76,24 +93,7 @@ def session_rows(
     summary = rows.groupBy("_k", "_tb").agg(
         F.min("_t").alias("_ft"), F.max("_t").alias("_lt"), F.max("_ls").alias("_lls")
     )
-    by_key = Window.partitionBy("_k").orderBy("_tb")
-    prev_last = F.lag("_lt").over(by_key)
-    summary = summary.withColumn("_cont", prev_last.isNotNull() & (F.col("_ft") - prev_last <= F.lit(gap)))
-    # The last session of a bucket starts inside it unless the bucket holds one local session
-    # that continues the previous bucket; then it inherits that bucket's resolved start.
-    breaker = (F.col("_lls") > F.col("_ft")) | ~F.col("_cont")
-    summary = summary.withColumn(
-        "_last_start",
-        F.last(F.when(breaker, F.col("_lls")), ignorenulls=True).over(
-            by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
-    summary = summary.select(
-        F.col("_k").alias("_sk"),
-        F.col("_tb").alias("_stb"),
-        "_ft",
-        F.when(F.col("_cont"), F.lag("_last_start").over(by_key)).otherwise(F.col("_ft")).alias("_first_start"),
-    )
+    summary = _continued(summary, "_tb", gap).select(F.col("_k").alias("_sk"), F.col("_tb").alias("_stb"), "_ft", "_first_start")
     joined = rows.join(summary, (rows["_k"] == summary["_sk"]) & (rows["_tb"] == summary["_stb"]), "inner")
     start = F.when(F.col("_ls") == F.col("_ft"), F.col("_first_start")).otherwise(F.col("_ls"))
     return joined.select(*df.columns, "_copies", "_k", "_t", start.alias("_start"))
@@ -130,8 +130,48 @@ def session_aggregate(
         F.sum(F.col(value).cast("bigint") * F.col("_copies")).alias("_sum"),
         F.max("_t").alias("_last"),
     )
+    return _described(g, key, gap, finish)
+
+
+PIECE = "_k struct<k:string>, _hour long, _first long, _last long, _id long, _sum long"
+_HOUR = 3600 * MICROS
+
+
+def reading_pieces(df: DataFrame, *, key: str = "name", time: str = "ts", value: str = "age") -> DataFrame:
+    """The readings as pieces of sessions, one per key and time. Rows with a null time are left out."""
+    t = F.unix_micros(F.col(time))
+    timed = df.where(F.col(time).isNotNull()).groupBy(F.struct(F.col(key).alias("k")).alias("_k"), t.alias("_first"))
+    pieces = timed.agg(F.min("id").alias("_id"), F.sum(F.col(value).cast("bigint")).alias("_sum"))
+    return pieces.select("_k", F.floor(F.col("_first") / _HOUR).alias("_hour"), "_first", F.col("_first").alias("_last"), "_id", "_sum")
+
+
+def joined_pieces(pieces: DataFrame, gap_seconds: float) -> DataFrame:
+    """Pieces of one key and hour that lie within the gap, or overlap, made one.
+
+    An hour has few pieces left, as they lie more than a gap apart. So the readings of any key, in
+    whatever order they come, need no more room than its hours.
+    """
+    by_time = Window.partitionBy("_k", "_hour").orderBy("_first", "_last")
+    before = F.max("_last").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    apart = before.isNull() | (F.col("_first") - before > F.lit(gap_micros(gap_seconds)))
+    numbered = pieces.withColumn("_apart", apart.cast("int")).withColumn("_no", F.sum("_apart").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("_k", "_hour", "_no").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.min("_id").alias("_id"), F.sum("_sum").alias("_sum")
+    ).drop("_no")
+
+
+def sessions_of_pieces(pieces: DataFrame, *, gap_seconds: float = 2.0, finish=None) -> DataFrame:
+    """``session_aggregate`` from ``joined_pieces``: sessions that go on past the hour are put together."""
+    gap = gap_micros(gap_seconds)
+    hours = pieces.groupBy("_k", "_hour").agg(F.min("_first").alias("_ft"), F.max("_last").alias("_lt"), F.max("_first").alias("_lls"))
+    hours = _continued(hours, "_hour", gap).select("_k", F.col("_ft").alias("_first"), "_first_start")
+    whole = pieces.join(hours, ["_k", "_first"], "left").groupBy("_k", F.coalesce("_first_start", "_first").alias("_start"))
+    return _described(whole.agg(F.min("_id").alias("id"), F.sum("_sum").alias("_sum"), F.max("_last").alias("_last")), "name", gap, finish)
+
+
+def _described(found: DataFrame, key: str, gap: int, finish) -> DataFrame:
     total = F.col("_sum") if finish is None else finish(F.col("_sum"))
-    return g.select(
+    return found.select(
         "id",
         F.col("_k").getField("k").alias(key),
         total.cast("bigint").alias("age"),

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "campuslens.warehouse"
+# Raised when streams store their state in another form. They then take in their source anew.
+STREAM_FORMAT = 2
 
 
 def _join(root: str, *parts: str) -> str:
@@ -62,4 +64,4 @@ def stream_folder(spark: SparkSession, job: str, source: str) -> str:
         status = fs.getFileStatus(path)
         identity += f" {status.getLen()} {status.getModificationTime()}"
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or warehouse_root(spark)
-    return _join(root, "campuslens-streams", f"{job}-{hashlib.sha256(identity.encode()).hexdigest()[:16]}")
+    return _join(root, f"campuslens-streams-{STREAM_FORMAT}", f"{job}-{hashlib.sha256(identity.encode()).hexdigest()[:16]}")

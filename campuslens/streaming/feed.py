@@ -4,8 +4,8 @@
   ``operators.running`` on every micro-batch. These cut the rows into ranges, so a key that holds
   most rows is still spread over all tasks. One small row per key carries its totals from batch to
   batch, and one row carries the leader. Totals are never reset or expired.
-* Sessions need all their rows, and no row counts as too late. The stream lands new rows, each once,
-  and the batch operator finds the sessions when the input is drained.
+* Sessions are kept as pieces by key and hour, which hold sums and no readings. No row counts as too
+  late, and files may come in any order.
 * Deduplication remembers every delivered id in the state store.
 
 Rows are taken batch after batch, by id within a batch, so the output equals the batch job
@@ -14,7 +14,7 @@ whenever files arrive in id order, however they are cut into batches.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslens import schemas
@@ -27,13 +27,12 @@ from campuslens.sources.targets import materialize
 from campuslens.sources.workspace import run_folder, stream_folder
 from campuslens.streaming.batches import BatchState, drain, read_batches, write_batch
 from campuslens.streaming.sources import file_stream
-from campuslens.streaming.state import KeyedState, Touched
+from campuslens.streaming.state import ROWS_PER_PART, KeyedState, Touched
 
 RUNNING_OUTPUT = "seq long, id long, name string, age long"
 SINK_OUTPUT = "id long, name string, age long"
 VERDICT_OUTPUT = "id long, stdid long, previous string, verdict string, mean int"
 LEADER_STATE = "id long, name string, age long"
-LONGEST = (1 << 63) - 1
 
 
 class RunningTotals:
@@ -100,7 +99,7 @@ class Leaders:
         last = self.last.before(spark, batch_id)
         held = last.first() if last is not None else None
         led = running.copy_leaders(self.totals.of(batch, batch_id), key="name", seq="id")
-        leader = F.col("_leader") if held is None else F.greatest("_leader", _held_leader(held))
+        leader = F.col("_leader") if held is None else F.greatest("_leader", running.held_leader(held.age, held.id, held.name))
         out = led.select(F.col("id").alias("seq"), leader.alias("_l")).select("seq", "_l.id", "_l.name", "_l.age")
         write_batch(out, self.leaders, batch_id)
 
@@ -115,16 +114,6 @@ class Leaders:
         self.totals.carry_on(batch, batch_id)
 
 
-def _held_leader(row) -> Column:
-    """The leader of earlier batches as ``copy_leaders`` ranks it; it wins every tie."""
-    return F.struct(
-        F.lit(row.age).cast("bigint").alias("age"),
-        F.lit(LONGEST).alias("_negseq"),
-        F.lit(row.id).cast("bigint").alias("id"),
-        F.lit(row.name).cast("string").alias("name"),
-    )
-
-
 class VerdictChanges:
     """``foreachBatch`` handler: exam rows after which a student passes or fails anew."""
 
@@ -149,11 +138,32 @@ class VerdictChanges:
         self.totals.carry_on(batch, batch_id)
 
 
+class Sessions:
+    """``foreachBatch`` handler: keeps the feed's sessions, of whatever time the readings of a batch are.
+
+    It keeps no readings, only pieces of sessions by key and hour. A batch reads and writes the parts that hold its hours;
+    a late reading that closes a gap joins two pieces.
+    """
+
+    def __init__(self, folder: str, gap_seconds: float, rows_per_part: int = ROWS_PER_PART):
+        self.gap_seconds = gap_seconds
+        self.pieces = KeyedState(f"{folder}/pieces", sessions.PIECE, ("_k", "_hour"), rows_per_part)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        new = sessions.reading_pieces(batch)
+        touched = self.pieces.touch(new, batch_id)
+        touched.store(sessions.joined_pieces(touched.rows.unionByName(new), self.gap_seconds))
+
+    def found(self, spark: SparkSession, finish=None) -> DataFrame:
+        """All sessions so far, as ``session_aggregate`` finds them in all rows."""
+        return sessions.sessions_of_pieces(self.pieces.everything(spark), gap_seconds=self.gap_seconds, finish=finish)
+
+
 def drained_sessions(feed: DataFrame, folder: str, gap_seconds: float, finish=None) -> DataFrame:
-    """Land the feed's new rows under ``folder``, then find the sessions of all rows landed so far."""
-    drain(feed, lambda batch, batch_id: write_batch(batch, f"{folder}/rows", batch_id), f"{folder}/checkpoint")
-    landed = read_batches(feed.sparkSession, f"{folder}/rows", schemas.FEED_SCHEMA)
-    return sessions.session_aggregate(landed, gap_seconds=gap_seconds, finish=finish)
+    """Take in the feed's new rows, then return the sessions of all rows so far."""
+    handler = Sessions(folder, gap_seconds)
+    drain(feed, handler, f"{folder}/checkpoint")
+    return handler.found(feed.sparkSession, finish)
 
 
 def dedup_stream(feed: DataFrame, *, within: str | None = None) -> DataFrame:

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campuslens.operators.running import _numbers
+from campuslens.sources.targets import path_exists
 from campuslens.streaming.batches import BatchState
 
 ROWS_PER_PART = 1 << 20
-INDEX = "parts int, part int, slot int, n long"
+INDEX = "parts int, part int, slot int, n long, batch long"
 
 
 class KeyedState:
@@ -42,9 +43,13 @@ class KeyedState:
             touched = {r[0] for r in keyed.select(self._part(parts)).distinct().collect()}
         return Touched(self, keyed.sparkSession, batch_id, index, parts, touched)
 
-    def everything(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """All rows as the batches before ``batch_id`` left them."""
-        return self.read(spark, self.index(spark, batch_id))
+    def everything(self, spark: SparkSession) -> DataFrame:
+        """All rows as the last batch left them."""
+        if not path_exists(spark, self._index.folder):
+            return spark.createDataFrame([], self.schema)
+        index = spark.read.schema(INDEX).parquet(self._index.folder).collect()
+        last = max((r.batch for r in index), default=0)
+        return self.read(spark, [r for r in index if r.batch == last])
 
     def read(self, spark: SparkSession, index: list[T.Row]) -> DataFrame:
         paths = [f"{self.path(r.parts)}/part={r.part}/slot={r.slot}" for r in index if r.n]
@@ -65,10 +70,10 @@ class KeyedState:
         written = rows.sparkSession.read.schema(f"{self.schema}, part int, slot int").parquet(self.path(parts))
         here = F.col("part").isin(numbers) & (F.col("slot") == F.get(_numbers(slots, "int"), F.col("part")))
         sizes = written.where(here).groupBy("part", "slot").agg(F.count(F.lit(1)).alias("n"))
-        return sizes.select(F.lit(parts).alias("parts"), "part", "slot", "n").collect()
+        return sizes.select(F.lit(parts).alias("parts"), "part", "slot", "n", F.lit(0).alias("batch")).collect()
 
     def keep_index(self, spark: SparkSession, index: list[T.Row], batch_id: int) -> None:
-        self._index.store(spark.createDataFrame([tuple(r) for r in index], INDEX).coalesce(1), batch_id)
+        self._index.store(spark.createDataFrame([(r.parts, r.part, r.slot, r.n, batch_id) for r in index], INDEX).coalesce(1), batch_id)
 
 
 @dataclass(frozen=True)

@@ -32,9 +32,9 @@ def test_a_small_batch_touches_few_parts_of_a_large_state(spark, scratch_dir):
         touched = add(state, few, 2)
         assert len(touched.numbers) <= 4 and touched.rows.count() < 150
     after = state.index(spark, 3)
-    assert sum(a != b for a, b in zip(before, after)) <= 4
+    assert sum(a.slot != b.slot for a, b in zip(before, after)) <= 4
     expected = {str(i): 3 if i in (7, 8) else 2 for i in range(500)} | {"new": 5, None: 6}
-    assert dict(state.everything(spark, 3).collect()) == expected
+    assert dict(state.everything(spark).collect()) == expected
 
 
 def random_exams(seed):
