@@ -73,10 +73,10 @@ def session_half_sum_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed as text lines, written as a text output and read back from it."""
-    folder = run_folder(spark, "feed-lines")
-    write_lines(files.rows_to_lines_print_job(spark, data_dir), folder)
-    return spark.read.text(folder).withColumnRenamed("value", "line")
+    """The feed as text lines, also written as a text output. A name with a line break stays in its row."""
+    lines = _kept(spark, "feed-lines", files.rows_to_lines_print_job(spark, data_dir))
+    write_lines(lines, run_folder(spark, "feed-lines-text"))
+    return lines
 
 
 def _validated(spark: SparkSession, data_dir: str, table: str, job: Callable[[SparkSession, str], DataFrame]) -> DataFrame:

@@ -47,16 +47,19 @@ def class_report(roster: DataFrame, exams: DataFrame, checkins: DataFrame) -> Da
         .join(visits, "stdid", "left")
     )
     level = F.when(F.grouping_id() == 0, "class").when(F.grouping_id() == 1, "academy").otherwise("all")
-    return students.rollup("academy", "classname").agg(
+    counted = students.rollup("academy", "classname").agg(
         level.alias("level"),
         F.count(F.lit(1)).alias("students"),
         F.count_if(F.col("fail")).alias("exam_fail"),
         F.count_if(F.col("short")).alias("activity_short"),
         F.count_if(F.col("fail") & F.col("short")).alias("both_alarms"),
         F.count_if(F.col("seen").isNull()).alias("no_checkin"),
-    ).select(
-        "level", "academy", "classname", "students", "exam_fail", "activity_short", "both_alarms", "no_checkin"
     )
+    # An empty roster has no rows to roll up, but the university still has its row.
+    counts = ("students", "exam_fail", "activity_short", "both_alarms", "no_checkin")
+    nobody = roster.sparkSession.range(1).select(F.lit("all").alias("level"), *[F.lit(0).cast("bigint").alias(c) for c in counts])
+    groups = counted.unionByName(nobody, allowMissingColumns=True).groupBy("level", "academy", "classname")
+    return groups.agg(*[F.sum(c).alias(c) for c in counts])
 
 
 def subject_name(examclass: Column) -> Column:

@@ -7,6 +7,7 @@ import pytest
 from campuslens.plans import deliveries, refresh, reports
 from campuslens.sources.workspace import warehouse_root
 from tests.conftest import rows_of, sf_dir
+from tests.fixtures import feed_df
 
 REPORTS = [
     (deliveries.exam_status_job, "std_info"),
@@ -43,7 +44,11 @@ def test_validated_rows_are_split_and_lines_written(spark):
     root = warehouse_root(spark)
     clean, rest = (spark.read.parquet(f"{root}/test_flink_{k}").count() for k in ("clean", "quarantine"))
     assert clean == rows.where("size(problems) = 0").count() and clean + rest == rows.count()
-    assert deliveries.feed_lines_job(spark, sf_dir("sf0.001")).columns == ["line"]
+
+
+def test_a_name_with_a_line_break_stays_on_its_line(spark, scratch_dir):
+    feed_df(spark, [(1, "a\nb", 5, 0), (2, None, None, 1)]).write.parquet(f"{scratch_dir}/test_flink.parquet")
+    assert rows_of(deliveries.feed_lines_job(spark, scratch_dir)) == [("1,a\nb,5",), ("2,null,null",)]
 
 
 def test_every_shared_status_id_is_listed(spark, scratch_dir):

@@ -27,6 +27,11 @@ def roster_df(spark, rows):
     return spark.createDataFrame([(i, name, "c", "1", academy) for i, name, academy in rows], schemas.ROSTER_SCHEMA)
 
 
+def test_an_empty_roster_still_has_its_overall_row(spark):
+    checkins = spark.createDataFrame([], schemas.ACTIVITY_SCHEMA)
+    assert rows_of(students.class_report(roster_df(spark, []), exams_df(spark, []), checkins)) == [("all", None, None, 0, 0, 0, 0, 0)]
+
+
 def test_transcripts_merge_retakes_and_spellings(spark):
     roster = roster_df(spark, [(1, "ann", "north"), (2, "bo", None)])
     rows = [
