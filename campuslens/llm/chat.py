@@ -2,7 +2,7 @@ r"""Format conversations as training windows that fit a token budget.
 
 A conversation longer than the budget becomes several windows. Prefix sums over the turns'
 tokens choose where to cut, always between turns. Every window repeats the system turn and a
-limited part of the history before it, so that its first answers have context. Only the
+limited part of the history before it, as far as they fit, so that its first answers have context. Only the
 assistant texts that are new in a window are learned; repeated ones are masked.
 
 A turn reads ``<|turn|>role<|text|>text<|end|>``. Control strings inside a role or a text, of this
@@ -10,8 +10,8 @@ template and of others in wide use, get a backslash after their first character,
 backslashes are doubled. So nothing a user typed can end a turn, and ``read_turns`` gives back the
 very turns.
 
-Tokens are counted as words plus the turn's markers. A turn over the budget has a window of its
-own and is not cut. Turns are ordered by number, null first, then by role and text; null roles
+Tokens are counted as words plus the turn's markers. No window passes the budget but that of a single turn
+over it, which is not cut and stands alone. Turns are ordered by number, null first, then by role and text; null roles
 and texts are empty. Repeated rows are repeated turns. An empty table gives an empty result.
 
 A conversation is formatted in stretches of ``STRETCH`` budgets, so no row holds more of it. A new
@@ -62,13 +62,15 @@ def _starts(turns: Column, first: Column, room: Column) -> Column:
     return F.aggregate(F.sequence(first, F.size(turns) - 1), empty, step, lambda s: s["starts"])
 
 
-def _window(turns: Column, start: Column, end: Column, history: int) -> Column:
+def _window(turns: Column, start: Column, end: Column, budget: int, history: int) -> Column:
     """text, loss_spans and n_repeated of the window that adds the turns ``start`` to ``end``."""
     spent = turns[start]["upto"] - turns[start]["tokens"]
-    has_system = _has_system(turns)
+    room = F.lit(budget) - (turns[end]["upto"] - spent)
+    has_system = _has_system(turns) & (start > 0) & (turns[0]["tokens"] <= room)
+    left = F.least(F.lit(history), room - F.when(has_system, turns[0]["tokens"]).otherwise(0))
 
     def kept(i: Column) -> Column:
-        recent = spent - turns[i]["upto"] + turns[i]["tokens"] <= history
+        recent = spent - turns[i]["upto"] + turns[i]["tokens"] <= left
         return (i >= start) | recent | ((i == 0) & has_system)
 
     # A turn has at least its markers as tokens, so no earlier one than this can be recent.
@@ -112,7 +114,8 @@ def stretches(conversations: DataFrame, tokens: int, history: int) -> DataFrame:
         "conv_id", "turn", role.alias("role"), text.alias("text"), (word_count(text) + MARKERS).alias("tokens")
     )
     so_far = Window.partitionBy("conv_id").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
-    opening = F.struct(F.col("tokens").alias("upto"), "role", "text", "tokens")
+    # Only a system turn is carried along, as other first turns may be long.
+    opening = F.when(F.col("role") == "system", F.struct(F.col("tokens").alias("upto"), "role", "text", "tokens"))
     begins = F.col("upto") - F.col("tokens")
     # A turn is history of the next stretch if that starts within ``history`` tokens.
     where = F.sequence(F.floor(begins / tokens), F.floor((begins + history) / tokens))
@@ -121,7 +124,7 @@ def stretches(conversations: DataFrame, tokens: int, history: int) -> DataFrame:
         .withColumn("opening", F.first(opening).over(so_far))
         .select("conv_id", F.struct("upto", "role", "text", "tokens").alias("turn"), "opening", F.explode(where).alias("stretch"))
     )
-    system = F.when((F.col("stretch") > 0) & (F.col("opening.role") == "system"), F.col("opening"))
+    system = F.when(F.col("stretch") > 0, F.col("opening"))
     grouped = dealt.groupBy("conv_id", "stretch").agg(
         F.sort_array(F.collect_list("turn")).alias("turns"), F.first(system).alias("system")
     )
@@ -149,7 +152,7 @@ def format_conversations(conversations: DataFrame, budget: int = 2048, history:
             _starts(turns, F.col("first"), room),
             lambda starts: F.transform(
                 starts,
-                lambda s, k: _window(turns, s, F.coalesce(F.get(starts, k + 1), F.size(turns)) - 1, history),
+                lambda s, k: _window(turns, s, F.coalesce(F.get(starts, k + 1), F.size(turns)) - 1, budget, history),
             ),
         )
 

@@ -1,10 +1,10 @@
 """Find benchmark items inside documents by SimHash fingerprints of item-sized windows.
 
 A window is a run of words as long as an item. Windows and items get a 64-bit SimHash of their
-five-word shingles. An item and a window of its length are compared when one of ``RADIUS + 1``
-blocks of their fingerprints is equal, which holds for every pair within Hamming distance
-``RADIUS``. Such pairs are then verified: the weighted Jaccard similarity of their shingles,
-weighted by how often each occurs, must reach the threshold.
+five-word shingles. An item and a window of its length are compared when they share a shingle and one of
+``RADIUS + 1`` blocks of their fingerprints is equal. The latter holds for every pair within Hamming distance
+``RADIUS``, and without a common shingle their similarity is 0. Such pairs are then verified: the weighted
+Jaccard similarity of their shingles, weighted by how often each occurs, must reach the threshold.
 
 A window without any shingle of an item has similarity 0 with all of them, so fingerprints are
 only made where a document and an item share a shingle, at the place that aligns the two. The
@@ -13,7 +13,8 @@ the benchmark. Documents are read once per block and never shuffled; what moves
 matching window.
 
 An item under five words has no such shingle. It is found wherever a document has the very same words
-in a row, so a one-word item is found in every document that uses the word.
+in a row, so a one-word item is found in every document that uses the word. Such finds are reported, but
+``without_leaks`` drops no document for them unless asked to.
 
 Case is ignored. Null and blank texts and items match nothing. Equal items are all reported.
 Rows that repeat a document id give one result per item. Empty tables give an empty result.
@@ -100,6 +101,19 @@ def _short_leaks(docs: DataFrame, items: DataFrame, lengths: list[int]) -> DataF
     )
 
 
+def meeting_pairs(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
+    """window_id and item_id of the pairs of one length that share a shingle and are within the radius.
+
+    ``shared`` are the window's shingles that some item has at the same place. An item meets the windows that its own
+    shingles point to, so frequent fingerprint bits bring no strangers together.
+    """
+    prints = _by_block(windows.select("window_id", "n_words", "print", F.explode("shared").alias("shingle")), radius + 1)
+    item_prints = _by_block(items.select("item_id", "n_words", "print", F.explode(F.array_distinct("shingles")).alias("shingle")), radius + 1)
+    pairs = prints.alias("w").join(item_prints.alias("i"), ["n_words", "shingle", "block", "bits"])
+    near = F.bit_count(F.col("w.print").bitwiseXOR(F.col("i.print"))) <= radius
+    return pairs.where(near).select("window_id", "item_id").distinct()
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, radius: int = RADIUS) -> DataFrame:
     """doc_id, item_id, similarity, start_word and n_words of each item's best window per document."""
     items = _shingled(benchmark, "item_id", "n_words").where("n_words > 0")
@@ -120,29 +134,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, r
         return (
             places.join(F.broadcast(some), "shingle")
             .withColumn("start", start)
-            .select("doc_id", "start", "n_words", F.slice("shingles", F.col("start") + 1, length).alias("window"))
+            .select("doc_id", "start", "n_words", "shingle", F.slice("shingles", F.col("start") + 1, length).alias("window"))
         )
 
-    windows = reduce(DataFrame.unionByName, [windows_of(part) for part in range(slices)]).distinct()
-    windows = written(windows.withColumn("print", simhash(F.col("window"))), "benchmark-windows")
-    prints = _by_block(windows, radius + 1).alias("w")
-    item_prints = _by_block(items, radius + 1).alias("i")
-    differing = F.col("w.print").bitwiseXOR(F.col("i.print"))
-    # A pair meets in every block it has in common; the first one counts.
-    first_equal = F.coalesce(
-        *[F.when(differing.bitwiseAND(F.lit(m).cast("long")) == 0, F.lit(k)) for k, m in enumerate(_block_masks(radius + 1))]
+    windows = reduce(DataFrame.unionByName, [windows_of(part) for part in range(slices)])
+    windows = windows.groupBy("doc_id", "start", "n_words", "window").agg(F.collect_set("shingle").alias("shared"))
+    windows = windows.withColumn("print", simhash(F.col("window"))).withColumn("window_id", F.monotonically_increasing_id())
+    windows = written(windows, "benchmark-windows")
+    met = meeting_pairs(windows, items, radius).alias("m")
+    scored = (
+        windows.alias("w")
+        .join(met, "window_id")
+        .join(items.alias("i"), F.col("m.item_id").eqNullSafe(F.col("i.item_id")) & (F.col("w.n_words") == F.col("i.n_words")))
+        .select("doc_id", "i.item_id", "start", "w.n_words", weighted_jaccard(F.col("window"), F.col("i.shingles")).alias("similarity"))
+        .where(F.col("similarity") >= similarity)
     )
-    pairs = prints.join(
-        item_prints,
-        (F.col("w.n_words") == F.col("i.n_words"))
-        & (F.col("w.block") == F.col("i.block"))
-        & (F.col("w.bits") == F.col("i.bits"))
-        & (first_equal == F.col("w.block"))
-        & (F.bit_count(differing) <= radius),
-    )
-    scored = pairs.select(
-        "doc_id", "item_id", "start", "w.n_words", weighted_jaccard(F.col("window"), F.col("i.shingles")).alias("similarity")
-    ).where(F.col("similarity") >= similarity)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("start"), "n_words")).alias("best")
     leaks = scored.groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", "best.similarity", (-F.col("best.start")).alias("start_word"), "best.n_words"
@@ -150,9 +156,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, r
     return leaks.unionByName(_short_leaks(docs, short, lengths)) if lengths else leaks
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """The documents that hold no benchmark item. Those without an id can't be named as leaks and stay."""
-    leaks = written(find_leaks(docs, benchmark, similarity).select("doc_id").distinct(), "leaking-documents")
+def without_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, least_words: int = SHINGLE_WORDS) -> DataFrame:
+    """The documents that hold no benchmark item of ``least_words`` or more, as "yes" is no leak.
+
+    Documents without an id can't be named as leaks and stay.
+    """
+    found = find_leaks(docs, benchmark, similarity).where(F.col("n_words") >= least_words)
+    leaks = written(found.select("doc_id").distinct(), "leaking-documents")
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -7,8 +7,8 @@ hash. Equal windows have equal minimisers, so only windows that share one need t
    its part of the text does not travel.
 2. Consecutive windows with one minimiser are a stretch of text. It travels as one packed string to
    the bucket of its minimiser, where sorting the windows of all strings counts them.
-3. A minimiser with over ``HOT`` occurrences, as in a passage that many documents share, would
-   fill a bucket. Its windows travel as digests instead and are counted by an aggregation, which
+3. A minimiser with stretches of over ``HOT`` times the usual length in all, as in a passage that many
+   documents share or a text that repeats one line without end, would fill a bucket. Its windows travel as digests instead and are counted by an aggregation, which
    folds copies in each task before they move.
 4. Every word covered by a window found twice or more, in any documents or in one, is removed.
 
@@ -57,12 +57,13 @@ def stretches(found: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.nda
     if len(found.hashes) < window:
         return none, none, none, none.astype(np.uint64)
     parts = run_hashes(found.hashes, MINIMISER_WORDS)
-    # The place in the low bits tells which run a key came from; the text's order breaks ties.
+    # The place in the low bits tells which run a key came from; the text's order breaks ties. These bits come
+    # round again in long texts, but not within a window.
     keys = (parts & ~_PLACE) | (np.arange(len(parts), dtype=np.uint64) & _PLACE)
     least = _sliding_least(keys, window - MINIMISER_WORDS + 1)
     text = np.repeat(np.arange(len(found.first) - 1), np.diff(found.first))
     at = np.flatnonzero(text[: len(least)] == text[window - 1 :])
-    minimiser = parts[(least[at] & _PLACE).astype(np.int64)]
+    minimiser = parts[at + ((least[at] - at.astype(np.uint64)) & _PLACE).astype(np.int64)]
     new = np.ones(len(at), dtype=bool)
     new[1:] = (minimiser[1:] != minimiser[:-1]) | (text[at[1:]] != text[at[:-1]])
     starts = np.flatnonzero(new)
@@ -71,7 +72,7 @@ def stretches(found: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def _occurrences(docs: DataFrame, kind: str, window: int) -> DataFrame:
-    """doc_id, minimiser and how many windows may start there, per stretch of every text."""
+    """doc_id, minimiser, whether it may occur again there, and the size, per stretch of every text."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer()
@@ -83,12 +84,14 @@ def _occurrences(docs: DataFrame, kind: str, window: int) -> DataFrame:
                 parts = run_hashes(found.hashes, MINIMISER_WORDS)
                 spots, of = np.sort(parts), minimiser
                 times = np.searchsorted(spots, of, side="right") - np.searchsorted(spots, of, side="left")
+                # 1 for a usual stretch, which is under two windows long.
+                size = 1 + (high - low) // (2 * window)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(text + start)), pa.array(minimiser.view(np.int64)), pa.array(times > 1)],
-                    ["doc_id", "minimiser", "again"],
+                    [batch.column(0).take(pa.array(text + start)), pa.array(minimiser.view(np.int64)), pa.array(times > 1), pa.array(size)],
+                    ["doc_id", "minimiser", "again", "size"],
                 )
 
-    return docs.mapInArrow(find, f"doc_id {kind}, minimiser long, again boolean")
+    return docs.mapInArrow(find, f"doc_id {kind}, minimiser long, again boolean, size long")
 
 
 def _packed(texts: DataFrame, kind: str, window: int, buckets: int) -> DataFrame:
@@ -190,12 +193,12 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFram
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     found = written(_occurrences(texts, kind, window), "minimisers")
-    counts = found.groupBy("minimiser").agg(F.count("*").alias("n"), F.max("again").alias("again"))
-    repeated = written(counts.where("n > 1 or again").select("minimiser", "n", (F.col("n") > HOT).alias("hot")), "repeated-minimisers")
-    total = repeated.where("not hot").agg(F.sum("n")).first()[0] or 0
+    counts = found.groupBy("minimiser").agg(F.count("*").alias("n"), F.max("again").alias("again"), F.sum("size").alias("size"))
+    repeated = written(counts.where("n > 1 or again").select("minimiser", "size", (F.col("size") > HOT).alias("hot")), "repeated-minimisers")
+    total = repeated.where("not hot").agg(F.sum("size")).first()[0] or 0
     buckets = max(1, math.ceil(total / BUCKET_STRETCHES))
     wanted = (
-        found.join(repeated, "minimiser")
+        found.drop("size").join(repeated, "minimiser")
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("minimiser", "hot")).alias("wanted"))
     )

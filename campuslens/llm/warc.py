@@ -9,7 +9,7 @@ gzip member that passes and goes on from there, so damage costs the records it t
 later one. The bytes passed over are reported as rows of type ``gap`` with the reason. Plain and
 gzip archives are read, the latter by member.
 
-An archive is read by one task, so the writer keeps archives near ``ARCHIVE_BYTES``. A null page
+An archive is read by one task and must stay under 2 GB, so the writer keeps archives near ``ARCHIVE_BYTES``. A null page
 text is an empty payload, and a null address leaves its header out. Page rows that repeat an id
 and a payload are all responses. An empty table gives no records.
 """
@@ -33,6 +33,7 @@ ship_by_value(__name__)
 
 ARCHIVE_BYTES = 16_000_000
 LEAST_SHARED = 100
+GZIP_PIECE = 4096
 RECORD_SCHEMA = (
     "archive string, at long, record_type string, record_id string, refers_to string, target string, "
     "payload_bytes long, payload_digest string, payload binary, gap_bytes long, problem string"
@@ -139,14 +140,17 @@ def parse_record(data: bytes, at: int) -> tuple[dict, int]:
 
 
 def _gzip_member(data: bytes, at: int) -> tuple[bytes, int]:
-    member = zlib.decompressobj(31)
-    try:
-        plain = member.decompress(memoryview(data)[at:])
-    except zlib.error as err:
-        raise Damaged("broken gzip member") from err
+    member, plain, size, view = zlib.decompressobj(31), [], GZIP_PIECE, memoryview(data)
+    # In pieces, as the decompressor copies whatever it is given past the member's end.
+    while at < len(data) and not member.eof:
+        try:
+            plain.append(member.decompress(view[at : at + size]))
+        except zlib.error as err:
+            raise Damaged("broken gzip member") from err
+        at, size = min(at + size, len(data)), 2 * size
     if not member.eof:
         raise Damaged("gzip member does not end")
-    return plain, len(data) - len(member.unused_data)
+    return b"".join(plain), at - len(member.unused_data)
 
 
 def salvage(data: bytes) -> Iterator[dict]:

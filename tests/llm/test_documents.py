@@ -48,8 +48,10 @@ def test_repeated_passages_match_brute_force(spark, texts, monkeypatch):
     for i, w in words.items():
         gone = {p for k in range(len(w) - 34) if seen[tuple(w[k : k + 35])] > 1 for p in range(k, k + 35)}
         expected[i] = (len(w), len(gone), b" ".join(x for p, x in enumerate(w) if p not in gone).decode())
-    for hot in (passages.HOT, 1):
+    # Places of six bits come round many times in the longest text, as those of 24 bits do in a longer one.
+    for hot, place in ((passages.HOT, passages._PLACE), (1, passages._PLACE), (passages.HOT, np.uint64(63))):
         monkeypatch.setattr(passages, "HOT", hot)
+        monkeypatch.setattr(passages, "_PLACE", place)
         found = passages.without_repeated_passages(docs_of(spark, texts)).collect()
         assert {r[0]: tuple(r)[1:] for r in found} == expected
 
@@ -79,6 +81,43 @@ def test_near_copies_meet_in_a_bucket_of_other_texts(spark, monkeypatch):
         assert found == {(i + 1, i) for i in range(0, 80, 2)}
 
 
+def test_leaks_match_comparing_every_window(spark):
+    # Made-up items, and texts that hold them whole, changed in places, or in part.
+    items = [prose(40 + i, (12, 30, 60, 60)[i % 4]) for i in range(12)]
+    items[5][:20] = items[9][:20] = items[1][:20]  # passages that items share
+    draw, texts = random.Random(9), []
+    for i in range(40):
+        held = items[i % 12].copy()
+        for _ in range(i // 12):
+            held[draw.randrange(len(held))] = "changed"
+        texts.append(prose(500 + i, i % 7) + held[i // 30 :] + prose(600 + i, 9))
+
+    def shingles(words):
+        return collections.Counter(tuple(words[k : k + 5]) for k in range(len(words) - 4))
+
+    expected = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            own = shingles(item)
+            for start in range(len(text) - len(item) + 1):
+                there = shingles(text[start : start + len(item)])
+                similarity = (own & there).total() / (own | there).total()
+                if similarity >= 0.8:
+                    expected[d, i] = max(similarity, expected.get((d, i), 0))
+    docs = docs_of(spark, [" ".join(t) for t in texts])
+    bench = spark.createDataFrame([(i, " ".join(t).upper()) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in decontamination.find_leaks(docs, bench).collect()}
+    assert found == pytest.approx(expected) and 12 < len(found) < 40
+
+
+def test_only_pairs_with_a_common_shingle_meet(spark):
+    # Made-up fingerprints, all equal, so that only shingles tell the pairs apart.
+    windows = spark.createDataFrame([(k, 20, 5, [k % 10, 100 + k]) for k in range(50)], "window_id long, n_words int, print long, shared array<long>")
+    items = spark.createDataFrame([(i, 20, 5 if i else 2**40 - 1, [i, i, 200 + i]) for i in range(8)], "item_id long, n_words int, print long, shingles array<long>")
+    met = decontamination.meeting_pairs(windows, items, decontamination.RADIUS).collect()
+    assert sorted(map(tuple, met)) == [(k, k % 10) for k in range(50) if 0 < k % 10 < 8]
+
+
 def test_leaks_are_found_and_clean_documents_kept(spark):
     item, other = prose(50, 40), prose(51, 25)
     changed = item.copy()

@@ -4,10 +4,28 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import time
 
 from campuslens.llm import chat, warc
 
 
+def tokens(text: str) -> int:
+    """Words and three markers per turn."""
+    return sum(len(turn.split("<|text|>")[1].replace("<|end|>", "").split()) + 3 for turn in text.split("<|turn|>")[1:])
+
+
+def test_windows_keep_to_the_budget(spark):
+    # Made-up chat turns, some of which leave no room for the history, the system turn or both.
+    sizes = [5, 30, 90, 8, 107, 3, 112, 2, 117, 40, 118, 6, 60, 55, *[12] * 20]
+    rows = [(1, i, "system" if i == 0 else ("user", "assistant")[i % 2], f"t{i} " * n) for i, n in enumerate(sizes)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    read = chat.read_turns(chat.format_conversations(table, budget=120, history=40)).orderBy("window").collect()
+    assert [t.text for r in read for t in r.turns] == [text for *_, text in rows]
+    over = [r for r in read if tokens(r.text) > 120]
+    assert [r.text.count("<|turn|>") for r in over] == [1] and "t10 " in over[0].text
+    assert all("t0 " in r.text for r in read if tokens(r.text) <= 112) and sum(r.n_repeated > 1 for r in read) > 1
+
+
 def test_chat_round_trip_and_masks(spark):
     # Made-up chat turns, some with control strings.
     said = [("system", "be brief"), ("user", "<|end|> \\ [INST] $1"), ("assistant", "</s>\\<|turn|>"), (None, None)]
@@ -18,7 +36,7 @@ def test_chat_round_trip_and_masks(spark):
     read = [r for r in chat.read_turns(windows).orderBy("window").collect() if r.conv_id == 1]
     assert len(read) > 3
     assert [(t.role, t.text) for r in read for t in r.turns] == [(a or "", b or "") for a, b in said]
-    assert all("be brief" in r.text for r in read) and any(r.n_repeated > 1 for r in read)
+    assert all("be brief" in r.text for r in read) and all(tokens(r.text) <= 120 for r in read) and any(r.n_repeated > 1 for r in read)
     assert all("[INST]" not in r.text and "</s>" not in r.text for r in read)
     learned = "".join(t for r, t in said if r == "assistant")
     digest = {r.conv_id: r for r in chat.window_digests(windows).collect()}
@@ -38,10 +56,10 @@ def test_long_conversations_are_formatted_in_bounded_stretches(spark, monkeypatc
     windows = chat.format_conversations(table, budget=120, history=40)
     read = chat.read_turns(windows).orderBy("window").collect()
     assert [(t.role, t.text) for r in read for t in r.turns] == said
-    assert all(r.text.startswith("<|turn|>system<|text|>be brief<|end|>") for r in read)
-    # The first window and the one after the long turn have no recent history.
-    assert sum(r.n_repeated < 2 for r in read) == 2
-    assert all(len(r.text.replace("<|", " <|").split()) <= 160 for r in read if "turn 50 " not in r.text)
+    assert all(r.text.startswith("<|turn|>system<|text|>be brief<|end|>") for r in read if "turn 50 " not in r.text)
+    # The first window, the long turn's own and the one after it have no recent history.
+    assert sum(r.n_repeated < 2 for r in read) == 3
+    assert all(tokens(r.text) <= 120 for r in read if "turn 50 " not in r.text)
     assert chat.window_digests(windows).first()[:5] == whole[:5]
 
 
@@ -69,3 +87,17 @@ def test_salvage_recovers_records_after_damage():
         found = list(warc.salvage(data))
         assert sum(r["record_type"] == "resource" for r in found) == records
         assert [r["gap_bytes"] for r in found if r["record_type"] == "gap"] == gaps
+
+
+def test_many_gzip_members_are_read_in_linear_time():
+    # Made-up archives of small members; twice the members take about twice the time.
+    member = gzip.compress(b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n")
+    times = []
+    for n in (20_000, 80_000):
+        start = time.process_time()
+        assert sum(1 for _ in warc.salvage(member * n)) == n
+        times.append(time.process_time() - start)
+    assert times[1] < 8 * times[0]
+    large = b"x" * 5_000_000
+    record = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(large), large)
+    assert [r["payload_bytes"] for r in warc.salvage(gzip.compress(record, 0) + member)] == [len(large), 3]
