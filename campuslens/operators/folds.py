@@ -5,16 +5,16 @@ preference" as a ``max`` over a struct, which Spark folds partially in every tas
 
 For functions written in Python, ``reduce_by_key`` and ``aggregate_by_key`` run as a tree:
 each task folds its own rows per key, the partial results are shuffled by key, and a second
-step merges them. Rows pass through Arrow with their own types, so large integers next to nulls
-stay exact. A key therefore meets at most one partial
-per map task in the final step, however many rows it has: no group is ever collected whole.
+step merges them. A key therefore meets at most one partial per map task in the final step, however
+many rows it has. Both steps get their rows sorted by key and pass a key on as soon as
+the next one begins, so a worker holds one key and one batch, never all keys of its task. Rows
+pass through Arrow with their own types, so large integers next to nulls stay exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-import functools
 import pickle
 from typing import Any
 
@@ -76,35 +76,41 @@ def reduce_by_key(
     partial_schema = T.StructType([*df.schema.fields, T.StructField("_seg", df.schema[order].dataType, True)])
     src = df if commutative else df.repartitionByRange(order)
 
-    def partial(batches):
-        accs: dict = {}
-        starts: dict = {}
-        schema = None
+    def fold(batches, step, schema_of):
+        """One row per run of equal keys, folded by ``step(folded or None, row)``."""
+        key_now, folded, schema = None, None, None
         for batch in batches:
-            schema = batch.schema
+            schema, done = schema_of(batch.schema), []
             for row in batch.to_pylist():
-                k = row[key]
-                starts.setdefault(k, row[order])
-                accs[k] = fn(accs[k], row) if k in accs else row
-        if accs:
-            rows = [{**acc, "_seg": starts[k]} for k, acc in accs.items()]
-            yield pa.RecordBatch.from_pylist(rows, schema.append(pa.field("_seg", schema.field(order).type)))
+                if folded is not None and row[key] != key_now:
+                    done.append(folded)
+                    folded = None
+                key_now = row[key]
+                folded = step(folded, row)
+            if done:
+                yield pa.RecordBatch.from_pylist(done, schema)
+        if folded is not None:
+            yield pa.RecordBatch.from_pylist([folded], schema)
+
+    def partial(batches):
+        def step(folded, row):
+            if folded is None:
+                return {**row, "_seg": row[order]}
+            start = folded.pop("_seg")
+            return {**fn(folded, row), "_seg": start}
+
+        return fold(batches, step, lambda schema: schema.append(pa.field("_seg", schema.field(order).type)))
 
     def final(batches):
-        groups: dict = {}
-        schema = None
-        for batch in batches:
-            schema = batch.schema
-            for row in batch.to_pylist():
-                groups.setdefault(row[key], []).append((row.pop("_seg"), row))
-        if groups:
-            # Nulls come first, as in the sort that ordered the rows.
-            parts = [sorted(g, key=lambda p: (p[0] is not None, p[0])) for g in groups.values()]
-            rows = [functools.reduce(fn, [row for _, row in part]) for part in parts]
-            yield pa.RecordBatch.from_pylist(rows, schema.remove(schema.get_field_index("_seg")))
+        def step(folded, row):
+            del row["_seg"]
+            return row if folded is None else fn(folded, row)
+
+        return fold(batches, step, lambda schema: schema.remove(schema.get_field_index("_seg")))
 
-    # At most one partial per map task and key reaches the second step.
-    return src.sortWithinPartitions(order).mapInArrow(partial, partial_schema).repartition(key).mapInArrow(final, df.schema)
+    partials = src.sortWithinPartitions(key, order).mapInArrow(partial, partial_schema)
+    # At most one partial per map task and key reaches the second step, in input order, nulls first.
+    return partials.repartition(key).sortWithinPartitions(key, "_seg").mapInArrow(final, df.schema)
 
 
 @dataclass(frozen=True)
@@ -142,45 +148,54 @@ def aggregate_by_key(df: DataFrame, key: str, value: str, agg: KeyedAggregate, *
     )
 
     def partial(batches):
-        accs: dict = {}
-        firsts: dict = {}
-        key_field = None
+        held = None  # (key, first, accumulator) of the key that may go on in the next batch
+
+        def packed(groups, key_type):
+            keys = pa.array([g[0] for g in groups], key_type)
+            return pa.RecordBatch.from_arrays([keys, pa.array(map(pickle.dumps, groups), pa.binary())], names=[key, "_acc"])
+
         for batch in batches:
-            key_field = batch.schema.field(key)
+            if not batch.num_rows:
+                continue
             grouped = batch.to_pandas(types_mapper=EXACT_INTEGERS.get).groupby(key, dropna=False, sort=False)
-            for k, lo in grouped[first_of].min().items():
-                k = _key_value(k)
-                firsts[k] = _lower(firsts.get(k), _key_value(lo))
-            if isinstance(agg.add, str):
-                for k, part_acc in grouped[value].agg(agg.add).items():
-                    k = _key_value(k)
-                    accs[k] = agg.merge(accs[k] if k in accs else agg.zero(), part_acc)
-            else:
-                for k, part in grouped:
-                    k = _key_value(k)
-                    accs[k] = agg.add(accs[k] if k in accs else agg.zero(), part[value])
-        if accs:
-            blobs = [pickle.dumps((k, firsts[k], accs[k])) for k in accs]
-            keys = pa.array(list(accs), key_field.type)
-            yield pa.RecordBatch.from_arrays([keys, pa.array(blobs, pa.binary())], names=[key, "_acc"])
+            firsts = grouped[first_of].min()
+            parts = grouped[value].agg(agg.add) if isinstance(agg.add, str) else (part[value] for _, part in grouped)
+            done = []
+            for (k, lo), part in zip(firsts.items(), parts):
+                k, lo = _key_value(k), _key_value(lo)
+                if held is not None and held[0] == k:
+                    lo, acc = _lower(held[1], lo), held[2]
+                else:
+                    done += [] if held is None else [held]
+                    acc = agg.zero()
+                held = (k, lo, agg.merge(acc, part) if isinstance(agg.add, str) else agg.add(acc, part))
+            if done:
+                yield packed(done, batch.schema.field(key).type)
+            last_type = batch.schema.field(key).type
+        if held is not None:
+            yield packed([held], last_type)
 
     def final(batches):
-        merged: dict = {}
+        def table(groups):
+            columns = zip((first_of, key, value), zip(*[(lo, k, agg.finish(acc)) for k, lo, acc in groups]))
+            return pd.DataFrame({name: pd.Series(values, dtype=object) for name, values in columns})
+
+        held = None
         for pdf in batches:
+            done = []
             for k, lo, acc in map(pickle.loads, pdf["_acc"]):
-                if k in merged:
-                    acc, lo = agg.merge(merged[k][1], acc), _lower(merged[k][0], lo)
-                merged[k] = (lo, acc)
-        if merged:
-            columns = {
-                first_of: [lo for lo, _ in merged.values()],
-                key: list(merged),
-                value: [agg.finish(acc) for _, acc in merged.values()],
-            }
-            yield pd.DataFrame({name: pd.Series(values, dtype=object) for name, values in columns.items()})
-
-    partials = df.select(key, value, first_of).mapInArrow(partial, partial_schema)
-    return partials.repartition(key).mapInPandas(final, out_schema)
+                if held is not None and held[0] == k:
+                    held = (k, _lower(held[1], lo), agg.merge(held[2], acc))
+                else:
+                    done += [] if held is None else [held]
+                    held = (k, lo, acc)
+            if done:
+                yield table(done)
+        if held is not None:
+            yield table([held])
+
+    partials = df.select(key, value, first_of).sortWithinPartitions(key).mapInArrow(partial, partial_schema)
+    return partials.repartition(key).sortWithinPartitions(key).mapInPandas(final, out_schema)
 
 
 def _truncate_half(total: int) -> int:

@@ -395,3 +395,20 @@ def test_user_folds_keep_large_integers_next_to_nulls(spark):
     assert rows_of(reduced) == rows_of(df)
     kept = folds.KeyedAggregate(zero=lambda: 0, add="max", merge=lambda a, b: b, finish=lambda v: None if v is pd.NA else int(v))
     assert rows_of(folds.aggregate_by_key(df.coalesce(1), "name", "age", kept)) == rows_of(df)
+
+
+def test_folds_hold_one_key_at_a_time_across_batches(spark):
+    # Batches of three rows, so that keys begin and end anywhere in them.
+    rows = [(i, f"k{i % 40}" if i % 9 else None, i % 7 if i % 5 else None, 0) for i in range(1, 401)]
+    df = feed_df(spark, rows).select("id", "name", "age").repartition(3)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(size, "3")
+    try:
+        last = rows_of(folds.reduce_by_key(df, "name", lambda a, b: b))
+        summed = rows_of(folds.aggregate_by_key(df, "name", "age", folds.HALVED_SUM))
+    finally:
+        spark.conf.unset(size)
+    names = {r[1] for r in rows}
+    assert last == sorted((max(r[:3] for r in rows if r[1] == n) for n in names), key=repr)
+    expected = [(min(r[0] for r in rows if r[1] == n), n, sum(r[2] or 0 for r in rows if r[1] == n) // 2) for n in names]
+    assert summed == sorted(expected, key=repr)
