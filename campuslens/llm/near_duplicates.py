@@ -38,9 +38,8 @@ ship_by_value(__name__)
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 COMMON = 0.01
-# Words in a smaller share of a task's texts are not reported by it, so a word's share is known
-# to within this much.
-LEFT_OUT = 0.0005
+# Different words that a task counts before it hands its counts on.
+COUNTED_AT_ONCE = 4_000_000
 # Share of equal samples from which a pair is verified. A pair at the threshold stays below it
 # with a chance under one in a million.
 LEAST_AGREEMENT = 0.5
@@ -55,12 +54,14 @@ def common_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, texts = Tokenizer(), 0
-        words, times = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        words, times = [], []
 
-        def fold() -> None:
+        def counted() -> pa.RecordBatch:
             word, where = np.unique(np.concatenate(words), return_inverse=True)
-            times[:] = [np.bincount(where, weights=np.concatenate(times), minlength=len(word)).astype(np.int64)]
-            words[:] = [word]
+            n = np.bincount(where, weights=np.concatenate(times), minlength=len(word)).astype(np.int64)
+            words.clear()
+            times.clear()
+            return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
         for batch in batches:
             for start, end, found, _ in tokenizer.chunks(batch.column(0)):
@@ -71,15 +72,15 @@ def common_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 word, n = np.unique(once, return_counts=True)
                 words.append(word)
                 times.append(n)
-                if sum(map(len, words)) > 4_000_000:
-                    fold()
-        fold()
-        kept = times[0] >= LEFT_OUT * texts
-        yield pa.RecordBatch.from_arrays([pa.array(words[0][kept].view(np.int64)), pa.array(times[0][kept])], ["word", "n"])
+                if sum(map(len, words)) > COUNTED_AT_ONCE:
+                    yield counted()
+        if words:
+            yield counted()
         yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([texts], pa.int64())], ["word", "n"])
 
     counts = docs.select(F.col("text").cast("string")).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = written(counts, "word-counts")
+    # Of the single words only those in several texts are written; most words are in one.
+    counts = written(counts.where("word is null or n > 1"), "word-counts")
     total = counts.where("word is null").agg(F.sum("n")).first()[0] or 0
     least = max(2.0, COMMON * total)
     common = counts.where("word is not null").where(F.col("n") >= least).collect()

@@ -6,6 +6,7 @@ import collections
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +66,37 @@ def test_near_duplicate_classes(spark, texts, monkeypatch):
     assert near_duplicates.without_near_duplicates(repeated).count() == len(texts) - 2
 
 
+def test_near_duplicates_match_comparing_all_pairs(spark):
+    # Made-up texts: families of copies with more and more changed words, down to well below the threshold.
+    draw, made = random.Random(4), []
+    for family in range(25):
+        base = prose(900 + family, draw.randrange(40, 200))
+        for changes in range(6):
+            text = base.copy()
+            for _ in range(changes * len(base) // 90):
+                text[draw.randrange(len(text))] = draw.choice(["the", "of", "new", f"x{family}"])
+            made.append(" ".join(text))
+    docs = docs_of(spark, made)
+    words, rarity = near_duplicates.common_words(docs.repartition(7))
+    again = near_duplicates.common_words(docs.coalesce(1))
+    assert len(words) and all((a == b).all() for a, b in zip((words, rarity), again))
+    bags = []
+    for _, shingles, weights in near_duplicates.Shingler(words, rarity).texts(pa.array(made)):
+        bags.append(collections.defaultdict(float))
+        for s, w in zip(shingles.tolist(), weights.tolist()):
+            bags[-1][s] += w
+    classes = dict(near_duplicates.near_duplicate_classes(docs).collect())
+    near = apart = 0
+    for a in range(len(made)):
+        for b in range(a):
+            shared = sum(min(w, bags[b][s]) for s, w in list(bags[a].items()) if s in bags[b])
+            if shared >= 0.8 * (sum(bags[a].values()) + sum(bags[b].values()) - shared):
+                near += 1
+                apart += classes[a] != classes[b]
+    assert near > 50 and apart <= 0.02 * near
+    assert all(a // 6 == c // 6 for a, c in classes.items())
+
+
 def test_near_copies_meet_in_a_bucket_of_other_texts(spark, monkeypatch):
     # Made-up signatures: all texts share a bucket, and only 2k and 2k + 1 are alike.
     draw = np.random.default_rng(5)
