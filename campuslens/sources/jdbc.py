@@ -2,7 +2,9 @@
 
 Connection details always come from the caller. A table scan splits on ranges of an integer
 key: Spark's JDBC reader gives the first range everything below its upper edge (and null
-keys) and the last range everything above its lower edge, so no row is lost or read twice.
+keys) and the last range everything above its lower edge, so no row is lost or read twice. Where
+keys come in clusters, ranges of equal width hold very different numbers of rows; ``scan_balanced``
+cuts at the keys' quantiles instead.
 Text comes back as the driver returns it; nothing is collated on the Spark side.
 """
 
@@ -88,6 +90,43 @@ def scan_table(
     return _typed(reader.load(), declared)
 
 
+def quantile_query(table: str, key: str, ranges: int) -> str:
+    """SQL for the smallest key of each of ``ranges`` equal shares of the rows. It reads the key's index only."""
+    shares = f"SELECT {key} AS k, NTILE({ranges}) OVER (ORDER BY {key}) AS share FROM {table} WHERE {key} IS NOT NULL"
+    return f"SELECT MIN(k) AS lo FROM ({shares}) AS shares GROUP BY share"
+
+
+def range_predicates(key: str, starts: list[int]) -> list[str]:
+    """Conditions that deal every row to one range; the first takes what lies below and null keys."""
+    cuts = sorted(set(starts))[1:]
+    if not cuts:
+        return ["1 = 1"]
+    inner = [f"{key} >= {low} AND {key} < {high}" for low, high in zip(cuts, cuts[1:])]
+    return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
+
+
+def scan_balanced(
+    spark: SparkSession,
+    conn: JdbcConnection,
+    table: str,
+    declared: T.StructType,
+    *,
+    key: str = "id",
+    partitions: int | None = None,
+    fetch_size: int = 10_000,
+) -> DataFrame:
+    """As ``scan_table``, in ranges of about equally many rows, however unevenly the keys are spread.
+
+    The database must know window functions. Rows that share one key stay together.
+    """
+    partitions = partitions or spark.sparkContext.defaultParallelism
+    shares = spark.read.format("jdbc").options(**conn.options()).option("query", quantile_query(table, key, partitions)).load()
+    starts = [int(row[0]) for row in shares.collect()]  # one row per range
+    options = {k: v for k, v in conn.options().items() if k != "url"}
+    reader = spark.read.option("customSchema", custom_schema(declared)).option("fetchsize", str(fetch_size))
+    return _typed(reader.jdbc(conn.url, table, predicates=range_predicates(key, starts), properties=options), declared)
+
+
 def scan_query(spark: SparkSession, conn: JdbcConnection, query: str, declared: T.StructType) -> DataFrame:
     """The result of ``query`` under the declared types, not the database's own."""
     df = (

@@ -126,3 +126,32 @@ def test_refresh_materialises_before_truncating(monkeypatch):
     assert order[0][0] == "materialize" and order[0][1].startswith("/shared/staging/jdbc-refresh-")
     assert writer.calls["mode"] == "overwrite" and writer.calls["truncate"] == "true"
     assert writer.calls["dbtable"] == "std_scorebar" and order[-1] == ("remove", order[0][1])
+
+
+def test_balanced_ranges_hold_equally_many_rows_of_clustered_ids():
+    import duckdb
+
+    # Made-up ids: two dense clusters far apart, single ones between them, and a null.
+    ids = [*range(1, 5001), *range(10**12, 10**12 + 3000), *range(10**6, 10**9, 10**7), None]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE exams AS SELECT unnest(?::BIGINT[]) AS id", [ids])
+    starts = [r[0] for r in con.execute(jdbc.quantile_query("exams", "id", 8)).fetchall()]
+    sizes = [con.execute(f"SELECT count(*) FROM exams WHERE {p}").fetchone()[0] for p in jdbc.range_predicates("id", starts)]
+    assert len(sizes) == 8 and sum(sizes) == len(ids) and max(sizes) <= min(sizes) + 2
+    # Few different keys, or none, still give each row one range.
+    for few in ([7, 7, 7, None], [None], []):
+        con.execute("CREATE OR REPLACE TABLE exams AS SELECT unnest(?::BIGINT[]) AS id", [few])
+        starts = [r[0] for r in con.execute(jdbc.quantile_query("exams", "id", 8)).fetchall()]
+        sizes = [con.execute(f"SELECT count(*) FROM exams WHERE {p}").fetchone()[0] for p in jdbc.range_predicates("id", starts)]
+        assert sum(sizes) == len(few)
+
+
+def test_balanced_scan_hands_its_ranges_to_spark(monkeypatch):
+    shares, table_reader = Recorder(SimpleNamespace(collect=lambda: [(40,), (5,), (90,)])), Recorder()
+    table_reader.jdbc = lambda url, table, **kw: table_reader.calls.update(url=url, table=table, **kw)
+    monkeypatch.setattr(jdbc, "_typed", lambda df, declared: df)
+    jdbc.scan_balanced(FakeSpark(shares, table_reader), CONN, "std_exam", schemas.EXAM_SCHEMA, partitions=3)
+    calls = table_reader.calls
+    assert (calls["url"], calls["table"], calls["properties"]) == (CONN.url, "std_exam", {"user": "reader", "password": "made-up"})
+    assert calls["predicates"] == ["id < 40 OR id IS NULL", "id >= 40 AND id < 90", "id >= 90"]
+    assert calls["customSchema"].startswith("id BIGINT")
