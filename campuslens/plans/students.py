@@ -62,10 +62,14 @@ def class_report(roster: DataFrame, exams: DataFrame, checkins: DataFrame) -> Da
     return groups.agg(*[F.sum(c).alias(c) for c in counts])
 
 
+def plain_subject(examclass: Column) -> Column:
+    """A subject in one bracket width and case, without outer spaces."""
+    return F.trim(F.translate(examclass, "（）" + CAPITALS, "()" + CAPITALS.lower()))
+
+
 def subject_name(examclass: Column) -> Column:
-    """A subject without its spelling variants: bracket width, case, outer spaces, retake mark."""
-    plain = F.trim(F.translate(examclass, "（）" + CAPITALS, "()" + CAPITALS.lower()))
-    return F.trim(F.regexp_replace(plain, RETAKE, ""))
+    """A subject without its spelling variants, the retake mark included."""
+    return F.trim(F.regexp_replace(plain_subject(examclass), RETAKE, ""))
 
 
 def final_marks(exams: DataFrame) -> DataFrame:
