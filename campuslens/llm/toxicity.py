@@ -5,22 +5,27 @@ other letters between them: a run spread over ``s`` letters counts ``DECAY ** s`
 still recognised with a letter inserted, left out or appended, and signs inside a word
 are skipped. Single letters in a row, as in "i d i o t", are read as one word.
 
-Labels are given to documents, while an insult is a word in one of their sentences. A word's own
-label comes from the labelled sentences it stands in: how many different neighbours it has
-in toxic documents and in others. Counting neighbours instead of documents keeps copies of one
-toxic text from marking all its words. The machine learns from these words over Nyström
-landmarks, a fixed number of words that stand for the kernel's space. The kernel is a sum over
-runs, so the fitted machine is one weight per run, and a text of any length is scored in one
+Labels are given to whole texts, while an insult is a word in one of their sentences. So a labelled
+text is a bag of words, and the machine learns from bags: a toxic text is as toxic as its most toxic word,
+and no word of a clean text may be toxic. Training takes turns. Each labelled text puts forward its most toxic
+word, the machine is fitted on these words under the labels of their texts, and then chooses anew. Words of clean
+texts that were ever put forward stay. The first choice is by neighbours: an insult has
+more different neighbours in toxic texts than its frequency explains. Counting neighbours
+instead of texts keeps copies of one toxic text from marking all its words.
+
+The machine works over Nyström landmarks, a fixed number of words that stand for the kernel's space. The kernel
+is a sum over runs, so the fitted machine is one weight per run, and a text of any length is scored in one
 pass. The document's score is that of its most toxic word, calibrated on labelled documents.
 
 The machine is fitted on at most ``SAMPLE`` labelled documents, taken by a hash of their id, and
 scores all texts whole. Null, empty and letterless texts get the lowest score. Labels other than
-0 and 1 are left out. Without labelled toxic words, every score is the share of label 1. Repeated
+0 and 1 are left out. Without words in texts of both labels, every score is the share of label 1. Repeated
 rows are scored as separate rows. Empty tables give an empty result.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -35,9 +40,10 @@ from campuslens.llm.text import Tokenizer, Words, words
 
 SAMPLE = 20_000
 LANDMARKS = 400
-TOXIC_WORDS, CLEAN_WORDS = 2_000, 12_000
-# Log-likelihood above which a word's neighbours speak for a toxic word.
-EVIDENCE = 9.0
+# How often the labelled texts put forward their most toxic words.
+TURNS = 4
+# Letters of a word by which training knows it. Scoring reads words whole.
+LEARNED_LETTERS = 64
 DECAY = 0.7
 # Places of a run's other letters after the first.
 GAPS = ((1, 2), (1, 3), (2, 3), (1, 2, 3), (1, 2, 4), (1, 3, 4), (2, 3, 4))
@@ -68,8 +74,8 @@ def _letter_codes() -> np.ndarray:
     return codes
 
 
-def _units(found: Words, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Letters of all words, the unit of each letter, and the text of each unit."""
+def _units(found: Words, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Letters of all words, the unit of each letter, the text of each unit and the first word of each unit."""
     n_words = len(found.starts)
     lengths = found.ends - found.starts
     letters = codes[np.frombuffer(found.data, dtype=np.uint8)]
@@ -86,7 +92,7 @@ def _units(found: Words, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     starts, ends = np.flatnonzero(np.diff(unit, prepend=-1)), np.flatnonzero(np.diff(unit, append=-1)) + 1
     places = np.concatenate([ends, starts])
     marks = np.repeat([WORD_END, WORD_START], len(starts))
-    return np.insert(letters, places, marks), np.insert(unit, places, unit[np.concatenate([ends - 1, starts])]), text[~joined]
+    return np.insert(letters, places, marks), np.insert(unit, places, unit[np.concatenate([ends - 1, starts])]), text[~joined], np.flatnonzero(~joined)
 
 
 def _runs(letters: np.ndarray, unit: np.ndarray) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
@@ -101,16 +107,23 @@ def _runs(letters: np.ndarray, unit: np.ndarray) -> Iterator[tuple[float, np.nda
             yield DECAY**last, (code * 0x9E3779B1 >> 12) & ((1 << RUN_BITS) - 1), unit[same]
 
 
-def text_margins(found: Words, codes: np.ndarray, table: np.ndarray, bias: float) -> np.ndarray:
-    """The margin of each text's most toxic word; ``table`` has the weight of every run."""
-    letters, unit, text = _units(found, codes)
+def text_margins(found: Words, codes: np.ndarray, table: np.ndarray, bias: float) -> tuple[np.ndarray, list[str | None]]:
+    """Each text's most toxic word and its margin; ``table`` has the weight of every run."""
+    letters, unit, text, first = _units(found, codes)
     total, norm = np.zeros(len(text)), np.full(len(text), LEAST_NORM)
     for value, code, owner in _runs(letters, unit):
         total += np.bincount(owner, weights=table[code], minlength=len(text)) * value
         norm += np.bincount(owner, minlength=len(text)) * value**2
-    best = np.full(len(found.first) - 1, LOWEST)
-    np.maximum.at(best, text, total / np.sqrt(norm) + bias)
-    return best
+    margins = total / np.sqrt(norm) + bias
+    best, word = np.full(len(found.first) - 1, LOWEST), [None] * (len(found.first) - 1)
+    if len(text):
+        begins = np.flatnonzero(np.diff(text, prepend=-1))
+        best[text[begins]] = np.maximum(np.maximum.reduceat(margins, begins), LOWEST)
+        until = np.append(first[1:], len(found.starts))
+        for low, high in zip(begins, np.append(begins[1:], len(text)), strict=True):
+            top = low + int(margins[low:high].argmax())
+            word[text[low]] = found.data[found.starts[first[top]] : found.ends[until[top] - 1]][: 4 * LEARNED_LETTERS].decode(errors="ignore")
+    return best, word
 
 
 def _word_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,7 +132,7 @@ def _word_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     rows, runs, values = [], [], []
     norm = np.full(len(texts), LEAST_NORM)
     for start, _, found, _ in tokenizer.chunks(pa.array(texts, pa.string())):
-        letters, unit, text = _units(found, codes)
+        letters, unit, text, _ = _units(found, codes)
         for value, code, owner in _runs(letters, unit):
             rows.append(text[owner] + start)
             runs.append(code)
@@ -129,13 +142,22 @@ def _word_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return row, np.concatenate(runs), np.concatenate(values) / np.sqrt(norm[row])
 
 
-def _word_evidence(sample: DataFrame) -> DataFrame:
-    """word, toxic and clean: the number of different neighbourhoods in either kind of document."""
-    bare = F.transform(words(F.lower("text")), lambda w: F.regexp_replace(w, r"[^\p{L}]", ""))
-    placed = sample.select("label", bare.alias("w")).select("label", "w", F.posexplode("w").alias("i", "word"))
+def _first_choice(sample: DataFrame) -> DataFrame:
+    """label and word: of each text the word whose neighbours speak most for a toxic one, and of clean texts any other."""
+    bare = F.transform(words(F.lower("text")), lambda w: F.substring(F.regexp_replace(w, r"[^\p{L}]", ""), 1, LEARNED_LETTERS))
+    placed = sample.select("doc_id", "label", bare.alias("w")).select("doc_id", "label", "w", F.posexplode("w").alias("i", "word"))
     around = F.xxhash64(F.get("w", F.col("i") - 1), F.get("w", F.col("i") + 1))
-    seen = placed.where(F.length("word") >= 2).select("word", "label", around.alias("around")).distinct()
-    return seen.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    placed = placed.where(F.length("word") >= 2)
+    seen = placed.select("word", "label", around.alias("around")).distinct()
+    counts = written(seen.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")), "toxicity-words")
+    share = counts.agg(F.sum("toxic") / F.sum(F.col("toxic") + F.col("clean"))).first()[0] or 0.0
+    expected = (F.col("toxic") + F.col("clean")) * share
+    evidence = F.when(F.col("toxic") > expected, F.col("toxic") * F.log(F.col("toxic") / expected) - (F.col("toxic") - expected)).otherwise(0.0)
+    known = placed.select("doc_id", "label", "word").distinct().join(counts.select("word", evidence.alias("evidence")), "word")
+    chosen = known.groupBy("doc_id", "label").agg(
+        F.max_by("word", F.struct("evidence", "word")).alias("word"), F.min_by("word", F.xxhash64("word", "doc_id")).alias("other")
+    )
+    return chosen.select("label", F.explode(F.when(F.col("label") == 1, F.array("word")).otherwise(F.array("word", "other"))).alias("word"))
 
 
 def _fit_machine(toxic: list[str], clean: list[str], seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
@@ -197,7 +219,7 @@ def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def with_margins(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ()) -> DataFrame:
-    """doc_id, the columns ``keep`` and the margin of the most toxic word."""
+    """doc_id, the columns ``keep``, the most toxic word and its margin."""
     columns = ["doc_id", *keep]
     kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns)
     runs, weights, bias = model.runs, model.weights, model.bias
@@ -208,11 +230,11 @@ def with_margins(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] =
         table[runs] = weights
         for batch in batches:
             for start, end, found, _ in tokenizer.chunks(batch.column(0)):
-                margins = pa.array(text_margins(found, codes, table, bias))
+                margins, word = text_margins(found, codes, table, bias)
                 kept = [batch.column(k + 1).slice(start, end - start) for k in range(len(columns))]
-                yield pa.RecordBatch.from_arrays([*kept, margins], [*columns, "margin"])
+                yield pa.RecordBatch.from_arrays([*kept, pa.array(margins), pa.array(word, pa.string())], [*columns, "margin", "word"])
 
-    return docs.select(F.col("text").cast("string"), *columns).mapInArrow(measure, f"{kinds}, margin double")
+    return docs.select(F.col("text").cast("string"), *columns).mapInArrow(measure, f"{kinds}, margin double, word string")
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
@@ -220,29 +242,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
     known = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     labelled = written(docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "label"), "toxicity-sample")
-    evidence = written(_word_evidence(labelled), "toxicity-words")
     share = labelled.agg(F.avg("label")).first()[0]
-    totals = evidence.agg(F.sum("toxic"), F.sum("clean")).first()
-    nothing = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), LOWEST, 0.0, 0.0, 0.5 if share is None else float(share))
-    if not totals[0] or not totals[1]:
-        return nothing
-    expected = (F.col("toxic") + F.col("clean")) * (totals[0] / (totals[0] + totals[1]))
-    for_toxic = F.col("toxic") * F.log(F.col("toxic") / expected) - (F.col("toxic") - expected)
-    suspect = (for_toxic >= EVIDENCE) & (F.col("toxic") > 20 * F.col("clean"))
-    toxic = evidence.where(suspect).orderBy(for_toxic.desc(), "word").limit(TOXIC_WORDS).select("word", "toxic").collect()
-    # Half of the clean words are the most common ones, half are any.
-    others = evidence.where("clean > 0").where(~suspect).select("word", "clean")
-    common = others.orderBy(F.desc("clean"), "word").limit(CLEAN_WORDS // 2)
-    any_words = others.orderBy(F.xxhash64("word"), "word").limit(CLEAN_WORDS // 2)
-    clean = common.union(any_words).distinct().orderBy(F.xxhash64("word"), "word").collect()
-    if not toxic or not clean:
-        return nothing
-    runs, weights, bias = _fit_machine(
-        [r[0] for r in toxic], [r[0] for r in clean], np.array([r[1] for r in toxic + clean], dtype=float)
-    )
-    model = ToxicityModel(runs, weights, bias, 1.0, 0.0, float(share))
-    scored = with_margins(labelled, model, ("label",)).select("margin", "label").collect()  # at most ``sample`` rows
-    slope, shift = _calibrate(np.array([r[0] for r in scored]), np.array([r[1] for r in scored], dtype=float))
+    model = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), LOWEST, 0.0, 0.0, 0.5 if share is None else float(share))
+    chosen = Counter((r.label, r.word) for r in _first_choice(labelled).collect())  # at most two per labelled text
+    clean = Counter()
+    for _ in range(TURNS):
+        toxic = {word: n for (label, word), n in chosen.items() if label}
+        clean.update({word: n for (label, word), n in chosen.items() if not label})
+        if not toxic or not clean:
+            return model
+        seen = np.array([*(toxic[w] for w in sorted(toxic)), *(clean[w] for w in sorted(clean))], dtype=float)
+        runs, weights, bias = _fit_machine(sorted(toxic), sorted(clean), seen)
+        model = model._replace(runs=runs, weights=weights, bias=bias)
+        scored = with_margins(labelled, model, ("label",)).select("margin", "label", "word").collect()
+        chosen = Counter((r.label, r.word.lower()) for r in scored if r.word)
+    slope, shift = _calibrate(np.array([r.margin for r in scored]), np.array([r.label for r in scored], dtype=float))
     return model._replace(slope=slope, shift=shift)
 
 
