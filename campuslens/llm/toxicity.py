@@ -52,6 +52,8 @@ WORD_START, WORD_END = 27, 28
 LEAST_NORM = 1.0
 # Runs are hashed to this many bits.
 RUN_BITS = 22
+# Weight of the squared norm against the loss of both classes.
+RIDGE = 1e-2
 LOWEST = -3.0
 
 
@@ -193,7 +195,7 @@ def _fit_machine(toxic: list[str], clean: list[str], seen: np.ndarray) -> tuple[
     c = np.sqrt(seen)
     c = 5 * c / np.where(y > 0, c[y > 0].sum(), c[y < 0].sum())
     w = np.zeros(x.shape[1])
-    ridge = np.full(len(w), 1e-2)
+    ridge = np.full(len(w), RIDGE)
     ridge[-1] = 1e-6
     for _ in range(30):
         short = y * (x @ w.astype(np.float32)) < 1
