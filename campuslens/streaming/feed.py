@@ -9,7 +9,8 @@
 * Deduplication remembers every delivered id in the state store.
 
 Rows are taken batch after batch, by id within a batch, so the output equals the batch job
-whenever files arrive in id order, however they are cut into batches.
+whenever files arrive in id order, however they are cut into batches. ``streaming.ordering`` brings
+files that arrive in another order into it.
 """
 
 from __future__ import annotations
