@@ -2,8 +2,9 @@
 
 On a cluster both must be shared storage. Checkpoints go under the folder the session names
 in ``spark.checkpoint.dir``; report targets go under ``campuslens.warehouse`` or, when that is
-unset, under ``spark.sql.warehouse.dir``. A checkpoint folder is only chosen here when the
-session names none.
+unset, under ``spark.sql.warehouse.dir``. Spark's default for the latter is a folder on the driver's own
+disk, so a cluster that names no warehouse keeps the targets under ``spark.checkpoint.dir``. A checkpoint
+folder is only chosen here when the session names none.
 """
 
 from __future__ import annotations
@@ -30,8 +31,11 @@ def warehouse_root(spark: SparkSession) -> str:
         return root
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     unset = warehouse.removeprefix("file:").rstrip("/") == os.path.join(os.getcwd(), "spark-warehouse")
-    if unset and not spark.sparkContext.master.startswith("local"):
-        raise ValueError(f"executors do not share {warehouse}; set {WAREHOUSE_CONF} or spark.sql.warehouse.dir")
+    if unset and spark.sparkContext.master.partition("[")[0] != "local":
+        checkpoints = spark.conf.get("spark.checkpoint.dir", None)
+        if checkpoints:
+            return _join(checkpoints, "campuslens")
+        raise ValueError(f"executors do not share {warehouse}; set {WAREHOUSE_CONF}, spark.sql.warehouse.dir or spark.checkpoint.dir")
     return _join(warehouse, "campuslens")
 
 

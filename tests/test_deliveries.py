@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
-from campuslens.plans import deliveries, refresh, reports
+from campuslens.plans import deliveries, guidance, refresh, reports, students
 from campuslens.sources.workspace import warehouse_root
 from tests.conftest import rows_of, sf_dir
 from tests.fixtures import feed_df
@@ -58,3 +60,19 @@ def test_every_shared_status_id_is_listed(spark, scratch_dir):
     outcome = refresh.store_exam_status(reports.exam_status(exams), scratch_dir)
     assert outcome.shared_ids == 30
     assert spark.read.parquet(f"{scratch_dir}/std_info_shared_ids").count() == 30
+
+
+# Jobs and a table that each of them stores.
+STORED = [
+    (deliveries.academy_average_job, "std_scorebar"),
+]
+
+
+@pytest.mark.parametrize("job,table", STORED)
+def test_a_cluster_without_a_warehouse_stores_tables_by_its_checkpoints(spark, scratch_dir, monkeypatch, job, table):
+    conf = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse", "spark.checkpoint.dir": scratch_dir}
+    get = type(spark.conf).get
+    monkeypatch.setattr(type(spark.conf), "get", lambda self, key, *default: conf.get(key) or get(self, key, *default))
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    job(spark, sf_dir("sf0.001"))
+    assert spark.read.parquet(f"{scratch_dir}/campuslens/{table}").columns
