@@ -65,6 +65,7 @@ def test_every_shared_status_id_is_listed(spark, scratch_dir):
 # Jobs and a table that each of them stores.
 STORED = [
     (deliveries.academy_average_job, "std_scorebar"),
+    (guidance.clean_exam_table_job, "std_exam_sittings"),
 ]
 
 
