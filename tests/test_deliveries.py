@@ -68,6 +68,7 @@ STORED = [
     (guidance.clean_exam_table_job, "std_exam_sittings"),
     (deliveries.activity_alarm_job, "std_actvalarm"),
     (deliveries.exam_status_job, "std_info"),
+    (refresh.daily_refresh_job, "std_info_shared_ids"),
 ]
 
 
