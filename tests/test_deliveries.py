@@ -69,6 +69,7 @@ STORED = [
     (deliveries.activity_alarm_job, "std_actvalarm"),
     (deliveries.exam_status_job, "std_info"),
     (refresh.daily_refresh_job, "std_info_shared_ids"),
+    (deliveries.leader_feed_job, "test_flinksink"),
 ]
 
 
