@@ -70,6 +70,7 @@ STORED = [
     (deliveries.exam_status_job, "std_info"),
     (refresh.daily_refresh_job, "std_info_shared_ids"),
     (deliveries.leader_feed_job, "test_flinksink"),
+    (deliveries.leader_feed_dedup_job, "test_flinksink"),
 ]
 
 
