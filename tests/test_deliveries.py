@@ -71,6 +71,7 @@ STORED = [
     (refresh.daily_refresh_job, "std_info_shared_ids"),
     (deliveries.leader_feed_job, "test_flinksink"),
     (deliveries.leader_feed_dedup_job, "test_flinksink"),
+    (students.repair_student_ids_job, "std_exam_unresolved"),
 ]
 
 
