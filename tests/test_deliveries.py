@@ -72,6 +72,7 @@ STORED = [
     (deliveries.leader_feed_job, "test_flinksink"),
     (deliveries.leader_feed_dedup_job, "test_flinksink"),
     (students.repair_student_ids_job, "std_exam_unresolved"),
+    (deliveries.session_sum_feed_job, "test_flinksink"),
 ]
 
 
