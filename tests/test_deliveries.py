@@ -73,6 +73,7 @@ STORED = [
     (deliveries.leader_feed_dedup_job, "test_flinksink"),
     (students.repair_student_ids_job, "std_exam_unresolved"),
     (deliveries.session_sum_feed_job, "test_flinksink"),
+    (deliveries.session_half_sum_feed_job, "test_flinksink"),
 ]
 
 
