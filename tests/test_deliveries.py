@@ -74,6 +74,7 @@ STORED = [
     (students.repair_student_ids_job, "std_exam_unresolved"),
     (deliveries.session_sum_feed_job, "test_flinksink"),
     (deliveries.session_half_sum_feed_job, "test_flinksink"),
+    (students.student_transcripts_job, "std_exam_unmatched"),
 ]
 
 
