@@ -76,6 +76,7 @@ STORED = [
     (deliveries.session_half_sum_feed_job, "test_flinksink"),
     (students.student_transcripts_job, "std_exam_unmatched"),
     (deliveries.validate_activity_rows_job, "std_actv_clean"),
+    (deliveries.validate_exam_rows_job, "std_exam_clean"),
 ]
 
 
