@@ -77,6 +77,7 @@ STORED = [
     (students.student_transcripts_job, "std_exam_unmatched"),
     (deliveries.validate_activity_rows_job, "std_actv_clean"),
     (deliveries.validate_exam_rows_job, "std_exam_clean"),
+    (deliveries.validate_feed_rows_job, "test_flink_clean"),
 ]
 
 
