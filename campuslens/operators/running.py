@@ -29,6 +29,9 @@ reading delivered millions of times is never sorted or windowed once per copy.
 
 A stream runs the same steps on every micro-batch: ``carried`` brings in the totals that its keys
 had before the batch, and ``key_totals`` gives the totals to carry on.
+
+Every range is a task of its own. Rows are small once compressed, so Spark would otherwise merge millions of
+them into one task, which then needs more memory the larger the feed is.
 """
 
 from __future__ import annotations
@@ -41,7 +44,7 @@ from pyspark.sql import functions as F
 
 from campuslens.functions.arithmetic import truncated_div
 
-DEFAULT_ROWS_PER_BUCKET = 1 << 20
+DEFAULT_ROWS_PER_BUCKET = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -119,6 +122,7 @@ def collapsed_totals(
     value: str,
     order: list[str],
     bucket: Column,
+    ranges: int | None = None,
     first_of: str = "id",
     carried: DataFrame | None = None,
 ) -> DataFrame:
@@ -130,7 +134,8 @@ def collapsed_totals(
     ``_bucket``, ``_copies``, ``_v`` (value as bigint), ``_n`` (1 when the value is not null),
     ``_nb`` and ``_vb`` (count and sum of non-null values of the key before this row's first
     copy) and ``_first`` (``first_of`` of the key's first row in ``order``). ``bucket`` must
-    not decrease along ``order``. The result is hash-partitioned by ``_bucket``. ``carried``
+    not decrease along ``order``. The result is partitioned by ``_bucket``, one task per bucket when
+    their number is given as ``ranges``. ``carried``
     holds the ``key_totals`` of rows that came before all of ``df``; it needs ``order`` to be
     ``first_of`` alone.
     """
@@ -155,6 +160,8 @@ def collapsed_totals(
     if carried is not None:
         # What came before counts as one more range ahead of the first.
         part = part.unionByName(carried.select(F.lit(-1).alias("_bucket"), "_k", "_s", "_c", "_f"))
+    if ranges is not None:
+        part = part.repartition(ranges, "_k")
     by_key = Window.partitionBy("_k").orderBy("_bucket")
     earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
     key_first = F.min("_f").over(Window.partitionBy("_k"))
@@ -166,7 +173,8 @@ def collapsed_totals(
         F.coalesce(F.sum("_c").over(earlier), F.lit(0)).cast("bigint").alias("_n"),
         (key_first if simple_first else key_first.getField("_fv")).alias("_first"),
     ).where(F.col("_bucket") >= 0)
-    both = rows.unionByName(markers, allowMissingColumns=True).repartition("_bucket")
+    both = rows.unionByName(markers, allowMissingColumns=True)
+    both = both.repartition("_bucket") if ranges is None else both.repartitionById(ranges, "_bucket")
     # Markers are unique per (bucket, key); only identical input rows collapse.
     both = both.groupBy(*both.columns).agg(F.count(F.lit(1)).alias("_copies"))
     w = Window.partitionBy("_bucket", "_k").orderBy(F.col("_marker").desc(), *order_cols, "_v")
@@ -237,6 +245,7 @@ def running_totals(
     value: str,
     order: list[str],
     bucket: Column,
+    ranges: int | None = None,
     first_of: str = "id",
 ) -> DataFrame:
     """Add ``_total``, ``_first``, ``_pos`` and ``_bucket`` to every row of ``df``.
@@ -244,9 +253,9 @@ def running_totals(
     ``_total`` is the sum of non-null ``value`` over the key's rows up to and including this
     one in ``order`` (null while none is non-null); ``_first`` is ``first_of`` of the key's
     first row in ``order``; ``_pos`` numbers copies of one row, which are taken one after the
-    other. ``bucket`` must not decrease along ``order``.
+    other. ``bucket`` must not decrease along ``order``; ``ranges`` is the number of buckets.
     """
-    collapsed = collapsed_totals(df, key=key, value=value, order=order, bucket=bucket, first_of=first_of)
+    collapsed = collapsed_totals(df, key=key, value=value, order=order, bucket=bucket, ranges=ranges, first_of=first_of)
     expanded = expand_copies(collapsed)
     return expanded.select(*df.columns, "_bucket", total_at(F.col("_pos")).alias("_total"), "_first", "_pos")
 
@@ -278,7 +287,7 @@ def copy_leaders(collapsed: DataFrame, *, key: str, seq: str) -> DataFrame:
         F.col("_bucket").alias("_cb"),
         F.max("_bm").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
     )
-    joined = collapsed.join(carried, collapsed["_bucket"] == carried["_cb"], "left")
+    joined = collapsed.join(F.broadcast(carried), collapsed["_bucket"] == carried["_cb"], "left")
     before = F.max(cand(best_of_row)).over(
         Window.partitionBy("_bucket").orderBy(seq, "_v").rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -318,13 +327,13 @@ def running_max_before(
     # The per-bucket maxima fold inside each scan task, so only one row per bucket and task
     # crosses the network; the rows themselves are shuffled once, by bucket.
     per_bucket = df.groupBy(bucket.alias("_bucket")).agg(F.max(value).alias("_bm"))
-    rows = df.select("*", bucket.alias("_bucket")).repartition("_bucket")
+    rows = df.select("*", bucket.alias("_bucket")).repartitionById(buckets.count, "_bucket")
     # Identical rows collapse after the shuffle (no extra exchange) and are windowed once.
     rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     carried = per_bucket.select(
         F.col("_bucket").alias("_cb"),
         F.max("_bm").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
     )
-    joined = rows.join(carried, rows["_bucket"] == carried["_cb"], "left")
+    joined = rows.join(F.broadcast(carried), rows["_bucket"] == carried["_cb"], "left")
     within = F.max(value).over(Window.partitionBy("_bucket").orderBy(order).rangeBetween(Window.unboundedPreceding, -1))
     return joined.select(*df.columns, "_copies", F.greatest(F.col("_carry"), within).alias("_high"))

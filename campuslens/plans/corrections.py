@@ -78,7 +78,9 @@ class PublishedFeed:
     def _formed(self, feed: DataFrame, ranges: running.Buckets, carried: DataFrame | None = None, held: Column | None = None) -> DataFrame:
         """``ROWS`` and the range of every reading, after the totals ``carried`` and the leader ``held`` of earlier ones."""
         rows = feed.select("id", "name", "age")
-        totals = running.collapsed_totals(rows, key="name", value="age", order=["id"], bucket=ranges.of(F.col("id")), carried=carried)
+        totals = running.collapsed_totals(
+            rows, key="name", value="age", order=["id"], bucket=ranges.of(F.col("id")), ranges=ranges.count, carried=carried
+        )
         led = running.copy_leaders(totals, key="name", seq="id")
         leader = F.col("_leader") if held is None else F.greatest("_leader", held)
         return led.withColumn("_leader", leader).select(

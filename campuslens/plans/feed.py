@@ -62,7 +62,7 @@ def _totals_by_arrival(feed: DataFrame, rows_per_bucket: int, buckets: running.B
     rows = feed.select("id", "name", "age")
     if buckets is None:
         buckets = running.plan_buckets(rows, F.col("id"), rows_per_bucket=rows_per_bucket)
-    totals = running.running_totals(rows, key="name", value="age", order=["id"], bucket=buckets.of(F.col("id")))
+    totals = running.running_totals(rows, key="name", value="age", order=["id"], bucket=buckets.of(F.col("id")), ranges=buckets.count)
     return totals, buckets
 
 
@@ -70,7 +70,7 @@ def _leaders(feed: DataFrame, rows_per_bucket: int, buckets: running.Buckets | N
     rows = feed.select("id", "name", "age")
     if buckets is None:
         buckets = running.plan_buckets(rows, F.col("id"), rows_per_bucket=rows_per_bucket)
-    collapsed = running.collapsed_totals(rows, key="name", value="age", order=["id"], bucket=buckets.of(F.col("id")))
+    collapsed = running.collapsed_totals(rows, key="name", value="age", order=["id"], bucket=buckets.of(F.col("id")), ranges=buckets.count)
     led = running.copy_leaders(collapsed, key="name", seq="id")
     leader = F.col("_leader")
     return led.select(
@@ -133,7 +133,7 @@ def running_sum_event_time(feed: DataFrame, *, rows_per_bucket: int = running.DE
     rows = feed.where(F.col("ts").isNotNull()).select("id", "name", "age", "ts")
     micros = F.unix_micros(F.col("ts"))
     buckets = running.plan_buckets(rows, micros, rows_per_bucket=rows_per_bucket)
-    totals = running.running_totals(rows, key="name", value="age", order=["ts", "id"], bucket=buckets.of(micros))
+    totals = running.running_totals(rows, key="name", value="age", order=["ts", "id"], bucket=buckets.of(micros), ranges=buckets.count)
     return totals.select(
         F.col("id").alias("seq"), "ts", F.col("_first").alias("id"), "name", F.col("_total").alias("age")
     )

@@ -55,7 +55,7 @@ class RunningTotals:
         carried = self._touched(batch, batch_id).rows if batch_id else None
         buckets = running.plan_buckets(rows, F.col("id"))
         return running.collapsed_totals(
-            rows, key=self.key, value=self.value, order=["id"], bucket=buckets.of(F.col("id")), carried=carried
+            rows, key=self.key, value=self.value, order=["id"], bucket=buckets.of(F.col("id")), ranges=buckets.count, carried=carried
         )
 
     def carry_on(self, batch: DataFrame, batch_id: int) -> None:

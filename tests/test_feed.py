@@ -412,3 +412,10 @@ def test_folds_hold_one_key_at_a_time_across_batches(spark):
     assert last == sorted((max(r[:3] for r in rows if r[1] == n) for n in names), key=repr)
     expected = [(min(r[0] for r in rows if r[1] == n), n, sum(r[2] or 0 for r in rows if r[1] == n) // 2) for n in names]
     assert summed == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("job", [feed.running_leader, feed.running_sum, feed.running_sum_event_time])
+def test_no_task_holds_more_than_one_range(spark, job):
+    rows = feed_df(spark, [(i, f"k{i % 5}", 1, i) for i in range(1000)])
+    sizes = job(rows, rows_per_bucket=50).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 1000 and max(r["count"] for r in sizes) <= 100
