@@ -82,7 +82,7 @@ def session_rows(
     # sorts them. The grouping runs on the rows as shuffled by (key, range), which already
     # satisfies it, so it adds no exchange; a reading delivered very often is then sorted
     # and windowed once instead of once per copy.
-    rows = rows.repartition("_k", "_tb").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = rows.repartition(buckets.count, "_k", "_tb").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     local = Window.partitionBy("_k", "_tb").orderBy("_t", *tie_break)
     prev = F.lag("_t").over(local)
     rows = rows.withColumn("_brk", prev.isNull() | (F.col("_t") - prev > F.lit(gap)))

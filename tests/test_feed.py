@@ -419,3 +419,9 @@ def test_no_task_holds_more_than_one_range(spark, job):
     rows = feed_df(spark, [(i, f"k{i % 5}", 1, i) for i in range(1000)])
     sizes = job(rows, rows_per_bucket=50).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in sizes) == 1000 and max(r["count"] for r in sizes) <= 100
+
+
+def test_sessions_spread_over_as_many_tasks_as_ranges(spark):
+    rows = feed_df(spark, [(i, f"k{i % 5}", 1, i) for i in range(1000)])
+    tasks = sessions.session_rows(rows, rows_per_bucket=50).select(F.spark_partition_id()).distinct().count()
+    assert tasks >= 10
