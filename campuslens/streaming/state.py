@@ -64,7 +64,7 @@ class KeyedState:
     def write(self, rows: DataFrame, slots: list[int], numbers: set[int]) -> list[T.Row]:
         """Write ``rows`` of the parts ``numbers`` to the folder ``slots[part]`` each; return those parts' index rows."""
         parts = len(slots)
-        placed = rows.select("*", self._part(parts)).repartition("part")
+        placed = rows.select("*", self._part(parts)).hint("rebalance", "part")  # a large part is written by several tasks
         placed = placed.withColumn("slot", F.get(_numbers(slots, "int"), F.col("part")))
         placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part", "slot").parquet(self.path(parts))
         written = rows.sparkSession.read.schema(f"{self.schema}, part int, slot int").parquet(self.path(parts))

@@ -71,3 +71,17 @@ def test_warehouse_job_matches_its_sql_and_loads_nothing_twice(spark):
     expected = duckdb_rows(EXAM_WAREHOUSE_SQL, folder)
     for _ in range(2):
         assert_same_rows(rows_of(load_exam_warehouse_job(spark, folder)), expected)
+
+
+def test_a_large_part_is_written_by_several_tasks(spark, scratch_dir):
+    state = KeyedState(scratch_dir, "k long, v long", ("k",))
+    rows = spark.range(50_000).select(F.col("id").alias("k"), F.xxhash64("id").alias("v")).repartition(4)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        state.touch(rows, 0).store(rows)
+    finally:
+        spark.conf.set(size, before)
+    assert len(state.everything(spark).inputFiles()) > 1
+    assert rows_of(state.everything(spark)) == rows_of(rows)
