Shuffle exam rows twice instead of four times in clean_exam_table

Symptom: clean_exam_table wrote and read 876 MB of shuffle data for 0.06 GB of input (4.6 million exam rows).
Evidence: Every exam row moved four times: to find its student id, to match names although most ids were known, to group sittings, and to look up the roster's spelling.
Fix: Only rows without a known student id are matched by name, and the roster's spelling comes along with the id, so the last join is gone.
Effect: at 1 GB of input CPU 1150 -> 940 s, shuffle 4.32 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 3.43 GB, longest task 43 -> 11 s, peak JVM execution memory of a task 1014 -> 573 MB; at 6 GB of input CPU 6904 -> 3907 s, shuffle 55.30 -> 28.08 GB, spill 0.00 -> 0.00 GB, read 8.72 -> 17.91 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 639 -> 573 MB; with hot keys, at 1 GB of input CPU 996 -> 1066 s, shuffle 4.18 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 3.18 GB, longest task 31 -> 14 s, peak JVM execution memory of a task 1014 -> 672 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campuslens import schemas
@@ -67,13 +67,21 @@ def clean_exams(exams: DataFrame, roster: DataFrame) -> DataFrame:
 
     Equal rows of one student are one sitting typed in repeatedly; rows without a student are sittings of their own.
     """
-    rows = repair_student_ids(exams, roster).withColumn("alone", F.when(F.col("stdid").isNull(), F.col("id")))
-    sittings = rows.groupBy("stdid", "name", "examclass", "score", "academy", "alone").agg(
+    # The roster's spellings come along with the student id, and only where they differ from what was typed.
+    # Listed by a struct, they are shuffled once more for the join by id: adaptive execution splits a student
+    # with very many exam rows only when both sides come straight from a shuffle.
+    spelling = F.struct("name", "academy")
+    same_id = Window.partitionBy(F.struct("id"))
+    listed = roster.withColumn("spellings", F.sort_array(F.collect_list(spelling).over(same_id)))
+    rows = repair_student_ids(exams, listed, carry=("spellings",)).withColumns({
+        "spellings": F.nullif("spellings", F.array(spelling)), "alone": F.when(F.col("stdid").isNull(), F.col("id")),
+    })
+    sittings = rows.groupBy("stdid", "name", "examclass", "score", "academy", "alone", "spellings").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("entries")
     )
-    known = roster.select(F.col("id").alias("stdid"), F.col("name").alias("known_name"), F.col("academy").alias("known_academy"))
+    known = sittings.select("*", F.inline_outer("spellings").alias("known_name", "known_academy"))
     academy = F.nullif(F.regexp_replace(F.coalesce("known_academy", "academy"), OUTER_SPACE, ""), F.lit(""))
-    return sittings.join(known, "stdid", "left").select(
+    return known.select(
         "id", "stdid", F.coalesce("known_name", "name").alias("name"), subject_name(F.col("examclass")).alias("subject"),
         F.coalesce(plain_subject(F.col("examclass")).rlike(RETAKE), F.lit(False)).alias("retake"),
         F.when(F.col("score").between(schemas.SCORE_MIN, schemas.SCORE_MAX), F.col("score")).alias("score"),

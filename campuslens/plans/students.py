@@ -136,30 +136,32 @@ def plain_academy(academy: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(academy, outer, ""), ACADEMY_SUFFIX, "")
 
 
-def repair_student_ids(exams: DataFrame, roster: DataFrame) -> DataFrame:
+def repair_student_ids(exams: DataFrame, roster: DataFrame, *, carry: tuple[str, ...] = ()) -> DataFrame:
     """Exam rows with ``outcome``: 'kept', 'repaired' or 'unresolved'.
 
     A row whose student id is not in the roster gets the id of the one student with its name and
     academy, spelling variants aside. Rows that fit no student or several stay as they are.
+    ``carry`` names roster columns that each row takes over from its student; they are null without one.
     """
-    known = exams.join(roster.select(F.col("id").alias("_known")), F.col("stdid") == F.col("_known"), "left")
+    students = roster.select(F.col("id").alias("_known"), *carry)
+    # Both joins read one shuffle of the exam rows by student id. Rows without an id need neither.
+    numbered = exams.where(F.col("stdid").isNotNull())
+    is_known = F.col("stdid") == F.col("_known")
+    kept = numbered.join(students, is_known).select(*exams.columns, *carry, F.lit("kept").alias("outcome"))
+    strange = numbered.join(students.select("_known"), is_known, "left_anti").union(exams.where(F.col("stdid").isNull()))
     fits = (
         roster.groupBy(plain_name("name").alias("_name"), plain_academy(F.col("academy")).alias("_academy"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("id").alias("_fit"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("id").alias("_fit"), *[F.any_value(c).alias(c) for c in carry])
         .where("_n = 1 and _name != ''")
     )
-    # Rows that need no match get a key of their own, which spreads them over the join's tasks. A
+    # Rows without a name get a key of their own, which spreads them over the join's tasks. A
     # plain name holds no line break, so such a key matches nothing.
     own = F.concat(F.lit("\n"), F.col("id").cast("string"))
-    keyed = known.withColumn("_plain", plain_name("name")).withColumn(
-        "_key", F.when(F.col("_known").isNotNull() | F.col("_plain").isNull(), own).otherwise(F.col("_plain"))
-    )
-    found = keyed.join(
-        fits, (F.col("_key") == F.col("_name")) & (plain_academy(exams["academy"]) == F.col("_academy")), "left"
-    )
-    outcome = F.when(F.col("_known").isNotNull(), "kept").when(F.col("_fit").isNotNull(), "repaired")
-    columns = [F.coalesce("_fit", "stdid").alias(c) if c == "stdid" else exams[c] for c in exams.columns]
-    return found.select(*columns, outcome.otherwise("unresolved").alias("outcome"))
+    keyed = strange.withColumn("_key", F.coalesce(plain_name("name"), own)).withColumn("_place", plain_academy(F.col("academy")))
+    found = keyed.join(fits, (F.col("_key") == F.col("_name")) & (F.col("_place") == F.col("_academy")), "left")
+    columns = [F.coalesce("_fit", "stdid").alias(c) if c == "stdid" else F.col(c) for c in exams.columns]
+    outcome = F.when(F.col("_fit").isNotNull(), "repaired").otherwise("unresolved")
+    return kept.union(found.select(*columns, *carry, outcome.alias("outcome")))
 
 
 # ---------------------------------------------------------------------------------------------

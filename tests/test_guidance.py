@@ -38,6 +38,19 @@ def test_clean_rows_are_sittings(spark):
     ]
 
 
+def test_a_repeated_roster_id_repeats_its_sittings(spark):
+    roster = roster_df(spark, [(1, "ann", "文"), (1, "ann", "文"), (2, "bo", "理"), (2, "Bob", None), (3, "cy", "理")])
+    rows = [
+        (1, 1, "ann", "art", 70, "文"), (2, 2, "bo", "art", 70, "理"), (3, None, "bo", "art", 70, "理"), (4, 3, None, "art", 70, None),
+        (5, 9, "cy", "art", 70, "理"), (6, 9, "dan", "art", 70, None), (7, 9, "dan", "art", 70, None),
+    ]
+    assert rows_of(guidance.clean_exams(exams_df(spark, rows), roster)) == [
+        (1, 1, "ann", "art", False, 70, "文学院", 2), (1, 1, "ann", "art", False, 70, "文学院", 2),
+        (2, 2, "Bob", "art", False, 70, "理学院", 3), (2, 2, "bo", "art", False, 70, "理学院", 3),
+        (4, 3, "cy", "art", False, 70, "理学院", 1), (5, 3, "cy", "art", False, 70, "理学院", 1), (6, 9, "dan", "art", False, 70, None, 2),
+    ]
+
+
 def test_the_clean_table_counts_every_exam_row(spark):
     for folder in ("odd", "sf0.001"):
         table = guidance.clean_exam_table_job(spark, sf_dir(folder))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 
-from campuslens.plans import feed, reports
+from campuslens.plans import feed, guidance, reports
+from campuslens.sources.files import read_exams, read_roster
 from tests.conftest import sf_dir
 
 
@@ -57,6 +58,21 @@ def test_leader_shuffles_rows_once_and_broadcasts_only_the_summary(spark):
     assert "ReusedExchange" in final and "hashpartitioning(_bucket" in final
 
 
+def test_clean_exams_shuffle_rows_by_student_and_by_sitting_only(spark):
+    d = sf_dir("sf0.001")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = guidance.clean_exams(read_exams(spark, f"{d}/std_exam.parquet"), read_roster(spark, f"{d}/std_allinfo.parquet"))
+        df.collect()
+        final = plan_of(df).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # A reused shuffle is listed after a comma.
+    assert len(re.findall(r"(?<!, )Exchange hashpartitioning\(stdid", final)) == 2, final
+    assert "ReusedExchange" in final
+
+
 def test_sessions_shuffle_rows_once(spark):
     df = feed.session_sum_job(spark, sf_dir("sf0.001"))
     df.collect()
