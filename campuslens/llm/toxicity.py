@@ -243,7 +243,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
     """The machine for ``labels`` (doc_id, label) over the texts of ``docs``."""
     known = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    labelled = written(docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "label"), "toxicity-sample")
+    # At most ``sample`` ids and labels, however many texts there are, so only the texts they name are moved.
+    # These are spread evenly, as labelled texts may all come from a few files.
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    labelled = written(texts.repartition(parts, "doc_id"), "toxicity-sample")
     share = labelled.agg(F.avg("label")).first()[0]
     model = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), LOWEST, 0.0, 0.0, 0.5 if share is None else float(share))
     chosen = Counter((r.label, r.word) for r in _first_choice(labelled).collect())  # at most two per labelled text

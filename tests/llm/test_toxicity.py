@@ -60,3 +60,24 @@ def test_few_labels_still_teach_an_insult(spark):
     assert len(scores) == len(clean) + len(toxic) + 3
     assert scores[900] >= 0.3 > max(scores[901], scores[902])
     assert all((scores[i] >= 0.3) == (i >= len(clean)) for i in range(len(clean + toxic)))
+
+
+def test_only_labelled_texts_are_shuffled_for_training(spark, monkeypatch):
+    plans, write = {}, toxicity.written
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, name)
+
+    monkeypatch.setattr(toxicity, "written", noted)
+    monkeypatch.setattr(toxicity, "TURNS", 1)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = spark.createDataFrame([(1, "a plain text"), (1, "a plain text"), (2, None), (3, "a blorgfink"), (None, "x")], "doc_id long, text string")
+        labels = spark.createDataFrame([(1, 0), (2, 0), (3, 1), (3, 1), (None, 1), (4, 1)], "doc_id long, label int")
+        # Text 1 stands twice in the table, and text 3 has its label twice.
+        assert toxicity.fit_toxicity(docs, labels).share == 2 / 5
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plans["toxicity-sample"] and "SortMergeJoin" not in plans["toxicity-sample"]
