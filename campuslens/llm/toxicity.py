@@ -155,7 +155,9 @@ def _first_choice(sample: DataFrame) -> DataFrame:
     share = counts.agg(F.sum("toxic") / F.sum(F.col("toxic") + F.col("clean"))).first()[0] or 0.0
     expected = (F.col("toxic") + F.col("clean")) * share
     evidence = F.when(F.col("toxic") > expected, F.col("toxic") * F.log(F.col("toxic") / expected) - (F.col("toxic") - expected)).otherwise(0.0)
-    known = placed.select("doc_id", "label", "word").distinct().join(counts.select("word", evidence.alias("evidence")), "word")
+    # A text lists each word once. Choosing the most and the least of a text's words needs no further distinct.
+    listed = sample.select("doc_id", "label", F.explode(F.array_distinct(bare)).alias("word")).where(F.length("word") >= 2)
+    known = listed.join(counts.select("word", evidence.alias("evidence")), "word")
     chosen = known.groupBy("doc_id", "label").agg(
         F.max_by("word", F.struct("evidence", "word")).alias("word"), F.min_by("word", F.xxhash64("word", "doc_id")).alias("other")
     )

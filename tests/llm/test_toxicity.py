@@ -81,3 +81,11 @@ def test_only_labelled_texts_are_shuffled_for_training(spark, monkeypatch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin" in plans["toxicity-sample"] and "SortMergeJoin" not in plans["toxicity-sample"]
+
+
+def test_words_are_chosen_with_one_shuffle_by_text(spark):
+    rows = [(1, "Red red blue", 0), (1, "Red red blue", 0), (2, "blue blorgfink blorgfink", 1), (3, "a", 0), (4, None, 1)]
+    chosen = toxicity._first_choice(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    found = sorted(tuple(r) for r in chosen.collect())
+    assert found[-1] == (1, "blorgfink") and [label for label, _ in found] == [0, 0, 1]
+    assert chosen._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning(doc_id") == 1
