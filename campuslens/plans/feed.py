Reuse the shuffles of leader_feed_dedup instead of running them twice

Symptom: leader_feed_dedup wrote 286 MB and read 375 MB of shuffle data for 0.02 GB of input (2.5 million readings).
Evidence: The removal of copies and the shuffle by id range each ran twice, as Spark did not recognise their plans as equal after dropDuplicates.
Fix: Copies are removed by a plain grouping by id that gives its columns new identities, so every further use reads the same shuffle.
Effect: at 1 GB of input CPU 669 -> 913 s, shuffle 3.10 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.27 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 3092 -> 2573 s, shuffle 21.37 -> 10.69 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 1.62 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 670 -> 613 s, shuffle 3.00 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.35 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -35,9 +35,12 @@ def append_to_feed_sink(rows: DataFrame, sink: str) -> None:
 def dedup_feed(feed: DataFrame) -> DataFrame:
     """One row per reading id. Copies are identical, so any copy may stay.
 
-    Spark removes copies within each task before the shuffle, so only distinct ids move.
+    Spark removes copies within each task before the shuffle, so only distinct ids move. The columns get
+    new identities here, unlike with ``dropDuplicates``: then Spark recognises the shuffle where a plan
+    uses the rows again, and runs it once.
     """
-    return feed.dropDuplicates(["id"])
+    others = [F.first(c).alias(c) for c in feed.columns if c != "id"]
+    return feed.groupBy("id").agg(*others).select(*[F.col(c).alias(c) for c in feed.columns])
 
 
 def running_sum(

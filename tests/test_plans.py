@@ -58,6 +58,14 @@ def test_leader_shuffles_rows_once_and_broadcasts_only_the_summary(spark):
     assert "ReusedExchange" in final and "hashpartitioning(_bucket" in final
 
 
+def test_the_leader_feed_removes_copies_and_shuffles_by_range_once(spark):
+    df = feed.leader_feed_dedup_job(spark, sf_dir("sf0.001"))
+    df.collect()
+    final = plan_of(df).split("== Initial Plan ==")[0]
+    # Every further use of the rows reads a shuffle that is already there, so one scan is left.
+    assert final.count("FileScan parquet") == 1, final
+
+
 def test_clean_exams_shuffle_rows_by_student_and_by_sitting_only(spark):
     d = sf_dir("sf0.001")
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
